@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="tomescope-tests-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("tomescope-tests")
@@ -19,10 +18,13 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", work)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        work = tempfile.mkdtemp(prefix="tomescope-tests-")
+        session.conf.set("spark.checkpoint.dir", work)
+        session.sparkContext.setCheckpointDir(work)
     yield session
     session.stop()
 

@@ -225,3 +225,146 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
     updates = read_table(spark, data_dir, "listing_updates").filter(F.col("item_id").isNotNull())
     return newest(updates, "item_id", "fetched_at", tie="update_id")
+
+
+# Document profiling ------------------------------------------------------------
+
+PROFILED_FIELDS = ("Unit of Sale", "Style", "Format", "Genre", "Intended Audience")
+COVERAGE_ASPECTS = ("Features", "Issue Number", "Series Title")
+# Top-level keys that tell a lot listing or availability apart; always reported.
+LOT_KEYS = (
+    "itemGroupType", "itemGroupHref", "quantityLimitPerBuyer", "estimatedAvailabilities",
+    "unitPrice", "unitPricingMeasure",
+)
+
+
+def aspect_names(col=None):
+    aspects = F.col(f"{D.DOC}.localizedAspects") if col is None else col
+    return F.transform(F.coalesce(aspects, F.array().cast(ASPECTS)), lambda a: a["name"])
+
+
+def pct_of(n, total):
+    return F.when(total > 0, F.bround(F.lit(100.0) * n / total, 1)).otherwise(F.lit(0.0))
+
+
+def aspect_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable documents, and the share with any aspect and with Features,
+    Issue Number and Series Title aspects (one row per fetch)."""
+    docs = D.readable_documents(fetches_of(spark, data_dir))
+    names = aspect_names()
+    agg = docs.agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if(F.size(names) > 0).alias("_any"),
+        *[F.count_if(F.array_contains(names, F.lit(a))).alias(f"_{i}") for i, a in enumerate(COVERAGE_ASPECTS)],
+    )
+    total = F.col("documents")
+    return agg.select(
+        "documents",
+        pct_of(F.col("_any"), total).alias("pct_any"),
+        pct_of(F.col("_0"), total).alias("pct_features"),
+        pct_of(F.col("_1"), total).alias("pct_issue_number"),
+        pct_of(F.col("_2"), total).alias("pct_series_title"),
+    )
+
+
+def top_values(counts: DataFrame, by: str, k: int) -> DataFrame:
+    """The ``k`` rows with the largest ``n`` per ``by`` group (value ascending on
+    ties), ranked 1..k.  The literal bound lets Spark keep only each
+    partition's top rows before the shuffle."""
+    from pyspark.sql import Window
+
+    order = Window.partitionBy(by).orderBy(F.desc("n"), F.asc("value"))
+    return counts.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+
+
+def aspect_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = D.readable_documents(fetches_of(spark, data_dir))
+    names = F.array_distinct(F.filter(aspect_names(), lambda n: n.isNotNull() & (n != F.lit(""))))
+    name_counts = (
+        docs.select(F.explode(names).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("kind", F.lit("aspect_name"))
+    )
+    path = F.col(f"{D.DOC}.categoryPath")
+    path_counts = (
+        docs.filter(path.isNotNull() & (path != F.lit(""))).groupBy(path.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("kind", F.lit("category_path"))
+    )
+    names_top = top_values(name_counts, "kind", 20)
+    paths_top = top_values(path_counts, "kind", 10)
+    return names_top.unionByName(paths_top).select("kind", "rank", "value", "n")
+
+
+def aspect_value_profile(spark: SparkSession, data_dir: str, k: int = 15, examples: int = 3) -> DataFrame:
+    """Per profiled field: documents carrying it, its top values by documents, and
+    up to three distinct titles of documents with each value."""
+    from pyspark.sql import Window
+
+    from tomescope.functions.columns import aspect_map
+
+    docs = D.readable_documents(fetches_of(spark, data_dir)).select(
+        aspect_map(F.col(f"{D.DOC}.localizedAspects")).alias("m"), F.col(f"{D.DOC}.title").alias("title")
+    )
+    per_field = docs.select(
+        "title",
+        F.explode(F.array(*[
+            F.struct(F.lit(f).alias("field"), F.map_contains_key("m", F.lit(f)).alias("has"), F.col("m")[F.lit(f)].alias("value"))
+            for f in PROFILED_FIELDS
+        ])).alias("fv"),
+    ).select("title", "fv.field", "fv.has", "fv.value").filter("has")
+    presence = per_field.groupBy("field").agg(F.count(F.lit(1)).alias("presence"))
+    valued = per_field.filter(F.col("value").isNotNull() & (F.col("value") != F.lit("")))
+    counts = valued.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+    top = top_values(counts, "field", k)
+    # Titles are gathered only for the top values (at most k per field), a
+    # bounded table that is broadcast into the semi join.
+    titles = (
+        valued.filter(F.col("title").isNotNull())
+        .join(F.broadcast(top.select("field", "value")), ["field", "value"], "left_semi")
+        .select("field", "value", "title")
+        .distinct()
+    )
+    first_titles = titles.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("field", "value").orderBy("title"))
+    ).filter(F.col("_r") <= examples)
+    example_lists = first_titles.groupBy("field", "value").agg(F.array_sort(F.collect_list("title")).alias("examples"))
+    ranked = top.join(example_lists, ["field", "value"], "left")
+    fields = spark.createDataFrame([(f,) for f in PROFILED_FIELDS], "field string")
+    with_presence = fields.join(presence, "field", "left").withColumn("presence", F.coalesce("presence", F.lit(0)).cast("long"))
+    out = with_presence.join(ranked, "field", "left").select(
+        "field",
+        "presence",
+        F.coalesce(F.col("rank"), F.lit(0)).cast("int").alias("rank"),
+        "value",
+        "n",
+        "examples",
+    )
+    return out
+
+
+def document_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = D.readable_documents(fetches_of(spark, data_dir))
+    total = docs.agg(F.count(F.lit(1)).alias("documents"))
+    keys = docs.select(F.explode(F.array_distinct(F.col(D.KEYS))).alias("key_name")).groupBy("key_name").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    wanted = spark.createDataFrame([(k,) for k in LOT_KEYS], "key_name string")
+    all_keys = keys.join(wanted, "key_name", "full_outer").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+    docs_total = total.first()["documents"]
+    return all_keys.select("key_name", "n", pct_of(F.col("n"), F.lit(docs_total)).alias("pct"))
+
+
+def aspect_examples(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    docs = D.readable_documents(fetches_of(spark, data_dir))
+    aspects = F.col(f"{D.DOC}.localizedAspects")
+    features = F.get(F.filter(aspects, lambda a: a["name"] == F.lit("Features")), 0)
+    base = docs.select(
+        "fetch_id", F.col(f"{D.DOC}.itemId").alias("item_id"), F.col(f"{D.DOC}.title").alias("title"),
+        features.alias("_feat"), F.coalesce(F.size(aspects), F.lit(0)).alias("_n"),
+    )
+    with_features = base.filter(F.col("_feat").isNotNull()).orderBy("fetch_id").limit(k).select(
+        F.lit("features").alias("grp"), "fetch_id", "item_id", "title", F.col("_feat.value").alias("features_value")
+    )
+    without = base.filter(F.col("_n") <= 0).orderBy("fetch_id").limit(k).select(
+        F.lit("no_aspects").alias("grp"), "fetch_id", "item_id", "title", F.lit(None).cast("string").alias("features_value")
+    )
+    return with_features.unionByName(without)
