@@ -61,11 +61,13 @@ def weak_labels(df: DataFrame) -> DataFrame:
     return labelled.withColumn("pos_weight", F.lit(weight).cast("double"))
 
 
-def analyze(text: Column, stop_words: list[str]) -> Column:
-    """Lower-case tokens minus stop words, followed by the pairs of adjacent kept tokens."""
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-    stops = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    kept = F.filter(tokens, lambda t: ~F.array_contains(stops, t))
+def tokens(text: Column) -> Column:
+    """Lower-case maximal runs of two or more word characters; null text gives []."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+
+
+def with_pairs(kept: Column) -> Column:
+    """The kept tokens followed by every pair of adjacent kept tokens."""
     n = F.size(kept)
     pairs = F.zip_with(
         F.slice(kept, 1, F.greatest(n - 1, F.lit(0))),
@@ -76,12 +78,17 @@ def analyze(text: Column, stop_words: list[str]) -> Column:
 
 
 def analyze_fields(df: DataFrame, stop_words: list[str] | None = None, fields: tuple[str, ...] = FIELDS) -> DataFrame:
-    """One row per (item_id, field) with the field's terms."""
+    """One row per (item_id, field) with the field's terms: tokens minus stop
+    words, then word pairs.  Stop words are removed by Spark's
+    ``StopWordsRemover`` (a hash-set lookup in the JVM) before pairs are formed,
+    so a pair never spans a removed word's position as two words."""
     stop_words = english_stop_words() if stop_words is None else stop_words
     per_field = F.explode(
-        F.array(*[F.struct(F.lit(f).alias("field"), analyze(F.col(f), stop_words).alias("terms")) for f in fields])
+        F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("tokens")) for f in fields])
     ).alias("ft")
-    return df.select("item_id", per_field).select("item_id", "ft.field", "ft.terms")
+    tokenised = df.select("item_id", per_field).select("item_id", "ft.field", "ft.tokens")
+    remover = StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=stop_words, caseSensitive=True)
+    return remover.transform(tokenised).select("item_id", "field", with_pairs(F.col("kept")).alias("terms"))
 
 
 def term_counts(analyzed: DataFrame) -> DataFrame:

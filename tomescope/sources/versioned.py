@@ -36,7 +36,7 @@ class Version:
     version: int
     batch_id: int | None
     path: str
-    rows: int
+    rows: int | None
 
 
 class VersionedTable:
@@ -44,13 +44,20 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._versions: list[Version] | None = None
 
     def versions(self) -> list[Version]:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted((Version(r["version"], r["batch_id"], r["path"], r["rows"]) for r in rows), key=lambda v: v.version)
+        """Committed versions, oldest first.  The log is read once per object and
+        kept current by ``publish``; one job owns a table while it writes."""
+        if self._versions is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._versions = sorted(
+                (Version(r["version"], r["batch_id"], r["path"], r["rows"]) for r in rows), key=lambda v: v.version
+            )
+        return list(self._versions)
 
     def current(self) -> Version | None:
         versions = self.versions()
@@ -68,9 +75,9 @@ class VersionedTable:
         number = 1 if prev is None else prev.version + 1
         path = f"{self.root}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        record = Version(number, batch_id, path, rows)
+        record = Version(number, batch_id, path, None)
         self.spark.createDataFrame([record.__dict__], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        self._versions = self.versions() + [record]
         return record
 
     def last_batch(self) -> int | None:
