@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tomescope.session import ship_package
+
 _SKIPPED_ELEMENTS = {"script", "style"}
 
 
@@ -59,4 +61,5 @@ def _html_to_text_udf(markup: pd.Series) -> pd.Series:
 
 def html_to_text(col: Column) -> Column:
     """Plain text of an HTML column (see :func:`html_text`)."""
+    ship_package()
     return _html_to_text_udf(col)

@@ -3,8 +3,7 @@
 Network: each field passes a dense layer of 16 units with ReLU and dropout 0.3;
 the two outputs are concatenated and pass a dense layer of 8 units with ReLU and
 dropout, then one logit.  Loss is class-weighted binary cross-entropy; the
-optimiser is Adam (learning rate 1e-3, L2 weight decay) on shuffled batches of
-128 rows.
+optimiser is Adam with L2 weight decay on shuffled mini-batches.
 
 Training runs one Spark job per epoch (federated averaging, McMahan et al.,
 2017): the current weights and optimiser moments are broadcast, every partition
@@ -26,16 +25,27 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomescope.session import ship_package
+
 PARAM_NAMES = ("Wt", "bt", "Wd", "bd", "W1", "b1", "W2", "b2")
 
 
 @dataclass(frozen=True)
 class NetSettings:
+    """Network and optimiser settings.
+
+    The notebook this network comes from trained with Adam at 1e-3 on batches
+    of 128 over about 1,900 rows.  On a few hundred training rows that gives
+    too few steps to move the output off the prior within 15 epochs, so the
+    defaults take a larger step (5e-3) on batches of 64; pass
+    ``learning_rate=1e-3, batch_size=128`` for the original settings.
+    """
+
     hidden: int = 16
     merged: int = 8
     dropout: float = 0.3
-    learning_rate: float = 1e-3
-    batch_size: int = 128
+    learning_rate: float = 5e-3
+    batch_size: int = 64
     epochs: int = 15
     weight_decay: float = 1e-3
     early_stopping: bool = False
@@ -199,6 +209,7 @@ def average_states(results: list, keys) -> dict[str, np.ndarray]:
 def score(rows: DataFrame, params_b, widths: tuple[int, int], keep: list[str]) -> DataFrame:
     """Logit, probability and class (1 when probability > 0.5) per row."""
     n_title, n_desc = widths
+    ship_package(rows.sparkSession)
     out_schema = ", ".join(
         [f"{c} {t}" for c, t in rows.select(*keep).dtypes] + ["logit double", "probability double", "predicted int"]
     )
@@ -234,6 +245,7 @@ def fit(train: DataFrame, val: DataFrame, widths: tuple[int, int], pos_weight: f
     ``accuracy``, ``precision``, ``recall``, ``f1`` and ``auc_score``.
     """
     spark = train.sparkSession
+    ship_package(spark)
     n_train = train.count()
     parts = training_partitions(n_train, s, spark.sparkContext.defaultParallelism)
     train = train.repartition(parts, "item_id").persist()

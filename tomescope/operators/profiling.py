@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tomescope.session import ship_package
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -190,6 +192,7 @@ def density_curve(df: DataFrame, measure: str, value: str, points: int = 200) ->
     aggregate.  No (value, grid point) pair is ever materialised as a row.
     """
     spark = df.sparkSession
+    ship_package(spark)
     stats_rows = (
         df.groupBy(measure)
         .agg(F.count(value).alias("n"), F.stddev_samp(value).alias("s"), F.min(value).alias("lo"), F.max(value).alias("hi"))

@@ -35,6 +35,18 @@ _trained: dict[tuple[str, str], dict] = {}
 _grids: dict[tuple, tuple] = {}
 
 
+def sized_for_fitting(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Persists ``df`` in as many partitions as its size needs.
+
+    Tree fitting runs several small jobs per tree; a few hundred rows spread
+    over many partitions spend their time scheduling tasks, while millions of
+    rows need the parallelism.  The count is one cheap job.
+    """
+    n = df.count()
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
+    return df.repartition(parts).persist()
+
+
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.price_features(eligible(listing_facts(spark, data_dir)))
 
@@ -162,7 +174,7 @@ def train_and_evaluate(spark: SparkSession, features: DataFrame, metadata: DataF
     stored = spark.read.parquet(f"{out_dir}/splits/features").join(
         spark.read.parquet(f"{out_dir}/splits/targets").drop("split"), "item_id"
     )
-    train = stored.filter(F.col("split") == "train")
+    train = sized_for_fitting(stored.filter(F.col("split") == "train"))
     test = stored.filter(F.col("split") == "test")
     model = RG.fit_price_model(train, settings)
     model.write().overwrite().save(f"{out_dir}/model")
@@ -241,7 +253,7 @@ def split_frames(spark: SparkSession, data_dir: str):
 
 def compare_price_models(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = RG.KINDS) -> DataFrame:
     train, test = split_frames(spark, data_dir)
-    train = train.persist()
+    train = sized_for_fitting(train)
     parts = []
     for kind in kinds:
         model = RG.fit_price_model(train, RG.ModelSettings(kind=kind))
@@ -260,7 +272,7 @@ def compare_price_models(spark: SparkSession, data_dir: str, kinds: tuple[str, .
 def per_volume_experiment(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = RG.KINDS) -> DataFrame:
     train, test = split_frames(spark, data_dir)
     ppv = listing_facts(spark, data_dir).select("item_id", "price_per_volume")
-    train = train.join(ppv, "item_id").filter(F.col("price_per_volume").isNotNull()).persist()
+    train = sized_for_fitting(train.join(ppv, "item_id").filter(F.col("price_per_volume").isNotNull()))
     test = test.join(ppv, "item_id").filter(F.col("price_per_volume").isNotNull())
     parts = []
     for kind in kinds:
@@ -323,7 +335,7 @@ def grid_scores(spark: SparkSession, data_dir: str, grid: dict | None = None, fo
     key = (spark.sparkContext.applicationId, data_dir, json.dumps(grid, sort_keys=True), folds, trees)
     if key in _grids:
         return _grids[key]
-    folded = FT.assign_folds(train, "item_id", folds).persist()
+    folded = sized_for_fitting(FT.assign_folds(train, "item_id", folds))
     prepared = {
         k: RG.fit_levels_and_divisors(folded.filter(F.col("fold") != k)) for k in range(1, folds + 1)
     }
