@@ -16,6 +16,10 @@ from tomescope.plans import facts as FA
 from tomescope.plans import facts_sql as FS
 from tomescope.plans import ingestion as IN
 from tomescope.plans import ingestion_sql as IS
+from tomescope.plans import modeling as MD
+from tomescope.plans import modeling_sql as MS
+from tomescope.plans import profiling as PF
+from tomescope.plans import profiling_sql as PS
 
 TABLES = ["raw_listings", "listing_updates", "search_pages", "item_fetches", "crawl_keywords"]
 
@@ -40,6 +44,23 @@ CASES = [
     ("risk_by_country", FA.risk_by_country, FS.RISK_BY_COUNTRY_SQL),
     ("accepted_values_check", FA.accepted_values_check, FS.ACCEPTED_VALUES_CHECK_SQL),
     ("preview_listings", FA.preview_listings, FS.PREVIEW_LISTINGS_SQL),
+    ("describe_prices", PF.describe_prices, PS.DESCRIBE_PRICES_SQL),
+    ("missing_summary", PF.missing_summary, PS.MISSING_SUMMARY_SQL),
+    ("value_counts", PF.value_counts, PS.VALUE_COUNTS_SQL),
+    ("country_price_stats", PF.country_price_stats, PS.COUNTRY_PRICE_STATS_SQL),
+    ("category_price_summary", PF.category_price_summary, PS.CATEGORY_PRICE_SUMMARY_SQL),
+    ("us_vs_foreign_rates", PF.us_vs_foreign_rates, PS.US_VS_FOREIGN_RATES_SQL),
+    ("us_crosstabs", PF.us_crosstabs, PS.US_CROSSTABS_SQL),
+    ("top_tail_country_mix", PF.top_tail_country_mix, PS.TOP_TAIL_COUNTRY_MIX_SQL),
+    ("price_histogram", PF.price_histogram, PS.PRICE_HISTOGRAM_SQL),
+    ("price_box_stats", PF.price_box_stats, PS.PRICE_BOX_STATS_SQL),
+    ("price_features", MD.price_features, MS.PRICE_FEATURES_SQL),
+    ("training_gate", MD.training_gate, MS.TRAINING_GATE_SQL),
+    ("regression_metrics", MD.regression_metrics, MS.REGRESSION_METRICS_SQL),
+    ("price_residuals", MD.price_residuals, MS.PRICE_RESIDUALS_SQL),
+    ("worst_errors", MD.worst_errors, MS.WORST_ERRORS_SQL),
+    ("baseline_row", MD.baseline_row, MS.BASELINE_ROW_SQL),
+    ("robust_scale", MD.robust_scale, MS.ROBUST_SCALE_SQL),
 ]
 
 
@@ -80,10 +101,34 @@ def data_dir(request, data_root):
     return os.path.join(data_root, request.param)
 
 
+# Medians rounded to two decimals: the two engines interpolate the two middle
+# values with different float arithmetic, so an exact tie at the third decimal
+# can round either way.  These columns are compared to within one cent.
+ROUNDED_MEDIANS = {"category_price_summary": (4,), "country_price_stats": (3,)}
+
+
+def loosen(rows, columns):
+    keyed = {}
+    for r in rows:
+        key = tuple(v for i, v in enumerate(r) if i not in columns)
+        keyed.setdefault(key, []).append([r[i] for i in columns])
+    return keyed
+
+
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, data_dir, name, query, sql):
-    got = Counter(tuple(norm(x) for x in r) for r in query(spark, data_dir).collect())
-    want = Counter(duck(data_dir, sql))
+    got_rows = [tuple(norm(x) for x in r) for r in query(spark, data_dir).collect()]
+    want_rows = duck(data_dir, sql)
+    if name in ROUNDED_MEDIANS:
+        cols = ROUNDED_MEDIANS[name]
+        got, want = loosen(got_rows, cols), loosen(want_rows, cols)
+        assert got.keys() == want.keys(), name
+        for key, values in want.items():
+            for a, b in zip(sorted(values), sorted(got[key])):
+                assert all(abs(x - y) <= 0.0100001 for x, y in zip(a, b)), (name, key, a, b)
+        return
+    got = Counter(got_rows)
+    want = Counter(want_rows)
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"{name}: missing {list(missing)[:3]} extra {list(extra)[:3]}"
