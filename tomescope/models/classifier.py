@@ -232,9 +232,15 @@ def score(rows: DataFrame, params_b, widths: tuple[int, int], keep: list[str]) -
     return rows.mapInPandas(run, out_schema)
 
 
+# Each partition returns its weights and optimiser moments (a few megabytes)
+# to the driver once per epoch, so the number of partitions is capped; more
+# rows make each partition take more steps instead of adding partitions.
+MAX_TRAINING_PARTITIONS = 64
+
+
 def training_partitions(n_rows: int, s: NetSettings, max_parts: int) -> int:
     per = s.batch_size * s.min_steps_per_partition
-    return max(1, min(max_parts, n_rows // per))
+    return max(1, min(max_parts, MAX_TRAINING_PARTITIONS, n_rows // per))
 
 
 def fit(train: DataFrame, val: DataFrame, widths: tuple[int, int], pos_weight: float, s: NetSettings = NetSettings(),

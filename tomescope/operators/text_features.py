@@ -2,8 +2,8 @@
 
 Tokenising and word pairs are array expressions (``regexp_extract_all``,
 ``filter``, ``zip_with``), so analysis stays in the JVM.  Vocabulary fitting is
-two aggregations with map-side combining, and the top-k per field uses a
-ranked window that Spark trims per partition before the shuffle.  The fitted
+two aggregations with map-side combining, and the top-k per field is an
+ordered limit, which keeps each partition's top rows before merging.  The fitted
 vocabulary is at most ``max_features`` terms per field, which is the size bound
 that makes broadcasting it in the TF-IDF join safe.
 """
@@ -103,7 +103,8 @@ def term_counts(analyzed: DataFrame) -> DataFrame:
 def fit_vocabulary(analyzed: DataFrame, max_features: dict[str, int] | None = None, min_df: int = MIN_DF) -> DataFrame:
     """Terms seen in at least ``min_df`` rows, the ``max_features`` most frequent
     per field (ties by term), indexed alphabetically, with smoothed IDF
-    ``ln((1 + n) / (1 + df)) + 1`` where n is the fitted rows of the field."""
+    ``ln((1 + n) / (1 + df)) + 1`` where n is the fitted rows of the field.
+    Fields without a cap in ``max_features`` are not fitted."""
     max_features = max_features or MAX_FEATURES
     rows = analyzed.groupBy("field").agg(F.count(F.lit(1)).alias("_n"))
     stats = (
@@ -112,12 +113,12 @@ def fit_vocabulary(analyzed: DataFrame, max_features: dict[str, int] | None = No
         .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("term_count"))
         .filter(F.col("df") >= min_df)
     )
-    cap = F.create_map(*[x for k, v in max_features.items() for x in (F.lit(k), F.lit(v))])
-    by_count = Window.partitionBy("field").orderBy(F.desc("term_count"), F.asc("term"))
-    ranked = stats.withColumn("_r", F.row_number().over(by_count))
-    # The literal bound lets Spark trim each partition to its top terms before
-    # the shuffle; the per-field cap is applied after.
-    top = ranked.filter(F.col("_r") <= F.lit(max(max_features.values()))).filter(F.col("_r") <= cap[F.col("field")])
+    # Top terms per field by count, ties by term: an ordered limit per field,
+    # which keeps only each partition's top rows before merging them.
+    top = None
+    for field, k in max_features.items():
+        part = stats.filter(F.col("field") == F.lit(field)).orderBy(F.desc("term_count"), F.asc("term")).limit(k)
+        top = part if top is None else top.unionByName(part)
     alpha = Window.partitionBy("field").orderBy("term")
     return top.join(rows, "field").select(
         "field",

@@ -58,11 +58,19 @@ def build_facts(
     staged.createOrReplaceTempView(STAGING_VIEW)
     analysis = A.build_analysis(spark.table(STAGING_VIEW), rules)
     analysis.createOrReplaceTempView(ANALYSIS_VIEW)
-    facts = write_table(A.listing_facts(spark.table(ANALYSIS_VIEW)), out_path)
+    # The analysis rows are written once, so the rules run once per listing;
+    # the fact table is then a column projection of that table.
+    written = write_table(spark.table(ANALYSIS_VIEW), analysis_path(out_path))
+    facts = write_table(A.listing_facts(written), out_path)
     check_fact_values(facts)
     return facts
 
 
+def analysis_path(facts_out: str) -> str:
+    """Where a facts build keeps the full analysis rows it derived the facts from."""
+    return f"{facts_out}_analysis"
+
+
 def facts_path(spark: SparkSession, data_dir: str) -> str:
     app = spark.sparkContext.applicationId
     key = hashlib.sha1(f"{app}|{data_dir}".encode()).hexdigest()[:12]
@@ -84,6 +92,13 @@ def listing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def listing_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis rows (staging columns plus every derived column) behind the
+    fact table of ``data_dir``, built with it once per application."""
+    listing_facts(spark, data_dir)
+    return spark.read.parquet(analysis_path(_published[(spark.sparkContext.applicationId, data_dir)]))
+
+
 def eligible(facts: DataFrame) -> DataFrame:
     """Rows fit for price modelling: neither High Risk nor low volume confidence."""
     return facts.filter(

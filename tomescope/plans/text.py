@@ -11,17 +11,16 @@ from tomescope.models import classifier as NN
 from tomescope.operators import evaluation as EV
 from tomescope.operators import features as FT
 from tomescope.operators import text_features as TF
-from tomescope.plans.facts import listing_facts, staging_of
+from tomescope.plans.facts import listing_analysis, listing_facts
 from tomescope.sources.tables import new_run_dir, read_table, work_root
 
 _classifiers: dict[tuple[str, str], dict] = {}
 
 
 def classifier_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts joined to their staged description: item_id, title, description, text_risk_score."""
-    facts = listing_facts(spark, data_dir).select("item_id", "title", "text_risk_score")
-    desc = staging_of(spark, data_dir).select("item_id", "description")
-    return facts.join(desc, "item_id", "left")
+    """Each fact row with its staged description: item_id, title, description,
+    text_risk_score, read from the analysis rows written by the facts build."""
+    return listing_analysis(spark, data_dir).select("item_id", "title", "description", "text_risk_score")
 
 
 def clean_text_pair(spark: SparkSession, data_dir: str) -> DataFrame:
