@@ -29,6 +29,10 @@ CASES = [
     ("crawl_item_ids", IN.crawl_item_ids, IS.CRAWL_ITEM_IDS_SQL),
     ("fetch_accounting", IN.fetch_accounting, IS.FETCH_ACCOUNTING_SQL),
     ("latest_per_key", IN.latest_per_key, IS.LATEST_PER_KEY_SQL),
+    ("aspect_coverage", IN.aspect_coverage, IS.ASPECT_COVERAGE_SQL),
+    ("document_key_profile", IN.document_key_profile, IS.DOCUMENT_KEY_PROFILE_SQL),
+    ("aspect_examples", IN.aspect_examples, IS.ASPECT_EXAMPLES_SQL),
+    ("aspect_frequencies", IN.aspect_frequencies, IS.ASPECT_FREQUENCIES_SQL),
     ("upsert_listings", IN.upsert_listings, IS.UPSERT_LISTINGS_SQL),
     ("normalize_listings", FA.normalize_listings, FS.NORMALIZE_LISTINGS_SQL),
     ("extract_aspects", FA.extract_aspects, FS.EXTRACT_ASPECTS_SQL),

@@ -100,3 +100,77 @@ FROM (
   SELECT *, row_number() OVER (PARTITION BY update_id) AS _rn FROM listing_updates WHERE item_id IS NULL
 ) WHERE _rn = 1
 """
+
+# Readable documents: successful fetches whose body is one JSON object, with
+# the aspect list typed and the top-level keys listed.
+_DOCS = """
+docs AS (
+  SELECT fetch_id, crawl_id, body,
+    TRY_CAST(json_extract(body, '$.localizedAspects') AS STRUCT(name VARCHAR, type VARCHAR, value VARCHAR)[]) AS aspects,
+    json_extract_string(body, '$.itemId') AS item_id,
+    json_extract_string(body, '$.title') AS title,
+    json_extract_string(body, '$.categoryPath') AS category_path,
+    json_keys(body) AS doc_keys
+  FROM item_fetches
+  WHERE http_status = 200 AND body IS NOT NULL AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
+)"""
+
+ASPECT_COVERAGE_SQL = f"""
+WITH {_DOCS},
+n AS (SELECT coalesce(list_transform(aspects, lambda a: a.name), []) AS names FROM docs)
+SELECT count(*) AS documents,
+  CASE WHEN count(*) > 0 THEN round_even(100.0 * count(*) FILTER (WHERE len(names) > 0) / count(*), 1) ELSE 0.0 END AS pct_any,
+  CASE WHEN count(*) > 0 THEN round_even(100.0 * count(*) FILTER (WHERE list_contains(names, 'Features')) / count(*), 1) ELSE 0.0 END AS pct_features,
+  CASE WHEN count(*) > 0 THEN round_even(100.0 * count(*) FILTER (WHERE list_contains(names, 'Issue Number')) / count(*), 1) ELSE 0.0 END AS pct_issue_number,
+  CASE WHEN count(*) > 0 THEN round_even(100.0 * count(*) FILTER (WHERE list_contains(names, 'Series Title')) / count(*), 1) ELSE 0.0 END AS pct_series_title
+FROM n
+"""
+
+DOCUMENT_KEY_PROFILE_SQL = f"""
+WITH {_DOCS},
+total AS (SELECT count(*) AS documents FROM docs),
+present AS (SELECT k AS key_name, count(*) AS n FROM (SELECT DISTINCT fetch_id, UNNEST(doc_keys) AS k FROM docs) GROUP BY k),
+wanted AS (SELECT * FROM (VALUES ('itemGroupType'), ('itemGroupHref'), ('quantityLimitPerBuyer'),
+                                 ('estimatedAvailabilities'), ('unitPrice'), ('unitPricingMeasure')) w(key_name)),
+all_keys AS (
+  SELECT coalesce(p.key_name, w.key_name) AS key_name, coalesce(p.n, 0) AS n
+  FROM present p FULL OUTER JOIN wanted w ON p.key_name = w.key_name
+)
+SELECT key_name, n, CASE WHEN (SELECT documents FROM total) > 0
+  THEN round_even(100.0 * n / (SELECT documents FROM total), 1) ELSE 0.0 END AS pct
+FROM all_keys
+"""
+
+ASPECT_EXAMPLES_SQL = f"""
+WITH {_DOCS},
+f AS (
+  SELECT 'features' AS grp, fetch_id, item_id, title,
+         list_filter(aspects, lambda a: a.name = 'Features')[1].value AS features_value
+  FROM docs WHERE len(list_filter(coalesce(aspects, []), lambda a: a.name = 'Features')) > 0
+  ORDER BY fetch_id LIMIT 10
+),
+e AS (
+  SELECT 'no_aspects' AS grp, fetch_id, item_id, title, CAST(NULL AS VARCHAR) AS features_value
+  FROM docs WHERE aspects IS NULL OR len(aspects) = 0
+  ORDER BY fetch_id LIMIT 10
+)
+SELECT * FROM f UNION ALL SELECT * FROM e
+"""
+
+ASPECT_FREQUENCIES_SQL = f"""
+WITH {_DOCS},
+names AS (
+  SELECT value, count(*) AS n FROM (
+    SELECT DISTINCT fetch_id, UNNEST(list_transform(aspects, lambda a: a.name)) AS value FROM docs
+  ) WHERE value IS NOT NULL AND value <> '' GROUP BY value
+),
+paths AS (
+  SELECT category_path AS value, count(*) AS n FROM docs
+  WHERE category_path IS NOT NULL AND category_path <> '' GROUP BY category_path
+)
+SELECT 'aspect_name' AS kind, CAST(rank AS INTEGER) AS rank, value, n FROM (
+  SELECT value, n, row_number() OVER (ORDER BY n DESC, value) AS rank FROM names) WHERE rank <= 20
+UNION ALL
+SELECT 'category_path', CAST(rank AS INTEGER), value, n FROM (
+  SELECT value, n, row_number() OVER (ORDER BY n DESC, value) AS rank FROM paths) WHERE rank <= 10
+"""
