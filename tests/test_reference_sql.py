@@ -20,6 +20,8 @@ from tomescope.plans import modeling as MD
 from tomescope.plans import modeling_sql as MS
 from tomescope.plans import profiling as PF
 from tomescope.plans import profiling_sql as PS
+from tomescope.plans import text as TX
+from tomescope.plans import text_sql as TS
 
 TABLES = ["raw_listings", "listing_updates", "search_pages", "item_fetches", "crawl_keywords"]
 
@@ -65,6 +67,8 @@ CASES = [
     ("worst_errors", MD.worst_errors, MS.WORST_ERRORS_SQL),
     ("baseline_row", MD.baseline_row, MS.BASELINE_ROW_SQL),
     ("robust_scale", MD.robust_scale, MS.ROBUST_SCALE_SQL),
+    ("clean_text_pair", TX.clean_text_pair, TS.CLEAN_TEXT_PAIR_SQL),
+    ("weak_risk_labels", TX.weak_risk_labels, TS.WEAK_RISK_LABELS_SQL),
 ]
 
 
