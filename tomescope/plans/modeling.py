@@ -177,6 +177,7 @@ def train_and_evaluate(spark: SparkSession, features: DataFrame, metadata: DataF
     train = sized_for_fitting(stored.filter(F.col("split") == "train"))
     test = stored.filter(F.col("split") == "test")
     model = RG.fit_price_model(train, settings)
+    train.unpersist()
     model.write().overwrite().save(f"{out_dir}/model")
     scored = RG.predict_price(model, test, keep=["item_id", "price"]).select(
         "item_id", F.col("price").alias("actual"), "predicted"

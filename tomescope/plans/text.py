@@ -12,7 +12,7 @@ from tomescope.operators import evaluation as EV
 from tomescope.operators import features as FT
 from tomescope.operators import text_features as TF
 from tomescope.plans.facts import listing_analysis, listing_facts
-from tomescope.sources.tables import new_run_dir, read_table, work_root
+from tomescope.sources.tables import new_run_dir, read_table, work_root, write_table
 
 _classifiers: dict[tuple[str, str], dict] = {}
 
@@ -44,8 +44,12 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    analyzed = TF.analyze_fields(clean_text_pair(spark, data_dir)).persist()
-    vocab = TF.fit_vocabulary(analyzed)
+    """TF-IDF weights over vocabularies fitted on the same rows.  The analysed
+    terms feed both the fit and the weighting, so they are written once to the
+    run folder (which also cuts the lineage) and read back twice."""
+    run = new_run_dir(spark, "tfidf_vectors")
+    analyzed = write_table(TF.analyze_fields(clean_text_pair(spark, data_dir)), f"{run}/terms")
+    vocab = write_table(TF.fit_vocabulary(analyzed), f"{run}/vocabularies")
     return TF.tfidf(analyzed, vocab)
 
 
