@@ -293,7 +293,7 @@ def per_volume_experiment(spark: SparkSession, data_dir: str, kinds: tuple[str,
 # Grid search and diagnostics -------------------------------------------------------
 
 # The default grid is small so the search finishes on a few cores: 8 candidates
-# of 15 trees, 40 fits.  FULL_GRID is the complete search space (432 candidates
+# of 15 trees, 40 fits.  FULL_GRID is the complete search space (216 candidates
 # over both losses Spark offers); pass it to grid_scores for a complete search.
 DEFAULT_GRID = {
     "max_depth": [4],
