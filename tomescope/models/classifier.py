@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tomescope.session import ship_package
 
 PARAM_NAMES = ("Wt", "bt", "Wd", "bd", "W1", "b1", "W2", "b2")
+SCORE_SLICE_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -217,17 +218,19 @@ def score(rows: DataFrame, params_b, widths: tuple[int, int], keep: list[str]) -
     def run(batches):
         p = unpack(params_b.value)
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            Xt = dense(pdf["t_idx"], pdf["t_w"], n_title)
-            Xd = dense(pdf["d_idx"], pdf["d_w"], n_desc)
-            logit, _ = forward(p, Xt, Xd)
-            prob = 1.0 / (1.0 + np.exp(-logit))
-            res = pdf[keep].copy()
-            res["logit"] = logit
-            res["probability"] = prob
-            res["predicted"] = (prob > 0.5).astype(np.int32)
-            yield res
+            # Rows are made dense a slice at a time, so memory per task stays
+            # bounded by the slice and the vocabulary widths, not the batch.
+            for start in range(0, len(pdf), SCORE_SLICE_ROWS):
+                part = pdf.iloc[start:start + SCORE_SLICE_ROWS]
+                Xt = dense(part["t_idx"], part["t_w"], n_title)
+                Xd = dense(part["d_idx"], part["d_w"], n_desc)
+                logit, _ = forward(p, Xt, Xd)
+                prob = 1.0 / (1.0 + np.exp(-logit))
+                res = part[keep].copy()
+                res["logit"] = logit
+                res["probability"] = prob
+                res["predicted"] = (prob > 0.5).astype(np.int32)
+                yield res
 
     return rows.mapInPandas(run, out_schema)
 
