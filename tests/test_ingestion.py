@@ -208,3 +208,33 @@ def test_expand_search_terms(spark):
     got = sorted((r["keyword_id"], r["variant_no"], r["search_term"]) for r in SR.expand_search_terms(kw).collect())
     assert got[:3] == [(1, 1, " Saga "), (1, 2, " Saga  special edition"), (1, 3, " Saga  limited edition")]
     assert len(got) == 6
+
+
+def test_ingest_crawls_applies_in_order_and_resumes(spark, tmp_path):
+    from tomescope.plans.ingestion import ingest_crawls
+
+    table = spark.createDataFrame(
+        [raw_row("a", "old a", "10.00", ts(0)), raw_row("b", "old b", "20.00", ts(0)), raw_row(None, "keyless", "1.00", ts(0))],
+        RAW_LISTINGS,
+    )
+    fetches = spark.createDataFrame(
+        [
+            (1, 2, "a", ts(30), 200, doc("a", title="late a")),
+            (2, 1, "a", ts(10), 200, doc("a", title="early a")),
+            (3, 1, "a", ts(11), 200, doc("a", title="early a2")),
+            (4, 1, "c", ts(12), 200, doc("c")),
+            (5, 2, "d", ts(31), 200, '{"itemId": "d", "title": "cut'),
+        ],
+        ITEM_FETCHES,
+    )
+    pages = pages_df(spark)
+    out = str(tmp_path / "ingest")
+    first = ingest_crawls(spark, table, fetches, pages, out).collect()
+    again = ingest_crawls(spark, table, fetches, pages, out).collect()
+    rows = {r["item_id"]: r for r in first}
+    assert rows["a"]["title"] == "late a" and rows["a"]["created_at"] == naive(ts(0))
+    assert rows["b"]["title"] == "old b" and rows["b"]["price"] == Decimal("20.00")
+    assert rows["c"]["created_at"] == naive(ts(12)) and rows["c"]["description"] == "Hi & bye"
+    assert "d" not in rows
+    assert sorted(r["title"] for r in first if r["item_id"] is None) == ["keyless"]
+    assert sorted(map(str, first)) == sorted(map(str, again))

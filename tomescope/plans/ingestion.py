@@ -160,7 +160,7 @@ def ingest_crawls(spark: SparkSession, raw: DataFrame, fetches: DataFrame, pages
     """Applies every crawl's parsed documents to the raw table, crawl by crawl.
 
     Per crawl: fetch outcomes and unreadable documents are counted, the parsed
-    batch is snapshotted as JSON, and the merged table is published as a new
+    batch is staged once and snapshotted as JSON, and the merged table is published as a new
     version only after it is completely written.  Crawls already recorded in the
     version log are skipped, so a restarted job resumes at the first unapplied
     crawl and never applies one twice.
@@ -174,11 +174,16 @@ def ingest_crawls(spark: SparkSession, raw: DataFrame, fetches: DataFrame, pages
     docs.groupBy("crawl_id").agg(F.count_if(~F.col("readable")).alias("unreadable")).write.mode("overwrite").parquet(
         f"{out_dir}/unreadable_counts"
     )
-    parsed_all = D.parse_items(docs.filter("readable")).filter(F.col("item_id").isNotNull())
     for crawl in crawl_order(fetches):
         if crawl in applied:
             continue
-        parsed = parsed_all.filter(F.col("crawl_id") == F.lit(crawl))
+        # The crawl's documents are parsed once and staged as a table; the
+        # snapshot and the merge both read the staged rows, so the HTML parser
+        # runs once per document and the merge does not carry the parse lineage.
+        crawl_docs = docs.filter(F.col("readable") & (F.col("crawl_id") == F.lit(crawl)))
+        parsed = write_table(
+            D.parse_items(crawl_docs).filter(F.col("item_id").isNotNull()), f"{out_dir}/batches/crawl={crawl}"
+        )
         write_snapshots(parsed, f"{out_dir}/snapshots/crawl={crawl}")
         merged = U.apply_crawl_batch(table.read(), parsed)
         table.publish(merged, batch_id=crawl)
