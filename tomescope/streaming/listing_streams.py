@@ -50,6 +50,7 @@ def upsert_stream(spark: SparkSession, raw: DataFrame, feed_dir: str, out_dir: s
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
         last = table.last_batch()
+        micro = micro.persist()
         ids = [r[0] for r in micro.select("batch_id").distinct().orderBy("batch_id").collect()]
         for batch in ids:
             if last is not None and batch <= last:
@@ -57,6 +58,7 @@ def upsert_stream(spark: SparkSession, raw: DataFrame, feed_dir: str, out_dir: s
             merged = U.apply_update_batch(table.read(), micro.filter(F.col("batch_id") == F.lit(batch)))
             table.publish(merged, batch_id=batch)
             last = batch
+        micro.unpersist()
 
     query = (
         feed_stream(spark, feed_dir, files_per_trigger)
@@ -108,7 +110,7 @@ def risk_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trig
         cur = table.current()
         if cur is not None and cur.batch_id is not None and epoch_id <= cur.batch_id:
             return
-        micro = micro.select(*cols)
+        micro = micro.select(*cols).persist()
         if cur is None:
             merged = micro
             changed = micro.filter(F.col("risk_category").isNotNull())
@@ -125,6 +127,7 @@ def risk_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trig
             )
         changed.withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(changes)
         table.publish(merged, batch_id=epoch_id)
+        micro.unpersist()
 
     scored = score_update_rows(feed_stream(spark, feed_dir, files_per_trigger))
     query = (
