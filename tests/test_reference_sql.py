@@ -140,3 +140,49 @@ def test_query_matches_reference_sql(spark, data_dir, name, query, sql):
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"{name}: missing {list(missing)[:3]} extra {list(extra)[:3]}"
+
+
+def test_aspect_value_profile_counts_and_examples(spark, data_dir):
+    # The last aspect of each name holds the field's value; example titles are
+    # open, so they are checked for membership rather than compared.
+    sql = """
+    WITH docs AS (
+      SELECT fetch_id, json_extract_string(body, '$.title') AS title,
+        TRY_CAST(json_extract(body, '$.localizedAspects') AS STRUCT(name VARCHAR, type VARCHAR, value VARCHAR)[]) AS a
+      FROM item_fetches
+      WHERE http_status = 200 AND body IS NOT NULL AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
+    ),
+    fields AS (SELECT * FROM (VALUES ('Unit of Sale'), ('Style'), ('Format'), ('Genre'), ('Intended Audience')) f(field)),
+    per AS (
+      SELECT d.fetch_id, d.title, f.field,
+        list_filter(coalesce(d.a, []), lambda x: x.name = f.field) AS hits
+      FROM docs d CROSS JOIN fields f
+    ),
+    present AS (SELECT fetch_id, title, field, hits[len(hits)].value AS value FROM per WHERE len(hits) > 0)
+    SELECT field, value, title FROM present
+    """
+    rows = duck(data_dir, sql)
+    presence: dict = {}
+    counts: dict = {}
+    titles: dict = {}
+    for field, value, title in rows:
+        presence[field] = presence.get(field, 0) + 1
+        if value is not None and value != "":
+            counts[(field, value)] = counts.get((field, value), 0) + 1
+            if title is not None:
+                titles.setdefault((field, value), set()).add(title)
+    got = IN.aspect_value_profile(spark, data_dir).collect()
+    for field in ("Unit of Sale", "Style", "Format", "Genre", "Intended Audience"):
+        mine = sorted((r for r in got if r["field"] == field), key=lambda r: r["rank"])
+        ranked = sorted(((v, n) for (f, v), n in counts.items() if f == field), key=lambda t: (-t[1], t[0]))[:15]
+        if not ranked:
+            assert [(r["rank"], r["value"], r["n"]) for r in mine] == [(0, None, None)]
+            continue
+        assert [(r["value"], r["n"]) for r in mine] == ranked
+        assert [r["rank"] for r in mine] == list(range(1, len(ranked) + 1))
+        for r in mine:
+            assert r["presence"] == presence.get(field, 0)
+            examples = r["examples"] or []
+            assert len(examples) == len(set(examples)) <= 3
+            assert set(examples) <= titles.get((field, r["value"]), set())
+            assert len(examples) == min(3, len(titles.get((field, r["value"]), set())))
