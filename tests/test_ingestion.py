@@ -238,3 +238,50 @@ def test_ingest_crawls_applies_in_order_and_resumes(spark, tmp_path):
     assert "d" not in rows
     assert sorted(r["title"] for r in first if r["item_id"] is None) == ["keyless"]
     assert sorted(map(str, first)) == sorted(map(str, again))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_document_jobs_match_brute_force(spark, data_root, folder):
+    import os
+    from decimal import InvalidOperation
+
+    from tomescope.plans import ingestion as IN
+
+    data_dir = os.path.join(data_root, folder)
+    fetches = IN.fetches_of(spark, data_dir).collect()
+    summary, parsed, texts = {}, {}, {}
+    for f in fetches:
+        if f["http_status"] != 200 or f["body"] is None:
+            continue
+        try:
+            doc = json.loads(f["body"])
+        except ValueError:
+            doc = None
+        readable = isinstance(doc, dict)
+        summary[f["fetch_id"]] = (readable, doc.get("itemId") if readable else None, len(doc) if readable else None)
+        if not readable:
+            continue
+        price = (doc.get("price") or {}).get("value")
+        try:
+            price = None if price is None else Decimal(str(price)).quantize(Decimal("0.01"))
+        except InvalidOperation:
+            price = None
+        description = html_text(doc.get("description"))
+        aspects = doc.get("localizedAspects", [])
+        parsed[f["fetch_id"]] = (
+            doc.get("itemId"), doc.get("title"), price, (doc.get("price") or {}).get("currency"),
+            doc.get("condition"), (doc.get("itemLocation") or {}).get("country"), description,
+            None if aspects is None else [(a.get("name"), a.get("type"), a.get("value")) for a in aspects],
+        )
+        if "description" in doc:
+            texts[f["fetch_id"]] = description
+    got_summary = {r["fetch_id"]: (r["readable"], r["item_id"], r["n_keys"]) for r in IN.read_item_documents(spark, data_dir).collect()}
+    assert got_summary == summary
+    got_parsed = {
+        r["fetch_id"]: (r["item_id"], r["title"], r["price"], r["currency"], r["condition"], r["seller_location"],
+                        r["description"], None if r["localized_aspects"] is None else [tuple(a) for a in r["localized_aspects"]])
+        for r in IN.parse_item_documents(spark, data_dir).collect()
+    }
+    assert got_parsed == parsed
+    got_texts = {r["fetch_id"]: r["text"] for r in IN.html_to_text(spark, data_dir).collect()}
+    assert got_texts == texts
