@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -285,3 +286,82 @@ def test_document_jobs_match_brute_force(spark, data_root, folder):
     assert got_parsed == parsed
     got_texts = {r["fetch_id"]: r["text"] for r in IN.html_to_text(spark, data_dir).collect()}
     assert got_texts == texts
+
+
+def brute_force_docs(fetches):
+    """Readable documents parsed in plain Python, one dict per successful fetch."""
+    from decimal import InvalidOperation
+
+    out = []
+    for f in fetches:
+        if f["http_status"] != 200 or f["body"] is None:
+            continue
+        try:
+            doc = json.loads(f["body"])
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        price = (doc.get("price") or {}).get("value")
+        try:
+            price = None if price is None else Decimal(str(price)).quantize(Decimal("0.01"))
+        except InvalidOperation:
+            price = None
+        aspects = doc.get("localizedAspects", [])
+        out.append({
+            "fetch_id": f["fetch_id"], "crawl_id": f["crawl_id"], "fetched_at": f["fetched_at"],
+            "item_id": doc.get("itemId"), "title": doc.get("title"), "price": price,
+            "currency": (doc.get("price") or {}).get("currency"), "condition": doc.get("condition"),
+            "seller_location": (doc.get("itemLocation") or {}).get("country"),
+            "description": html_text(doc.get("description")),
+            "localized_aspects": None if aspects is None else [
+                (a.get("name"), a.get("type"), a.get("value")) for a in aspects],
+        })
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_listings_matches_brute_force(spark, data_root, folder):
+    import os
+
+    from tomescope.plans import ingestion as IN
+
+    data_dir = os.path.join(data_root, folder)
+    fetches = IN.fetches_of(spark, data_dir).collect()
+    payload = ["title", "price", "currency", "condition", "seller_location", "description", "localized_aspects"]
+    # Every table row is kept; a key repeated in the table updates each copy.
+    rows = []
+    for r in IN.read_table(spark, data_dir, "raw_listings").collect():
+        row = {c: r[c] for c in ["item_id", *payload, "created_at"]}
+        row["localized_aspects"] = None if r["localized_aspects"] is None else [tuple(a) for a in r["localized_aspects"]]
+        rows.append(row)
+    docs = brute_force_docs(fetches)
+    starts: dict = {}
+    for f in fetches:
+        starts[f["crawl_id"]] = min(starts.get(f["crawl_id"], f["fetched_at"]), f["fetched_at"])
+    for crawl in sorted(starts, key=lambda c: (starts[c], c)):
+        batch: dict = {}
+        for d in docs:
+            if d["crawl_id"] != crawl or d["item_id"] is None:
+                continue
+            best = batch.get(d["item_id"])
+            if best is None or (d["fetched_at"], d["fetch_id"]) > (best["fetched_at"], best["fetch_id"]):
+                batch[d["item_id"]] = d
+        for item, d in batch.items():
+            copies = [row for row in rows if row["item_id"] == item]
+            for row in copies:
+                row.update({c: d[c] for c in payload})
+            if not copies:
+                rows.append({"item_id": item, **{c: d[c] for c in payload}, "created_at": d["fetched_at"]})
+    want = Counter(str(tuple(row.values())) for row in rows)
+    got_rows = IN.ingest_listings(spark, data_dir).collect()
+    got = Counter(
+        str(tuple(
+            [r["item_id"], *[
+                None if c == "localized_aspects" and r[c] is None
+                else [tuple(a) for a in r[c]] if c == "localized_aspects" else r[c] for c in payload
+            ], r["created_at"]]
+        ))
+        for r in got_rows
+    )
+    assert got == want
