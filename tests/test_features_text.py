@@ -158,3 +158,86 @@ def test_crosstab_fills_missing_cells(spark):
     df = spark.createDataFrame([(True, "New"), (True, "Used"), (False, "New")], "is_us boolean, condition string")
     got = {(r["is_us"], r["value"]): (r["n"], r["share"]) for r in PR.crosstab(df, "is_us", "condition", True).collect()}
     assert got[(False, "Used")] == (0, 0.0) and got[(True, "New")] == (1, 0.5)
+
+
+def test_text_pipeline_matches_brute_force(spark, data_root):
+    import os
+    import re
+    from collections import Counter
+
+    from tomescope.plans import text as TX
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    stops = set(TF.english_stop_words())
+    token = re.compile(r"\b\w\w+\b")
+
+    def terms(text):
+        kept = [t for t in token.findall(text.lower()) if t not in stops]
+        return kept + [f"{a} {b}" for a, b in zip(kept, kept[1:])]
+
+    rows = TX.clean_text_pair(spark, data_dir).collect()
+    analyzed = {(r["item_id"], f): terms(r[f]) for r in rows for f in ("title", "description")}
+    got = {(r["item_id"], r["field"]): list(r["terms"]) for r in TX.analyze_text(spark, data_dir).collect()}
+    assert got == analyzed
+
+    vocab = {}
+    for field, cap in TF.MAX_FEATURES.items():
+        n = sum(1 for (_, f) in analyzed if f == field)
+        df, count = Counter(), Counter()
+        for (_, f), ts in analyzed.items():
+            if f == field:
+                count.update(ts)
+                df.update(set(ts))
+        kept = sorted((t for t in df if df[t] >= 2), key=lambda t: (-count[t], t.encode("utf-8")))[:cap]
+        for i, t in enumerate(sorted(kept, key=lambda t: t.encode("utf-8"))):
+            vocab[(field, t)] = (i, df[t], count[t], math.log((1 + n) / (1 + df[t])) + 1)
+    got_vocab = {(r["field"], r["term"]): (r["idx"], r["df"], r["term_count"], r["idf"])
+                 for r in TX.fit_vocabulary(spark, data_dir).collect()}
+    assert got_vocab.keys() == vocab.keys()
+    for key, (i, d, c, idf) in vocab.items():
+        gi, gd, gc, gidf = got_vocab[key]
+        assert (gi, gd, gc) == (i, d, c) and gidf == pytest.approx(idf)
+
+    weights = {}
+    for (item, field), ts in analyzed.items():
+        raw = {t: k * vocab[(field, t)][3] for t, k in Counter(ts).items() if (field, t) in vocab}
+        norm = math.sqrt(sum(w * w for w in raw.values()))
+        for t, w in raw.items():
+            weights[(item, field, t)] = w / norm
+    got_weights = {(r["item_id"], r["field"], r["term"]): r["weight"] for r in TX.tfidf_vectors(spark, data_dir).collect()}
+    assert got_weights.keys() == weights.keys()
+    assert all(got_weights[k] == pytest.approx(v) for k, v in weights.items())
+
+
+def test_drift_reports_match_brute_force(spark, data_root):
+    import os
+    import re
+
+    from tomescope.plans import text as TX
+    from tomescope.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    stops = set(TF.english_stop_words())
+    token = re.compile(r"\b\w\w+\b")
+
+    def terms(text):
+        kept = [t for t in token.findall((text or "").lower()) if t not in stops]
+        return kept + [f"{a} {b}" for a, b in zip(kept, kept[1:])]
+
+    vocab = {(r["field"], r["term"]) for r in TX.fit_vocabulary(spark, data_dir).collect()}
+    updates = read_table(spark, data_dir, "listing_updates").filter("item_id IS NOT NULL").collect()
+    rates, samples, counts = {}, set(), {}
+    for field in ("title", "description"):
+        distinct = {t for u in updates for t in terms(u[field])}
+        oov = sorted((t for t in distinct if (field, t) not in vocab), key=lambda t: t.encode("utf-8"))
+        rates[field] = (len(distinct), len(oov), len(oov) / len(distinct) if distinct else 0.0)
+        step = max(1, len(oov) // 40)
+        samples |= {(field, i, t) for i, t in enumerate(oov) if i % step == 0}
+        counts[field] = (sum(" " not in t for t in oov), sum(" " in t for t in oov))
+    got = {r["field"]: (r["distinct_terms"], r["oov_terms"], r["oov_rate"]) for r in TX.oov_rate(spark, data_dir).collect()}
+    assert got.keys() == rates.keys()
+    for field, (d, o, rate) in rates.items():
+        assert got[field][:2] == (d, o) and got[field][2] == pytest.approx(rate)
+    breakdown = TX.oov_breakdown(spark, data_dir).collect()
+    assert {(r["field"], r["sample_no"], r["term"]) for r in breakdown if r["kind"] == "sample"} == samples
+    assert {r["field"]: (r["n_unigrams"], r["n_bigrams"]) for r in breakdown if r["kind"] == "counts"} == counts
