@@ -144,3 +144,72 @@ def test_fact_laws(spark, data_dir):
         | ((F.col("risk_category") == "High Risk") != (F.col("total_risk_score") >= 50))
     ).count()
     assert bad == 0
+
+
+def test_classification_metrics_match_brute_force(spark, data_dir):
+    from tomescope.plans import text as TX
+
+    labels = {r["item_id"]: (r["label"], r["pos_weight"]) for r in TX.weak_risk_labels(spark, data_dir).collect()}
+    lengths = {r["item_id"]: r["title_length"] for r in FA.listing_facts(spark, data_dir).select("item_id", "title_length").collect()}
+    ys, ps = [], []
+    for item, (y, _) in labels.items():
+        tl = lengths[item]
+        ys.append(y)
+        ps.append(0.0 if tl <= 0 else tl / (tl + 40.0))
+    w = next(iter(labels.values()))[1]
+    tp = sum(1 for y, p in zip(ys, ps) if p > 0.5 and y == 1)
+    fp = sum(1 for y, p in zip(ys, ps) if p > 0.5 and y == 0)
+    fn = sum(1 for y, p in zip(ys, ps) if p <= 0.5 and y == 1)
+    tn = len(ys) - tp - fp - fn
+    precision = tp / (tp + fp) if tp + fp else 0.0
+    recall = tp / (tp + fn) if tp + fn else 0.0
+    pos = [p for y, p in zip(ys, ps) if y == 1]
+    neg = [p for y, p in zip(ys, ps) if y == 0]
+    auc = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+    clip = [min(max(p, 1e-7), 1 - 1e-7) for p in ps]
+    loss = sum(-(w * y * math.log(p) + (1 - y) * math.log(1 - p)) for y, p in zip(ys, clip)) / len(ys)
+    m = TX.classification_metrics(spark, data_dir).first()
+    assert m["n"] == len(ys)
+    assert m["accuracy"] == pytest.approx((tp + tn) / len(ys))
+    assert m["precision"] == pytest.approx(precision) and m["recall"] == pytest.approx(recall)
+    assert m["auc_score"] == pytest.approx(auc) and m["log_loss"] == pytest.approx(loss)
+    tnr = tn / (tn + fp) if tn + fp else 0.0
+    assert m["auc_hard"] == pytest.approx((recall + tnr) / 2)
+
+
+def test_stratified_split_shares(spark, data_dir):
+    from tomescope.plans import text as TX
+
+    rows = TX.stratified_split(spark, data_dir).collect()
+    for label in (0, 1):
+        part = [r["split"] for r in rows if r["label"] == label]
+        n = len(part)
+        n_test = part.count("test")
+        assert abs(n_test - 0.15 * n) <= 1
+        assert abs(part.count("val") - (n - n_test) * 0.15 / 0.85) <= 1
+    again = {r["item_id"]: r["split"] for r in TX.stratified_split(spark, data_dir).collect()}
+    assert again == {r["item_id"]: r["split"] for r in rows}
+
+
+def test_archive_matches_brute_force(spark, data_dir):
+    import json
+
+    best = {}
+    for f in IN.fetches_of(spark, data_dir).collect():
+        if f["http_status"] != 200 or f["body"] is None:
+            continue
+        try:
+            doc = json.loads(f["body"])
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or doc.get("itemId") is None:
+            continue
+        key = (f["fetched_at"], f["fetch_id"])
+        if doc["itemId"] not in best or key > best[doc["itemId"]][0]:
+            best[doc["itemId"]] = (key, f["body"])
+    got = {r["item_id"]: r for r in IN.archive_documents(spark, data_dir).collect()}
+    assert got.keys() == best.keys()
+    for item, ((_, fetch_id), body) in best.items():
+        r = got[item]
+        assert r["fetch_id"] == fetch_id and r["document"] == body
+        assert r["archive_key"] == item.replace("|", "_").replace("/", "_")
