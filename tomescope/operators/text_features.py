@@ -2,7 +2,7 @@
 
 Tokenising and word pairs are array expressions (``regexp_extract_all``,
 ``filter``, ``zip_with``), so analysis stays in the JVM.  Vocabulary fitting is
-two aggregations with map-side combining, and the top-k per field is an
+one aggregation with map-side combining, and the top-k per field is an
 ordered limit, which keeps each partition's top rows before merging.  The fitted
 vocabulary is at most ``max_features`` terms per field, which is the size bound
 that makes broadcasting it in the TF-IDF join safe.
@@ -87,8 +87,25 @@ def analyze_fields(df: DataFrame, stop_words: list[str] | None = None, fields: t
         F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("tokens")) for f in fields])
     ).alias("ft")
     tokenised = df.select("item_id", per_field).select("item_id", "ft.field", "ft.tokens")
+    return terms_of(tokenised, stop_words, ["item_id", "field"])
+
+
+def terms_of(tokenised: DataFrame, stop_words: list[str], keep: list[str]) -> DataFrame:
     remover = StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=stop_words, caseSensitive=True)
-    return remover.transform(tokenised).select("item_id", "field", with_pairs(F.col("kept")).alias("terms"))
+    return remover.transform(tokenised).select(*keep, with_pairs(F.col("kept")).alias("terms"))
+
+
+def analyze_distinct_texts(df: DataFrame, stop_words: list[str] | None = None, fields: tuple[str, ...] = FIELDS) -> DataFrame:
+    """One row per distinct (field, text) with the text's terms, for reports
+    that need only the set of terms (null text counts as "").  Repeated texts
+    are removed by a distinct, combined map-side, before tokenising, so a feed
+    that repeats a listing's text many times tokenises it once."""
+    stop_words = english_stop_words() if stop_words is None else stop_words
+    per_field = F.explode(
+        F.array(*[F.struct(F.lit(f).alias("field"), F.coalesce(F.col(f), F.lit("")).alias("text")) for f in fields])
+    ).alias("ft")
+    texts = df.select(per_field).select("ft.field", "ft.text").distinct()
+    return terms_of(texts.select("field", tokens(F.col("text")).alias("tokens")), stop_words, ["field"])
 
 
 def term_counts(analyzed: DataFrame) -> DataFrame:
@@ -103,14 +120,23 @@ def term_counts(analyzed: DataFrame) -> DataFrame:
 def fit_vocabulary(analyzed: DataFrame, max_features: dict[str, int] | None = None, min_df: int = MIN_DF) -> DataFrame:
     """Terms seen in at least ``min_df`` rows, the ``max_features`` most frequent
     per field (ties by term), indexed alphabetically, with smoothed IDF
-    ``ln((1 + n) / (1 + df)) + 1`` where n is the fitted rows of the field.
+    ``ln((1 + n) / (1 + df)) + 1`` where n is the fitted rows of the field and
+    df the rows holding the term.
     Fields without a cap in ``max_features`` are not fitted."""
     max_features = max_features or MAX_FEATURES
     rows = analyzed.groupBy("field").agg(F.count(F.lit(1)).alias("_n"))
+    # Each row is one document: every occurrence adds to the term's count and
+    # each row's distinct terms (a hash set per row) add one to its document
+    # frequency.  Both feed one aggregate, so only distinct terms per map task
+    # are shuffled, never every occurrence.
+    entries = F.concat(
+        F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df"))),
+        F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df"))),
+    )
     stats = (
-        term_counts(analyzed)
-        .groupBy("field", "term")
-        .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("term_count"))
+        analyzed.select("field", F.explode(entries).alias("e"))
+        .groupBy("field", F.col("e.term").alias("term"))
+        .agg(F.sum("e.df").cast("long").alias("df"), F.sum("e.tf").cast("long").alias("term_count"))
         .filter(F.col("df") >= min_df)
     )
     # Top terms per field by count, ties by term: an ordered limit per field,
@@ -159,7 +185,9 @@ def vocabulary_report(vocabulary: DataFrame, watch: tuple[str, ...] = WATCH_TERM
 
 
 def distinct_terms(analyzed: DataFrame) -> DataFrame:
-    return analyzed.select("field", F.explode("terms").alias("term")).distinct()
+    """Distinct (field, term); each row's terms are made distinct first, so
+    fewer rows reach the aggregate."""
+    return analyzed.select("field", F.explode(F.array_distinct("terms")).alias("term")).distinct()
 
 
 def oov_terms(analyzed: DataFrame, vocabulary: DataFrame) -> DataFrame:

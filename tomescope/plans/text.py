@@ -35,8 +35,15 @@ def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return TF.analyze_fields(clean_text_pair(spark, data_dir))
 
 
+def analyzed_terms(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The classifier input's terms, written once to the run folder: the fit
+    reads them once per field and once for the row counts, and tokenising
+    every row again for each read would cost more than the write."""
+    return write_table(TF.analyze_fields(clean_text_pair(spark, data_dir)), f"{run}/terms")
+
+
 def vocabularies_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TF.fit_vocabulary(TF.analyze_fields(clean_text_pair(spark, data_dir)))
+    return TF.fit_vocabulary(analyzed_terms(spark, data_dir, new_run_dir(spark, "vocabulary")))
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +55,7 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     terms feed both the fit and the weighting, so they are written once to the
     run folder (which also cuts the lineage) and read back twice."""
     run = new_run_dir(spark, "tfidf_vectors")
-    analyzed = write_table(TF.analyze_fields(clean_text_pair(spark, data_dir)), f"{run}/terms")
+    analyzed = analyzed_terms(spark, data_dir, run)
     vocab = write_table(TF.fit_vocabulary(analyzed), f"{run}/vocabularies")
     return TF.tfidf(analyzed, vocab)
 
@@ -58,9 +65,10 @@ def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_listing_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title and description of the update feed's rows with an id, nulls as empty text."""
+    """The distinct titles and descriptions of the update feed's rows with an
+    id (nulls as empty text), with their terms."""
     updates = read_table(spark, data_dir, "listing_updates").filter(F.col("item_id").isNotNull())
-    return TF.analyze_fields(updates.select("item_id", "title", "description"))
+    return TF.analyze_distinct_texts(updates.select("title", "description"))
 
 
 def oov_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +76,11 @@ def oov_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oov_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TF.oov_breakdown(TF.oov_terms(new_listing_texts(spark, data_dir), vocabularies_of(spark, data_dir)))
+    """The unknown terms are written once: the counts, the bucket sizes and the
+    ranked sample each read them."""
+    run = new_run_dir(spark, "oov_breakdown")
+    oov = write_table(TF.oov_terms(new_listing_texts(spark, data_dir), vocabularies_of(spark, data_dir)), f"{run}/oov_terms")
+    return TF.oov_breakdown(oov)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
