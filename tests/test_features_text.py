@@ -108,6 +108,24 @@ def test_analyze_terms(spark):
     assert row["terms"] == ["buy", "café", "reprint", "buy café", "café reprint"]
 
 
+def test_distinct_texts_give_the_same_terms(spark):
+    rows = [
+        ("a", "Light Novel Vol 3", "The official reprint, not a bootleg"),
+        ("b", "Light Novel Vol 3", "The official reprint, not a bootleg"),
+        ("a", None, "   "),
+        ("c", "", None),
+        ("d", "Café Édition vol vol", "the the and"),
+        ("e", "Light Novel Vol 3", "different text here"),
+    ]
+    df = spark.createDataFrame(rows, "item_id string, title string, description string")
+    per_row = {tuple(r) for r in TF.distinct_terms(TF.analyze_fields(df)).collect()}
+    distinct = {tuple(r) for r in TF.distinct_terms(TF.analyze_distinct_texts(df.drop("item_id"))).collect()}
+    assert per_row == distinct and ("description", "official reprint") in distinct
+    # A null title counts as "", so the five titles hold three distinct texts.
+    analyzed = TF.analyze_distinct_texts(df.drop("item_id"))
+    assert analyzed.filter("field = 'title'").count() == 3
+
+
 def test_clean_text_pair(spark):
     df = spark.createDataFrame(
         [("a", None, " \t", 0), ("b", None, "text", 70), ("c", "  ", None, 0)],
