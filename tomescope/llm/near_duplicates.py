@@ -11,9 +11,10 @@ reaches a threshold; a document's component holds all that links reach.
    number of chunks follows from the threshold, so that a pair at the threshold
    shares no key with a probability of at most ``MISSED``.
 3. Each document is compared with the closest first document of its buckets.
-   This settles large groups of copies with one comparison per document.
-4. Buckets that still hold several components are compared pair by pair, but only
-   across components.  A large bucket is dealt out in blocks.
+   This settles most of a large group of copies with one comparison each.
+4. Buckets that still hold several components are compared across components:
+   small ones pair by pair; large ones are joined into groups, whose texts are
+   dealt out in blocks, so that each pair of blocks meets in one task.
 5. Every link is confirmed on the full shingle sets.
 """
 
@@ -34,8 +35,10 @@ from tomescope.sources.tables import new_run_dir, write_table
 
 CHUNK = 6
 MISSED = 1e-6
-#: Unsettled rows of one bucket that are compared in one piece.
-BLOCK = 1000
+#: Buckets with more documents are joined into groups.
+SMALL = 32
+#: About so many shingles make a block.
+BLOCK = 300_000
 
 
 def chunks_for(threshold: float) -> int:
@@ -118,51 +121,101 @@ def _close(near: int, threshold: float):
     return keep
 
 
+def _groups(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.Table]:
+    """Cuts sorted rows into tables that hold whole groups of equal values in ``columns``."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest is not None else table
+        if not table.num_rows:
+            continue
+        values = [table.column(c).to_numpy() for c in columns]
+        before = np.flatnonzero(np.any([v != v[-1] for v in values], axis=0))
+        cut = int(before[-1]) + 1 if len(before) else 0
+        if cut:
+            yield table.slice(0, cut)
+        rest = table.slice(cut)
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
 def _across(near: int, threshold: float):
-    """Pairs from different components in each group of rows with one key, which arrive side by side."""
-
-    def pairs_of(table: pa.Table) -> pa.RecordBatch:
-        key, part, block, ids, component, n = (table.column(c).to_numpy() for c in ("key", "part", "block", "id", "component", "n"))
-        signatures = _signatures(table.column("signature").combine_chunks())
-        found = []
-        first, step = np.arange(len(key)), 1
-        while len(first := first[first + step < len(key)]):
-            first = first[(key[first] == key[first + step]) & (part[first] == part[first + step])]
-            i, j = first, first + step
-            ok = (component[i] != component[j]) & (np.minimum(n[i], n[j]) >= threshold * np.maximum(n[i], n[j]) - 1e-6)
-            ok &= (block[i] != block[j]) | (part[i] % (1 << 20) == part[i] >> 20)  # two blocks meet only across
-            i, j = i[ok], j[ok]
-            close = (signatures[i] != signatures[j]).sum(axis=1) <= near
-            found.append((ids[i[close]], ids[j[close]]))
-            step += 1
-        a, b = (np.concatenate([f[k] for f in found]) if found else np.empty(0, np.int64) for k in (0, 1))
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+    """Pairs from different components within each small bucket."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([rest, table]) if rest is not None else table
-            if not table.num_rows:
-                continue
-            key, part = table.column("key").to_numpy(), table.column("part").to_numpy()
-            open_group = int(np.flatnonzero((key != key[-1]) | (part != part[-1]))[-1] + 1) if (key[0], part[0]) != (key[-1], part[-1]) else 0
-            if open_group:
-                yield pairs_of(table.slice(0, open_group))
-            rest = table.slice(open_group)
-        if rest is not None and rest.num_rows:
-            yield pairs_of(rest)
+        for table in _groups(batches, "key"):
+            key, ids, component, n = (table.column(c).to_numpy() for c in ("key", "id", "component", "n"))
+            signatures = _signatures(table.column("signature"))
+            first, step = np.arange(len(key)), 1
+            while len(first := first[first + step < len(key)]):
+                first = first[key[first] == key[first + step]]
+                i, j = first, first + step
+                ok = (component[i] != component[j]) & (np.minimum(n[i], n[j]) >= threshold * np.maximum(n[i], n[j]) - 1e-6)
+                i, j = i[ok], j[ok]
+                ok = (signatures[i] != signatures[j]).sum(axis=1) <= near
+                a, b = ids[i[ok]], ids[j[ok]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+                step += 1
 
     return pairs
 
 
+def _within_blocks(shingle_words: int, percent: int, near: int, components: int):
+    """Links between components among the texts of each pair of blocks.
+
+    Once two components are linked they count as one, so there are fewer links
+    than documents.
+    """
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        minhash = MinHash(components)
+        for table in _groups(batches, "group", "part"):
+            where = np.stack([table.column(c).to_numpy() for c in ("group", "part")])
+            cuts = [0, *(np.flatnonzero((where[:, 1:] != where[:, :-1]).any(axis=0)) + 1), table.num_rows]
+            for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+                found = linked(table.slice(begin, end - begin), minhash)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["a", "b"])
+
+    def linked(table: pa.Table, minhash: MinHash) -> tuple[list[int], list[int]]:
+        ids, component = table.column("id").to_numpy(), table.column("component").to_numpy().copy()
+        sets = [shingle_set(t, shingle_words) for t in texts(table.column("text"))]
+        sizes, signatures = np.array([len(s) for s in sets]), minhash(sets)
+        starts = np.cumsum([0, *sizes[:-1]])
+        # Shingles as small numbers, so that membership in one set is a table of flags.
+        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        labels, counts = np.unique(component, return_counts=True)
+        a, b = [], []
+        # Of two documents in different components, at least one is outside the largest.
+        for i in np.flatnonzero(component != labels[counts.argmax()]):
+            near_i = (component != component[i]) & ((signatures != signatures[i]).sum(axis=1) <= near)
+            if not near_i.any():
+                continue
+            flags = np.zeros(len(distinct), dtype=np.int32)
+            flags[numbers[starts[i] : starts[i] + sizes[i]]] = 1
+            shared = np.add.reduceat(flags[numbers], starts)
+            for j in np.flatnonzero(near_i & (100 * shared >= percent * (sizes + sizes[i] - shared))):
+                if component[j] != component[i]:
+                    a.append(ids[i])
+                    b.append(ids[j])
+                    component[component == component[j]] = component[i]
+        return a, b
+
+    return links
+
+
+def _shared(x: np.ndarray, y: np.ndarray) -> int:
+    """The size of the intersection of two sorted sets."""
+    at = np.searchsorted(x, y)
+    return int((x[np.minimum(at, len(x) - 1)] == y).sum())
+
+
 def _confirmed(shingle_words: int, percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ok = []
             for x, y in zip(texts(batch.column(2)), texts(batch.column(3)), strict=True):
                 x, y = shingle_set(x, shingle_words), shingle_set(y, shingle_words)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
+                shared = _shared(x, y) if len(x) else 0
                 ok.append(100 * shared >= percent * (len(x) + len(y) - shared) and shared > 0)
             yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
 
@@ -230,35 +283,34 @@ def near_duplicates(
         .agg(F.min(F.struct("apart", "b")).alias("m"))
         .select("a", "m.b")
     )
-    links = confirmed(closest, "links-to-first")
-    settled = write_table(connected_components(links, f"{folder}/settled"), f"{folder}/settled-components")
-
-    placed = buckets.join(settled, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    open_keys = (
-        placed.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-        .filter("low < high")
-        .select("key", F.ceil(F.col("size") / BLOCK).cast("long").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.col("other")
-    unsettled = (
-        placed.join(open_keys, "key")
-        .withColumn("block", block)
+    settled = connected_components(confirmed(closest, "links-to-first"), f"{folder}/first")
+
+    placed = buckets.join(settled, "id", "left").select("key", "id", "first", "size", F.coalesce("component", "id").alias("component"))
+    unsettled = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    unsettled = write_table(placed.join(unsettled.select("key"), "key"), f"{folder}/unsettled")
+
+    small = unsettled.filter(F.col("size") <= SMALL).join(nodes, "id").select("key", "id", "component", "n", "signature")
+    pairs = small.repartition("key").sortWithinPartitions("key").mapInArrow(_across(near, threshold), "a long, b long").distinct()
+    links = settled.toDF("a", "b").union(confirmed(pairs, "links-in-small"))
+
+    large = unsettled.filter(F.col("size") > SMALL)
+    grouped = connected_components(large.select(F.col("id").alias("a"), F.col("first").alias("b")), f"{folder}/groups")
+    grouped = grouped.toDF("id", "group").join(nodes.select("id", "n"), "id")
+    blocks = grouped.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK).cast("long").alias("blocks"))
+    component = large.select("id", "component").distinct()
+    dealt = (
+        grouped.join(blocks, "group")
+        .join(component, "id")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("part", F.greatest("block", other) * (1 << 20) + F.least("block", other))
-        .join(nodes, "id")
-        .select("key", "part", "block", "id", "component", "n", "signature")
-    )
-    across = (
-        unsettled.repartition("key", "part")
-        .sortWithinPartitions("key", "part")
-        .mapInArrow(_across(near, threshold), "a long, b long")
-        .distinct()
+        .withColumn("part", F.greatest("block", "other") * F.col("blocks") + F.least("block", "other"))
+        .join(candidates.withColumnRenamed("doc_id", "id"), "id")
+        .select("group", "part", "id", "component", "text")
     )
-    more = confirmed(across, "links-across")
-    all_links = settled.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)
-    final = connected_components(all_links, f"{folder}/final").select(F.col("id").alias("class_id"), "component")
+    in_blocks = dealt.repartition("group", "part").sortWithinPartitions("group", "part")
+    in_blocks = in_blocks.mapInArrow(_within_blocks(shingle_words, percent, near, components), "a long, b long")
+    links = links.union(write_table(in_blocks, f"{folder}/links-in-large"))
+    final = connected_components(links, f"{folder}/final").toDF("class_id", "component")
 
     linked = members.select("doc_id", "n", "class_id").join(final, "class_id", "left")
     empty = profiles.filter("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
