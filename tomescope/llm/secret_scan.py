@@ -113,7 +113,8 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     so_far = Window.partitionBy("row", "rank").orderBy("number")
     end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     placed = found.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
-    placed = placed.filter(F.col("long_enough") | F.col("rank").isNull())
+    # Dropped matches keep their row, so that every document stays in the result.
+    placed = placed.withColumn("rank", F.when(F.col("long_enough"), F.col("rank")))
 
     scope = Window.partitionBy("row").orderBy("start").rangeBetween(-reach, reach)
 
