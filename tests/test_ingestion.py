@@ -168,7 +168,7 @@ def test_update_batch_semantics(spark):
         ],
         LISTING_UPDATES,
     )
-    out = U.apply_update_batch(table, batch).collect()
+    out = U.apply_updates(table, batch).collect()
     by_id = {r["item_id"]: r for r in out if r["item_id"] is not None}
     assert by_id["a"]["title"] == "newer a" and by_id["a"]["price"] is None and by_id["a"]["created_at"] == naive(ts(0))
     assert by_id["b"]["title"] == "old b"

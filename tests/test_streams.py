@@ -61,11 +61,18 @@ def test_stream_upsert_equals_batch_upsert_and_survives_restart(spark, tmp_path)
     again = LS.upsert_stream(spark, raw(spark), str(tmp_path / "landing"), out, files_per_trigger=1)
     expected = raw(spark)
     for batch in (1, 2, 3):
-        expected = U.apply_update_batch(expected, feed.filter(F.col("batch_id") == batch))
+        expected = U.apply_updates(expected, feed.filter(F.col("batch_id") == batch))
     got = table.read()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert again.read().exceptAll(got).count() == 0
-    assert table.last_batch() == 3
+
+
+def test_stream_upsert_keeps_every_file_of_a_split_batch(spark, tmp_path):
+    rows = [row(i, 1, item, f"Saga Vol {i}", "9.00") for i, item in enumerate("bcde", start=1)]
+    for i, r in enumerate(rows):
+        spark.createDataFrame([r], LISTING_UPDATES).write.parquet(str(tmp_path / "landing" / f"part={i}"))
+    table = LS.upsert_stream(spark, raw(spark), str(tmp_path / "landing"), str(tmp_path / "out"), files_per_trigger=1)
+    assert {r["item_id"] for r in table.read().collect()} == set("abcde")
 
 
 def test_risk_stream_keeps_latest_scores(spark, tmp_path):

@@ -24,22 +24,30 @@ class _TextCollector(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.pieces: list[str] = []
+        self._data: list[str] = []  # since the last tag or comment
         self._skip_depth = 0
 
+    def end_piece(self) -> None:
+        if piece := "".join(self._data).strip():
+            self.pieces.append(piece)
+        self._data.clear()
+
+    def handle_comment(self, data):
+        self.end_piece()
+
     def handle_starttag(self, tag, attrs):
+        self.end_piece()
         if tag in _SKIPPED_ELEMENTS:
             self._skip_depth += 1
 
     def handle_endtag(self, tag):
+        self.end_piece()
         if tag in _SKIPPED_ELEMENTS and self._skip_depth:
             self._skip_depth -= 1
 
     def handle_data(self, data):
-        if self._skip_depth:
-            return
-        piece = data.strip()
-        if piece:
-            self.pieces.append(piece)
+        if not self._skip_depth:
+            self._data.append(data)
 
 
 def html_text(markup: str | None) -> str | None:
@@ -51,6 +59,7 @@ def html_text(markup: str | None) -> str | None:
     parser = _TextCollector()
     parser.feed(markup)
     parser.close()
+    parser.end_piece()
     return " ".join(parser.pieces)
 
 

@@ -21,7 +21,11 @@ KEYS = "doc_keys"
 def readable_body(body: Column) -> Column:
     """True when the text is one JSON object (truncated and empty text are not)."""
     keys = F.json_object_keys(body)
-    return F.coalesce(keys.isNotNull() & body.rlike(r"\}\s*$"), F.lit(False))
+    # The JSON functions ignore what follows an object.  Wrapped in an array and in
+    # another object, the text must still be a single value.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    inside = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))) == 1
+    return F.coalesce(keys.isNotNull() & alone & inside, F.lit(False))
 
 
 def with_documents(fetches: DataFrame) -> DataFrame:

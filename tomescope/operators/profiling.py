@@ -131,16 +131,16 @@ def crosstab(df: DataFrame, row: str, col: str, normalize: bool) -> DataFrame:
     """Contingency counts of ``row`` against the non-null values of ``col``,
     empty cells as 0, optionally with row shares (3 decimals).
 
-    The cells come from a pivot, whose column values are the distinct values of
-    ``col`` (a small categorical domain), so no cross join is needed.
+    Every value of ``row`` gets a cell for each value of ``col`` seen anywhere.
+    Both are small categorical domains.
     """
-    present = df.filter(F.col(col).isNotNull())
-    wide = present.groupBy(row).pivot(col).count().fillna(0)
-    values = [c for c in wide.columns if c != row]
-    if not values:
-        return present.select(F.col(row), F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"),
-                               F.lit(None).cast("double").alias("share")).limit(0)
-    long = stack(wide, values, "value", "n", cast="long", keep=[row])
+    counts = df.groupBy(row, F.col(col).alias("value")).count()
+    values = [r.value for r in counts.select("value").distinct().orderBy("value").collect() if r.value is not None]
+    every = F.array(*(F.lit(v) for v in values)).cast("array<string>")
+    cells = df.select(row).distinct().select(row, F.explode(every).alias("value"))
+    counts = counts.select(F.col(row).alias("_row"), F.col("value").cast("string").alias("_value"), "count")
+    same = F.col(row).eqNullSafe(F.col("_row")) & (F.col("value") == F.col("_value"))
+    long = cells.join(counts, same, "left").select(row, "value", F.coalesce("count", F.lit(0)).alias("n"))
     if normalize:
         from pyspark.sql import Window
 

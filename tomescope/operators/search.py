@@ -113,8 +113,9 @@ def distinct_items_per_crawl(pages: DataFrame, fetches: DataFrame, rsd: float =
         .filter(F.col("hid") != F.lit(""))
         .select("crawl_id", F.lit(0).alias("page"), "hid", none.alias("fid"))
     )
-    fetched = fetches.filter(F.col("http_status") == 200).select(
-        "crawl_id", F.lit(0).alias("page"), none.alias("hid"), F.col("item_id").alias("fid")
+    # A failed fetch has no id to count, but its crawl is listed all the same.
+    fetched = fetches.select(
+        "crawl_id", F.lit(0).alias("page"), none.alias("hid"), F.when(F.col("http_status") == 200, F.col("item_id")).alias("fid")
     )
     stacked = page_rows.unionByName(entries).unionByName(fetched)
     return stacked.groupBy("crawl_id").agg(

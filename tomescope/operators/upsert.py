@@ -67,10 +67,17 @@ def keyless_updates(batch: DataFrame) -> DataFrame:
     )
 
 
-def apply_update_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """One load batch of the update feed: the greatest update_id wins per item."""
-    collapsed = collapse_batch(batch, F.col("update_id"))
-    return merge_batch(table, collapsed, keyless_updates(batch))
+def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merges any part of the update feed, of one load batch or of many, in one step.
+
+    A listing gets the payload of its greatest ``(batch_id, update_id)``.  A new
+    listing was created when the last update of its first batch was fetched.  The
+    order and grouping in which rows arrive, and repeated rows, make no difference.
+    """
+    newest = F.max_by(F.struct(*PAYLOAD), F.struct("batch_id", "update_id")).alias("row")
+    created = F.max_by(F.struct("fetched_at"), F.struct(-F.col("batch_id"), F.col("update_id"))).alias("first")
+    collapsed = updates.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(newest, created)
+    return merge_batch(table, collapsed.select("item_id", "row.*", "first.fetched_at"), keyless_updates(updates))
 
 
 def apply_crawl_batch(table: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -1,23 +1,21 @@
 """The facts build: raw listings to the published listing fact table.
 
 ``build_facts`` publishes staging and analysis as temporary views, writes the
-fact table (replacing the previous one) and runs the accepted-values tests,
-raising when any fails.  Downstream jobs read the written table instead of the
+analysis rows, runs the accepted-values tests and then writes the fact table,
+each build to a folder of its own.  Downstream jobs read the written table instead of the
 lazy views, so the regular expressions of the rules run once per listing and a
 filter on a derived column never re-evaluates them.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomescope.functions import patterns as P
 from tomescope.operators import analysis as A
 from tomescope.operators import staging as S
-from tomescope.sources.tables import read_table, work_root, write_table
+from tomescope.sources.tables import input_version, new_run_dir, read_table, table_path, write_table
 
 STAGING_VIEW = "stg_listings"
 ANALYSIS_VIEW = "int_listing_risk_analysis"
@@ -27,7 +25,7 @@ class DataTestFailed(RuntimeError):
     """A data test returned offending rows."""
 
 
-_published: dict[tuple[str, str], str] = {}
+_published: dict[str, str] = {}
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +59,9 @@ def build_facts(
     # The analysis rows are written once, so the rules run once per listing;
     # the fact table is then a column projection of that table.
     written = write_table(spark.table(ANALYSIS_VIEW), analysis_path(out_path))
-    facts = write_table(A.listing_facts(written), out_path)
+    facts = A.listing_facts(written)
     check_fact_values(facts)
-    return facts
+    return write_table(facts, out_path)
 
 
 def analysis_path(facts_out: str) -> str:
@@ -71,32 +69,40 @@ def analysis_path(facts_out: str) -> str:
     return f"{facts_out}_analysis"
 
 
-def facts_path(spark: SparkSession, data_dir: str) -> str:
-    app = spark.sparkContext.applicationId
-    key = hashlib.sha1(f"{app}|{data_dir}".encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/listing_facts/{app}-{key}"
+def facts_path(spark: SparkSession) -> str:
+    """A new folder for each build, so that readers of an earlier one are never disturbed."""
+    return f"{new_run_dir(spark, 'listing_facts')}/facts"
+
+
+def publish_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the facts; only a table that passes its value tests replaces the published one."""
+    key = input_version(spark, table_path(data_dir, "raw_listings"))
+    path = facts_path(spark)
+    facts = build_facts(spark, raw_listings(spark, data_dir), path)
+    _published[key] = path
+    return facts
+
+
+def published_path(spark: SparkSession, data_dir: str) -> str:
+    key = input_version(spark, table_path(data_dir, "raw_listings"))
+    if key not in _published:
+        publish_facts(spark, data_dir)
+    return _published[key]
 
 
 def listing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table of ``data_dir``'s raw listings, built once per application.
+    """The fact table of ``data_dir``'s raw listings.
 
-    The first call runs the facts build; later calls in the same application
-    read the published table.
+    It is built on the first call of an application, and again when the files of
+    the raw listings have changed.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    path = _published.get(key)
-    if path is None:
-        path = facts_path(spark, data_dir)
-        build_facts(spark, raw_listings(spark, data_dir), path)
-        _published[key] = path
-    return spark.read.parquet(path)
+    return spark.read.parquet(published_path(spark, data_dir))
 
 
 def listing_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis rows (staging columns plus every derived column) behind the
     fact table of ``data_dir``, built with it once per application."""
-    listing_facts(spark, data_dir)
-    return spark.read.parquet(analysis_path(_published[(spark.sparkContext.applicationId, data_dir)]))
+    return spark.read.parquet(analysis_path(published_path(spark, data_dir)))
 
 
 def eligible(facts: DataFrame) -> DataFrame:
@@ -112,9 +118,7 @@ def eligible(facts: DataFrame) -> DataFrame:
 def build_listing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole facts build over ``raw_listings``: staging and analysis views, the
     fact table written and value-tested."""
-    path = facts_path(spark, data_dir)
-    facts = build_facts(spark, raw_listings(spark, data_dir), path)
-    _published[(spark.sparkContext.applicationId, data_dir)] = path
+    facts = publish_facts(spark, data_dir)
     return facts
 
 
@@ -178,9 +182,13 @@ def score_listing_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value tests of the fact table as rows; any row means the run must stop."""
-    facts = A.listing_facts(analysis_of(spark, data_dir))
-    return A.fact_value_tests(facts)
+    """The value tests of the fact table.  Offending rows are written down and fail the run."""
+    bad = A.fact_value_tests(A.listing_facts(analysis_of(spark, data_dir)))
+    path = f"{new_run_dir(spark, 'accepted_values_check')}/offending"
+    written = write_table(bad, path)
+    if not written.isEmpty():
+        raise DataTestFailed(f"accepted-values test failed, see {path}")
+    return written
 
 
 def risk_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

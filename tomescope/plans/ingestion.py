@@ -197,29 +197,15 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_feed(spark: SparkSession, raw: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
-    """Merges the update feed into the raw table batch by batch, in batch_id order.
-
-    Each merged result is published as a new version with its batch_id; batches
-    at or below the last recorded batch are skipped, so re-running applies
-    nothing twice.
-    """
-    table = VersionedTable(spark, f"{out_dir}/raw_listings")
-    if table.current() is None:
-        table.publish(raw.select(*U.TABLE_COLUMNS), batch_id=None)
-    last = table.last_batch()
-    for batch in batch_ids(updates):
-        if last is not None and batch <= last:
-            continue
-        merged = U.apply_update_batch(table.read(), updates.filter(F.col("batch_id") == F.lit(batch)))
-        table.publish(merged, batch_id=batch)
-    return table.read()
+def upsert_feed(raw: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
+    """Merges the whole update feed into the raw table in one step and writes the result."""
+    return write_table(U.apply_updates(raw.select(*U.TABLE_COLUMNS), updates), f"{out_dir}/raw_listings")
 
 
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "upsert_listings")
     return upsert_feed(
-        spark, read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "listing_updates"), run
+        read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "listing_updates"), run
     )
 
 

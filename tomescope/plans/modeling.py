@@ -9,7 +9,6 @@ in the same application, training it first when it does not exist yet.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from tomescope.models import regression as RG
 from tomescope.operators import features as FT
 from tomescope.plans.facts import eligible, listing_facts
-from tomescope.sources.tables import new_run_dir, work_root
+from tomescope.sources.tables import input_version, table_path, new_run_dir, work_root
 
 
 
@@ -31,7 +30,7 @@ def stand_in_prediction():
 
 METADATA = ["item_id", "title", "is_special_edition", "is_boxset"]
 
-_trained: dict[tuple[str, str], dict] = {}
+_trained: dict[str, dict] = {}
 _grids: dict[tuple, tuple] = {}
 
 
@@ -193,10 +192,9 @@ def train_and_evaluate(spark: SparkSession, features: DataFrame, metadata: DataF
 def trained(spark: SparkSession, data_dir: str) -> dict:
     """Output locations of the production model for ``data_dir``, training it on
     first use within the application."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = input_version(spark, table_path(data_dir, "raw_listings"))
     if key not in _trained:
-        tag = hashlib.sha1(f"{key[0]}|{data_dir}".encode()).hexdigest()[:12]
-        out = f"{work_root(spark)}/price_model/{key[0]}-{tag}"
+        out = f"{work_root(spark)}/price_model/{key}"
         _trained[key] = train_and_evaluate(
             spark, features_of(spark, data_dir), listing_facts(spark, data_dir).select(*METADATA), out
         )
@@ -205,13 +203,13 @@ def trained(spark: SparkSession, data_dir: str) -> dict:
 
 def remember_model(spark: SparkSession, data_dir: str, out: dict) -> None:
     """Makes ``out`` the production model that later jobs of this application load."""
-    _trained[(spark.sparkContext.applicationId, data_dir)] = out
+    _trained[input_version(spark, table_path(data_dir, "raw_listings"))] = out
 
 
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "train_price_model")
     out = train_and_evaluate(spark, features_of(spark, data_dir), listing_facts(spark, data_dir).select(*METADATA), run)
-    _trained[(spark.sparkContext.applicationId, data_dir)] = out
+    _trained[input_version(spark, table_path(data_dir, "raw_listings"))] = out
     return spark.read.parquet(out["predictions"])
 
 
@@ -292,17 +290,7 @@ def per_volume_experiment(spark: SparkSession, data_dir: str, kinds: tuple[str,
 
 # Grid search and diagnostics -------------------------------------------------------
 
-# The default grid is small so the search finishes on a few cores: 8 candidates
-# of 15 trees, 40 fits.  FULL_GRID is the complete search space (216 candidates
-# over both losses Spark offers); pass it to grid_scores for a complete search.
 DEFAULT_GRID = {
-    "max_depth": [4],
-    "learning_rate": [0.05, 0.1],
-    "subsample": [0.8, 1.0],
-    "colsample": [1.0],
-    "loss": ["absolute", "squared"],
-}
-FULL_GRID = {
     "max_depth": [5, 6, 7, 15],
     "learning_rate": [0.01, 0.02, 0.05],
     "subsample": [0.8, 0.9, 1.0],
@@ -333,7 +321,7 @@ def grid_scores(spark: SparkSession, data_dir: str, grid: dict | None = None, fo
     one MAE per fit reaches the driver."""
     grid = grid or DEFAULT_GRID
     train, test = split_frames(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, json.dumps(grid, sort_keys=True), folds, trees)
+    key = (input_version(spark, table_path(data_dir, "raw_listings")), json.dumps(grid, sort_keys=True), folds, trees)
     if key in _grids:
         return _grids[key]
     folded = sized_for_fitting(FT.assign_folds(train, "item_id", folds))
@@ -420,7 +408,7 @@ def node_table(spark: SparkSession, model_path: str) -> DataFrame:
     return spark.read.parquet(f"{model_path}/stages/*_GBTRegressor_*/data")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per named feature: mean split gain, split count and mean rows covered, each
     as a percentage of its total over features, sorted by gain."""
     nodes = node_table(spark, trained(spark, data_dir)["model"])
@@ -449,7 +437,6 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> Dat
             F.col("_splits").alias("splits"),
         )
         .orderBy(F.desc("gain_pct"), "feature")
-        .limit(top)
     )
 
 
@@ -465,7 +452,7 @@ def partial_dependence(spark: SparkSession, data_dir: str, max_volumes: int = 45
     """Predictions on the baseline listing while one feature varies at a time."""
     model = saved_model(spark, data_dir)
     train, _ = split_frames(spark, data_dir)
-    base = baseline_row_of(train)
+    base = baseline_row(spark, data_dir)
     countries = FT.category_levels(train, "seller_location")
     cases = (
         [F.struct(F.lit("seller_location").alias("feature"), F.lit(c).alias("value")) for c in countries]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +11,9 @@ from tomescope.operators import evaluation as EV
 from tomescope.operators import features as FT
 from tomescope.operators import text_features as TF
 from tomescope.plans.facts import listing_analysis, listing_facts
-from tomescope.sources.tables import new_run_dir, read_table, work_root, write_table
+from tomescope.sources.tables import input_version, table_path, new_run_dir, read_table, work_root, write_table
 
-_classifiers: dict[tuple[str, str], dict] = {}
+_classifiers: dict[str, dict] = {}
 
 
 def classifier_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,17 +177,16 @@ HISTORY_SCHEMA = (
 
 
 def trained_classifier(spark: SparkSession, data_dir: str) -> dict:
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = input_version(spark, table_path(data_dir, "raw_listings"))
     if key not in _classifiers:
-        tag = hashlib.sha1(f"{key[0]}|{data_dir}".encode()).hexdigest()[:12]
-        _classifiers[key] = train_classifier(spark, data_dir, f"{work_root(spark)}/risk_classifier/{key[0]}-{tag}")
+        _classifiers[key] = train_classifier(spark, data_dir, f"{work_root(spark)}/risk_classifier/{key}")
     return _classifiers[key]
 
 
 def train_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "train_risk_classifier")
     out = train_classifier(spark, data_dir, run)
-    _classifiers[(spark.sparkContext.applicationId, data_dir)] = out
+    _classifiers[input_version(spark, table_path(data_dir, "raw_listings"))] = out
     cols = [c.split()[0] for c in HISTORY_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(h[c] for c in cols) for h in out["history"]], HISTORY_SCHEMA)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -27,6 +28,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """Names a table's present contents: application, files, their lengths and times of change."""
+    jvm, found = spark.sparkContext._jvm, [spark.sparkContext.applicationId, path]
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in system.listStatus(root):
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(found).encode()).hexdigest()
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write tables and reports into.
 

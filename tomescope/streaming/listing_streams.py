@@ -4,11 +4,10 @@ Both read the update feed as a file stream of load batches (one folder or file
 per ``batch_id``, as the loader lands them) and keep a Spark checkpoint, so a
 stopped query resumes after the last committed micro-batch.
 
-``upsert_stream`` applies every load batch with the batch upsert rules inside
-``foreachBatch``.  Batches are applied in ``batch_id`` order and each result is
-published as a new table version carrying its ``batch_id``; a batch at or below
-the last published one is skipped, so a micro-batch replayed after a failure
-never applies a batch twice.
+``upsert_stream`` keeps the base table and appends each micro-batch as a small
+delta; a reader merges both in one aggregate whose result does not depend on how
+the feed was cut into files and micro-batches.  A replayed micro-batch overwrites
+its own delta.
 
 ``risk_stream`` scores every update row with the listing rules (row-local, no
 state) and keeps, per listing, the scores of the row with the greatest
@@ -20,6 +19,9 @@ change log as they occur.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,28 +43,35 @@ def feed_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int | Non
     return reader.parquet(feed_dir)
 
 
+@dataclass(frozen=True)
+class UpsertedListings:
+    """A base table and the deltas that a stream has landed on it."""
+
+    spark: SparkSession
+    root: str
+
+    def read(self) -> DataFrame:
+        base = self.spark.read.parquet(f"{self.root}/base")
+        try:
+            deltas = self.spark.read.parquet(f"{self.root}/deltas").drop("epoch")
+        except AnalysisException:  # nothing has arrived yet
+            return base
+        return U.apply_updates(base, deltas)
+
+
 def upsert_stream(spark: SparkSession, raw: DataFrame, feed_dir: str, out_dir: str,
-                  files_per_trigger: int | None = None) -> VersionedTable:
+                  files_per_trigger: int | None = None) -> UpsertedListings:
     """Runs the streaming upsert until the landed feed is consumed; returns the table."""
-    table = VersionedTable(spark, f"{out_dir}/raw_listings")
-    if table.current() is None:
-        table.publish(raw.select(*U.TABLE_COLUMNS), batch_id=None)
-
-    def apply(micro: DataFrame, epoch_id: int) -> None:
-        last = table.last_batch()
-        micro = micro.persist()
-        ids = [r[0] for r in micro.select("batch_id").distinct().orderBy("batch_id").collect()]
-        for batch in ids:
-            if last is not None and batch <= last:
-                continue
-            merged = U.apply_update_batch(table.read(), micro.filter(F.col("batch_id") == F.lit(batch)))
-            table.publish(merged, batch_id=batch)
-            last = batch
-        micro.unpersist()
+    table = UpsertedListings(spark, f"{out_dir}/raw_listings")
+    # An existing base stays; later runs only add deltas.
+    raw.select(*U.TABLE_COLUMNS).write.mode("ignore").parquet(f"{table.root}/base")
+
+    def land(micro: DataFrame, epoch_id: int) -> None:
+        micro.write.mode("overwrite").parquet(f"{table.root}/deltas/epoch={epoch_id}")
 
     query = (
         feed_stream(spark, feed_dir, files_per_trigger)
-        .writeStream.foreachBatch(apply)
+        .writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -125,7 +134,7 @@ def risk_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trig
             changed = joined.filter(take_new & ~F.col("o.risk_category").eqNullSafe(F.col("n.risk_category"))).select(
                 *[F.col(f"n.{c}").alias(c) for c in cols]
             )
-        changed.withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(changes)
+        changed.write.mode("overwrite").parquet(f"{changes}/epoch={epoch_id}")  # a replay writes the same folder
         table.publish(merged, batch_id=epoch_id)
 
     scored = score_update_rows(feed_stream(spark, feed_dir, files_per_trigger))
