@@ -62,17 +62,22 @@ class CompressionModel:
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + x @ self.weights[1:], -30, 30)))
 
 
-def fit_compression_quality(labelled: DataFrame, *, per_label: int = 1500, max_bytes: int = 50_000) -> CompressionModel:
-    """Learns from ``labelled(doc_id, text, label)`` with labels 0 and 1.
-
-    Of each label, at most ``per_label`` texts of at most ``max_bytes`` are used,
-    chosen by hash: every third for the dictionaries, the others for calibration.
+def fit_compression_quality(
+    docs: DataFrame, labels: DataFrame, *, per_label: int = 1500, max_bytes: int = 50_000
+) -> CompressionModel:
+    """Learns from the texts of ``docs(doc_id, text)`` that ``labels(doc_id, label)`` marks 0 or 1.
+
+    Of each label, at most ``per_label`` ids are chosen by hash, and of their texts
+    those of at most ``max_bytes``: every third for the dictionaries, the others for
+    calibration.  The chosen ids are few enough to be sent to every task, so texts
+    are never shuffled.
     """
-    usable = labelled.filter((F.octet_length("text") <= max_bytes) & (F.octet_length("text") > 0))
-    rows = []
-    for label in (0, 1):
-        some = usable.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-        rows.append([r.text.encode() for r in some.select("text").collect()])
+    order = F.xxhash64("doc_id")
+    some = [labels.filter(F.col("label") == label).orderBy(order, "doc_id").limit(per_label) for label in (0, 1)]
+    chosen = F.broadcast(some[0].union(some[1]).select("doc_id", "label"))
+    usable = docs.filter((F.octet_length("text") <= max_bytes) & (F.octet_length("text") > 0)).join(chosen, "doc_id")
+    found = sorted(usable.select(order.alias("at"), "doc_id", "label", "text").collect())
+    rows = [[r.text.encode() for r in found if r.label == label] for label in (0, 1)]
     contents = []
     for found in rows[::-1]:
         # The end of a dictionary is cheapest to refer to; equal shares keep long texts from filling it.

@@ -52,7 +52,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = fit_compression_quality(docs.filter(~held_out).join(labels, "doc_id"))
+    model = fit_compression_quality(docs, labels.filter(~held_out))
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
