@@ -87,8 +87,8 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the latest ``ts`` (null wins), then the greatest ``tie``.
 
-    Implemented as a hash aggregate with ``max_by`` so partial aggregation runs
-    before the shuffle; hot keys never gather all their rows in one task.
+    ``max_by`` aggregates each task's rows before the shuffle, sorting them by key;
+    hot keys never gather all their rows in one task.
     """
     cols = df.columns
     order = newest_first_key(F.col(ts), F.col(tie) if tie else None)
