@@ -8,12 +8,12 @@ medium mathematical spaces and the ideographic space).
 
 from __future__ import annotations
 
-from tomescope.plans.facts_sql import ANALYSIS_SQL
+from tomescope.plans.facts_sql import SCORE_LISTING_RISK_SQL, STAGING_SQL
 
 WHITE_SPACE = r"[\x{09}-\x{0d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 CLEAN_TEXT_PAIR_SQL = f"""
-WITH a AS (SELECT item_id, title, description, CAST(text_risk_score AS INTEGER) AS text_risk_score FROM ({ANALYSIS_SQL}))
+WITH a AS (SELECT item_id, title, description, text_risk_score FROM ({STAGING_SQL}) JOIN ({SCORE_LISTING_RISK_SQL}) USING (item_id))
 SELECT item_id, coalesce(title, '') AS title, coalesce(description, '') AS description, text_risk_score
 FROM a
 WHERE NOT (coalesce(regexp_matches(title, '^{WHITE_SPACE}*$'), true)
