@@ -34,6 +34,17 @@ def stack(df: DataFrame, columns: list[str], name_col: str = "column_name", valu
     return df.select(*keep, pairs).select(*keep, f"_pair.{name_col}", f"_pair.{value_col}")
 
 
+def broadcast_if_few(groups: DataFrame, most: int = 10_000) -> DataFrame:
+    """Rows about groups, made ready to be joined to the rows of those groups.
+
+    Few groups mean many rows for each, which a join by shuffle would send to a
+    few tasks; up to ``most`` rows are therefore computed here and broadcast.
+    More groups are left to an ordinary join.
+    """
+    rows = groups.take(most + 1)
+    return groups if len(rows) > most else F.broadcast(groups.sparkSession.createDataFrame(rows, groups.schema))
+
+
 def describe(df: DataFrame, by: list[str], value: str = "value") -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of ``value`` per group."""
     v = F.col(value)
@@ -161,6 +172,7 @@ def histogram(df: DataFrame, measure: str, value: str, bins: int = 40) -> DataFr
         F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     )
+    stats = broadcast_if_few(stats)
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     bucket = F.least(F.floor((F.col(value) - F.col("_lo")) / width).cast("int") + 1, F.lit(bins))
     counts = (
@@ -245,7 +257,7 @@ def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
     hi = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col(value)
     return (
-        df.join(q, by)
+        df.join(broadcast_if_few(q), by)
         .groupBy(by, "n", "q1", "median", "q3", "iqr")
         .agg(
             F.min(F.when(v >= lo, v)).alias("lower_whisker"),
