@@ -35,11 +35,9 @@ SCORE_SLICE_ROWS = 512
 class NetSettings:
     """Network and optimiser settings.
 
-    The notebook this network comes from trained with Adam at 1e-3 on batches
-    of 128 over about 1,900 rows.  On a few hundred training rows that gives
-    too few steps to move the output off the prior within 15 epochs, so the
-    defaults take a larger step (5e-3) on batches of 64; pass
-    ``learning_rate=1e-3, batch_size=128`` for the original settings.
+    The step is large and the batches small, so that a few hundred rows move the
+    output off the prior within 15 epochs.  ``most_partitions`` bounds the weights
+    that the driver averages; further rows give each partition more steps.
     """
 
     hidden: int = 16
@@ -56,6 +54,7 @@ class NetSettings:
     min_delta: float = 1e-4
     seed: int = 42
     min_steps_per_partition: int = 8
+    most_partitions: int = 64
 
 
 def init_params(n_title: int, n_desc: int, s: NetSettings) -> dict[str, np.ndarray]:
@@ -170,29 +169,29 @@ def train_epoch(rows: DataFrame, state_b, widths: tuple[int, int], s: NetSetting
         m = {k: state["m_" + k].copy() for k in PARAM_NAMES}
         v = {k: state["v_" + k].copy() for k in PARAM_NAMES}
         t = int(state["t"][0])
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
         pid = TaskContext.get().partitionId() if TaskContext.get() else 0
         rng = np.random.default_rng([s.seed, epoch, pid])
-        order = rng.permutation(len(part))
-        loss_sum = 0.0
-        for start in range(0, len(order), s.batch_size):
-            idx = order[start:start + s.batch_size]
-            chunk = part.iloc[idx]
-            Xt = dense(chunk["t_idx"], chunk["t_w"], n_title)
-            Xd = dense(chunk["d_idx"], chunk["d_w"], n_desc)
-            y = chunk["label"].to_numpy(dtype=np.float64)
-            loss, g = gradients(p, Xt, Xd, y, pos_weight, rng, s.dropout)
-            t += 1
-            adam_step(p, m, v, g, t, lr, s.weight_decay)
-            loss_sum += loss
+        n_rows, loss_sum = 0, 0.0
+        # One Arrow batch is in memory at a time; its rows are shuffled.
+        for part in batches:
+            order = rng.permutation(len(part))
+            for start in range(0, len(order), s.batch_size):
+                chunk = part.iloc[order[start:start + s.batch_size]]
+                Xt = dense(chunk["t_idx"], chunk["t_w"], n_title)
+                Xd = dense(chunk["d_idx"], chunk["d_w"], n_desc)
+                y = chunk["label"].to_numpy(dtype=np.float64)
+                loss, g = gradients(p, Xt, Xd, y, pos_weight, rng, s.dropout)
+                t += 1
+                adam_step(p, m, v, g, t, lr, s.weight_decay)
+                loss_sum += loss
+            n_rows += len(part)
+        if not n_rows:
+            return
         out = dict(p)
         out.update({"m_" + k: m[k] for k in PARAM_NAMES})
         out.update({"v_" + k: v[k] for k in PARAM_NAMES})
         out["t"] = np.array([t])
-        yield pd.DataFrame({"n": [len(part)], "loss": [loss_sum], "blob": [pack(out)]})
+        yield pd.DataFrame({"n": [n_rows], "loss": [loss_sum], "blob": [pack(out)]})
 
     return rows.mapInPandas(run, "n long, loss double, blob binary")
 
@@ -235,15 +234,9 @@ def score(rows: DataFrame, params_b, widths: tuple[int, int], keep: list[str]) -
     return rows.mapInPandas(run, out_schema)
 
 
-# Each partition returns its weights and optimiser moments (a few megabytes)
-# to the driver once per epoch, so the number of partitions is capped; more
-# rows make each partition take more steps instead of adding partitions.
-MAX_TRAINING_PARTITIONS = 64
-
-
-def training_partitions(n_rows: int, s: NetSettings, max_parts: int) -> int:
-    per = s.batch_size * s.min_steps_per_partition
-    return max(1, min(max_parts, MAX_TRAINING_PARTITIONS, n_rows // per))
+def training_partitions(n_rows: int, s: NetSettings) -> int:
+    """Depends on the rows and the settings alone, so that the cluster's size does not change the network."""
+    return max(1, min(s.most_partitions, n_rows // (s.batch_size * s.min_steps_per_partition)))
 
 
 def fit(train: DataFrame, val: DataFrame, widths: tuple[int, int], pos_weight: float, s: NetSettings = NetSettings(),
@@ -256,8 +249,8 @@ def fit(train: DataFrame, val: DataFrame, widths: tuple[int, int], pos_weight: f
     spark = train.sparkSession
     ship_package(spark)
     n_train = train.count()
-    parts = training_partitions(n_train, s, spark.sparkContext.defaultParallelism)
-    train = train.repartition(parts, "item_id").persist()
+    parts = training_partitions(n_train, s)
+    train = train.repartition(parts, "item_id").sortWithinPartitions("item_id").persist()
     params = init_params(widths[0], widths[1], s)
     state = dict(params)
     state.update({"m_" + k: np.zeros_like(v) for k, v in params.items()})

@@ -165,16 +165,14 @@ def regression_metrics(df: DataFrame, actual: str = "actual", predicted: str = "
     smape_term = F.try_divide(F.abs(err), F.when(denom == 0, F.lit(1e-10)).otherwise(denom))
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(y).alias("_ybar"),
+        F.var_pop(y).alias("_variance"),
         F.sum(err * err).alias("_sse"),
-        F.sum(y * y).alias("_syy"),
-        F.sum(y).alias("_sy"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.try_divide(F.abs(err), F.abs(y))).alias("mape"),
         (F.lit(100.0) * F.avg(smape_term)).alias("smape"),
     )
-    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("n")
+    sst = F.col("_variance") * F.col("n")
     return stats.select(
         F.lit(model_type).alias("model_type"),
         "n",

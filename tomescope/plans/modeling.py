@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tomescope.models import regression as RG
 from tomescope.operators import features as FT
 from tomescope.plans.facts import eligible, listing_facts
-from tomescope.sources.tables import input_version, table_path, new_run_dir, work_root
+from tomescope.sources.tables import input_version, new_run_dir, table_path, work_root, write_table
 
 
 
@@ -39,11 +39,11 @@ def sized_for_fitting(df: DataFrame, rows_per_partition: int = 50_000) -> DataFr
 
     Tree fitting runs several small jobs per tree; a few hundred rows spread
     over many partitions spend their time scheduling tasks, while millions of
-    rows need the parallelism.  The count is one cheap job.
+    rows need the parallelism.  The count is one cheap job.  Rows are placed by
+    ``item_id``, so the fitted model does not depend on the cluster's size.
     """
-    n = df.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
-    return df.repartition(parts).persist()
+    parts = max(1, -(-df.count() // rows_per_partition))
+    return df.repartition(parts, "item_id").sortWithinPartitions("item_id").persist()
 
 
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def train_and_evaluate(spark: SparkSession, features: DataFrame, metadata: DataF
     RG.regression_metrics(predictions, model_type="gbt").coalesce(1).write.mode("overwrite").json(f"{out_dir}/metrics")
     res = RG.residuals(predictions, metadata).join(test.select("item_id", "volume_count"), "item_id")
     res.write.mode("overwrite").json(f"{out_dir}/residuals")
-    return {"model": f"{out_dir}/model", "predictions": f"{out_dir}/predictions", "splits": f"{out_dir}/splits"}
+    return {"fitted": model, "model": f"{out_dir}/model", "predictions": f"{out_dir}/predictions", "splits": f"{out_dir}/splits"}
 
 
 def trained(spark: SparkSession, data_dir: str) -> dict:
@@ -223,19 +223,20 @@ def predict_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the fitted pipeline before saving and after loading it back;
-    the text vocabularies are saved and loaded alongside."""
+    """Predictions of the pipeline as it was fitted, and of the one loaded from disk.
+
+    The text vocabularies are saved and loaded alongside; a difference raises an error.
+    """
     from tomescope.plans import text as TX
 
-    model = saved_model(spark, data_dir)
-    rows = features_of(spark, data_dir)
-    before = RG.predict_price(model, rows).withColumnRenamed("predicted", "predicted_before")
+    out, rows = trained(spark, data_dir), features_of(spark, data_dir)
+    before = RG.predict_price(out["fitted"], rows).withColumnRenamed("predicted", "predicted_before")
     run = new_run_dir(spark, "reload_price_model")
-    model.write().overwrite().save(f"{run}/price_model")
-    TX.vocabularies_of(spark, data_dir).write.mode("overwrite").parquet(f"{run}/vocabularies")
-    reloaded = PipelineModel.load(f"{run}/price_model")
-    spark.read.parquet(f"{run}/vocabularies").count()
-    after = RG.predict_price(reloaded, rows).withColumnRenamed("predicted", "predicted_after")
+    vocabularies = TX.vocabularies_of(spark, data_dir)
+    loaded = write_table(vocabularies, f"{run}/vocabularies")
+    if not vocabularies.exceptAll(loaded).isEmpty() or not loaded.exceptAll(vocabularies).isEmpty():
+        raise RuntimeError(f"the vocabularies in {run}/vocabularies differ from those saved")
+    after = RG.predict_price(PipelineModel.load(out["model"]), rows).withColumnRenamed("predicted", "predicted_after")
     return before.join(after, "item_id")
 
 
