@@ -232,6 +232,13 @@ def test_ingest_crawls_applies_in_order_and_resumes(spark, tmp_path):
     out = str(tmp_path / "ingest")
     first = ingest_crawls(spark, table, fetches, pages, out).collect()
     again = ingest_crawls(spark, table, fetches, pages, out).collect()
+    # A load that knew only the first crawl is continued by one that knows both.
+    steps = str(tmp_path / "steps")
+    ingest_crawls(spark, table, fetches.filter("crawl_id = 1"), pages, steps)
+    continued = ingest_crawls(spark, table, fetches, pages, steps).collect()
+    assert sorted(map(str, continued)) == sorted(map(str, first))
+    log = VersionedTable(spark, f"{steps}/raw_listings").versions()
+    assert [(v.version, v.batch_id) for v in log] == [(1, 1), (2, 2)]
     rows = {r["item_id"]: r for r in first}
     assert rows["a"]["title"] == "late a" and rows["a"]["created_at"] == naive(ts(0))
     assert rows["b"]["title"] == "old b" and rows["b"]["price"] == Decimal("20.00")

@@ -1,11 +1,10 @@
 """Search stage: crawl keywords to search terms, search pages to listing ids,
 and the accounting of which ids were fetched.
 
-A crawl is bounded by the crawler (at most 48 requests of at most 200 kept
-results), so the only window here, the request order within one crawl, sorts
-at most 9,600 rows per crawl.  Deduplication of ids is an aggregate with
-map-side combining, so a promoted listing that appears on many pages is
-reduced before the shuffle.
+The request order within a crawl comes from a running count over its pages and
+the order within each page, so the ids of a large crawl are never sorted in one
+task.  Deduplication of ids is an aggregate with map-side combining, so a promoted
+listing that appears on many pages is reduced before the shuffle.
 """
 
 from __future__ import annotations
@@ -65,11 +64,16 @@ def first_seen_ids(harvest: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("query_no", "page_id", "position")).alias("first"))
         .select("crawl_id", "item_id", "first.query_no", "first.page_id", "first.position")
     )
-    order = Window.partitionBy("crawl_id").orderBy("query_no", "page_id", "position")
-    return first.select(
+    page = ["crawl_id", "query_no", "page_id"]
+    earlier = Window.partitionBy("crawl_id").orderBy("query_no", "page_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = first.groupBy(*page).agg(F.count("*").alias("ids")).select(
+        *page, F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("offset")
+    )
+    within = F.row_number().over(Window.partitionBy(*page).orderBy("position"))
+    return first.join(offsets, page).select(
         "crawl_id",
         "item_id",
-        F.row_number().over(order).cast("int").alias("request_order"),
+        (F.col("offset") + within).cast("int").alias("request_order"),
         "query_no",
         "page_id",
         "position",

@@ -12,28 +12,13 @@ in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAYLOAD = ["title", "price", "currency", "condition", "seller_location", "description", "localized_aspects"]
 TABLE_COLUMNS = ["item_id", *PAYLOAD, "created_at"]
 
 
-def collapse_batch(batch: DataFrame, order: Column) -> DataFrame:
-    """One row per non-null ``item_id``: the row with the greatest ``order``.
-
-    Output columns are ``item_id``, the payload and ``fetched_at``.
-    """
-    cols = [*PAYLOAD, "fetched_at"]
-    best = F.max_by(F.struct(*cols), order).alias("row")
-    return (
-        batch.filter(F.col("item_id").isNotNull())
-        .groupBy("item_id")
-        .agg(best)
-        .select("item_id", *[F.col(f"row.{c}").alias(c) for c in cols])
-    )
-
-
 def merge_batch(table: DataFrame, collapsed: DataFrame, keyless: DataFrame | None = None) -> DataFrame:
     """Upserts a collapsed batch into the table; rows with a null id are kept,
     and ``keyless`` rows (already in table layout) are appended."""
@@ -80,8 +65,16 @@ def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_batch(table, collapsed.select("item_id", "row.*", "first.fetched_at"), keyless_updates(updates))
 
 
-def apply_crawl_batch(table: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One crawl's parsed documents: the latest fetch wins per item, then the
-    greater fetch_id."""
-    collapsed = collapse_batch(parsed, F.struct(F.col("fetched_at"), F.col("fetch_id")))
-    return merge_batch(table, collapsed)
+def apply_crawls(table: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Merges the parsed documents of any number of crawls in one step.
+
+    ``parsed`` has each crawl's ``crawl_start``; crawls count in the order of it,
+    then of ``crawl_id``.  A listing gets the payload of its last crawl, and there
+    of its latest fetch, then greater fetch_id.  A new listing was created with the
+    row that wins in its first crawl.  The result is that of merging crawl by crawl.
+    """
+    newest = F.max_by(F.struct(*PAYLOAD), F.struct("crawl_start", "crawl_id", "fetched_at", "fetch_id")).alias("row")
+    earliest_crawl = F.struct(-F.unix_micros("crawl_start"), -F.col("crawl_id"), F.col("fetched_at"), F.col("fetch_id"))
+    created = F.max_by("fetched_at", earliest_crawl).alias("fetched_at")
+    collapsed = parsed.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(newest, created)
+    return merge_batch(table, collapsed.select("item_id", "row.*", "fetched_at"))

@@ -8,6 +8,7 @@ to a fresh run folder under the session's work root.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from tomescope.operators import documents as D
 from tomescope.operators import search as SR
 from tomescope.operators import upsert as U
 from tomescope.sources.schemas import ASPECTS
-from tomescope.sources.tables import new_run_dir, read_table, write_table
-from tomescope.sources.versioned import VersionedTable, batch_ids
+from tomescope.sources.tables import contents_version, new_run_dir, read_table, table_path, work_root, write_table
+from tomescope.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+#: Two numbers each: about 30 MB in memory.
+BROADCAST_CRAWLS = 1_000_000
 SNAPSHOT_FIELDS = [
     "crawl_id", "fetch_id", "item_id", "title", "price", "currency", "condition",
     "seller_location", "description", "localized_aspects",
@@ -100,10 +103,8 @@ def archive_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_records(parsed: DataFrame) -> DataFrame:
     """Snapshot layout of parsed rows, stamped per crawl: the crawl's first fetch
-    time and its id, so stamps are equal within and distinct between crawls.
-    The per-crawl start is an aggregate joined back (one row per crawl, which
-    adaptive execution broadcasts when it is small)."""
-    stamped = parsed.join(crawl_start_times(parsed), "crawl_id")
+    time and its id, so stamps are equal within and distinct between crawls."""
+    stamped = with_crawl_starts(parsed, crawl_start_times(parsed))
     start = F.col("crawl_start")
     return stamped.select(
         F.concat(F.date_format(start, "yyyyMMdd_HHmmss"), F.lit("_crawl"), F.col("crawl_id").cast("string")).alias("run_stamp"),
@@ -137,6 +138,13 @@ def crawl_start_times(fetches: DataFrame) -> DataFrame:
     return fetches.groupBy("crawl_id").agg(F.min("fetched_at").alias("crawl_start"))
 
 
+def with_crawl_starts(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Adds each crawl's start.  Up to ``BROADCAST_CRAWLS`` crawls are sent to every
+    task, so that the documents of a large crawl stay where they are."""
+    few = starts.count() <= BROADCAST_CRAWLS
+    return rows.join(F.broadcast(starts) if few else starts, "crawl_id")
+
+
 def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = D.parse_items(D.readable_documents(fetches_of(spark, data_dir)))
     run = new_run_dir(spark, "write_snapshot")
@@ -150,50 +158,42 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loading the raw table ----------------------------------------------------------
 
 
-def crawl_order(fetches: DataFrame) -> list[int]:
-    """Crawl ids by earliest fetch, then id (one small row per crawl)."""
-    rows = crawl_start_times(fetches).orderBy("crawl_start", "crawl_id").collect()
-    return [r["crawl_id"] for r in rows]
-
-
 def ingest_crawls(spark: SparkSession, raw: DataFrame, fetches: DataFrame, pages: DataFrame, out_dir: str) -> DataFrame:
-    """Applies every crawl's parsed documents to the raw table, crawl by crawl.
-
-    Per crawl: fetch outcomes and unreadable documents are counted, the parsed
-    batch is staged once and snapshotted as JSON, and the merged table is published as a new
-    version only after it is completely written.  Crawls already recorded in the
-    version log are skipped, so a restarted job resumes at the first unapplied
-    crawl and never applies one twice.
+    """Applies the parsed documents of every crawl to the raw table.
+
+    Crawls already recorded in the table's log are left out.  All others are parsed
+    in one pass, snapshotted as JSON and merged in one step, with the result of
+    merging them crawl by crawl.  The new version counts only once it is completely
+    written, so a run that stops changes nothing and the next one starts at the
+    first unapplied crawl.  Each load keeps its reports in a folder of its own:
+    fetch outcomes and unreadable documents per crawl, parsed rows and snapshots.
     """
     table = VersionedTable(spark, f"{out_dir}/raw_listings")
-    if table.current() is None:
-        table.publish(raw.select(*U.TABLE_COLUMNS), batch_id=None)
-    applied = {v.batch_id for v in table.versions() if v.batch_id is not None}
-    SR.fetch_accounting(SR.harvest_item_ids(pages), fetches).write.mode("overwrite").parquet(f"{out_dir}/fetch_accounting")
-    docs = D.with_documents(fetches)
-    docs.groupBy("crawl_id").agg(F.count_if(~F.col("readable")).alias("unreadable")).write.mode("overwrite").parquet(
-        f"{out_dir}/unreadable_counts"
-    )
-    for crawl in crawl_order(fetches):
-        if crawl in applied:
-            continue
-        # The crawl's documents are parsed once and staged as a table; the
-        # snapshot and the merge both read the staged rows, so the HTML parser
-        # runs once per document and the merge does not carry the parse lineage.
-        crawl_docs = docs.filter(F.col("readable") & (F.col("crawl_id") == F.lit(crawl)))
-        parsed = write_table(
-            D.parse_items(crawl_docs).filter(F.col("item_id").isNotNull()), f"{out_dir}/batches/crawl={crawl}"
-        )
-        write_snapshots(parsed, f"{out_dir}/snapshots/crawl={crawl}")
-        merged = U.apply_crawl_batch(table.read(), parsed)
-        table.publish(merged, batch_id=crawl)
+    applied = [v.batch_id for v in table.versions() if v.batch_id is not None]
+    pending = fetches.filter(~F.col("crawl_id").isin(applied))
+    starts = crawl_start_times(pending)
+    crawls = [r["crawl_id"] for r in starts.select("crawl_id").collect()]
+    if table.current() is not None and not crawls:
+        return table.read()
+    load = f"{out_dir}/loads/{uuid.uuid4().hex[:12]}"
+    SR.fetch_accounting(SR.harvest_item_ids(pages), fetches).write.parquet(f"{load}/fetch_accounting")
+    docs = D.with_documents(pending)
+    docs.groupBy("crawl_id").agg(F.count_if(~F.col("readable")).alias("unreadable")).write.parquet(f"{load}/unreadable_counts")
+    parsed = write_table(D.parse_items(docs.filter("readable")).filter(F.col("item_id").isNotNull()), f"{load}/parsed")
+    write_snapshots(parsed, f"{load}/snapshots")
+    before = raw.select(*U.TABLE_COLUMNS) if table.current() is None else table.read()
+    table.publish(U.apply_crawls(before, with_crawl_starts(parsed, starts)), batch_id=crawls)
     return table.read()
 
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "ingest_listings")
+    """Loads all crawls into a table that belongs to the present raw listings.
+
+    A later call, also from another session, applies only crawls that are new."""
+    version = contents_version(spark, table_path(data_dir, "raw_listings"))
     return ingest_crawls(
-        spark, read_table(spark, data_dir, "raw_listings"), fetches_of(spark, data_dir), pages_of(spark, data_dir), run
+        spark, read_table(spark, data_dir, "raw_listings"), fetches_of(spark, data_dir), pages_of(spark, data_dir),
+        f"{work_root(spark)}/ingest_listings/{version}",
     )
 
 

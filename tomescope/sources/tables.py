@@ -29,8 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
 
 
 def input_version(spark: SparkSession, path: str) -> str:
-    """Names a table's present contents: application, files, their lengths and times of change."""
-    jvm, found = spark.sparkContext._jvm, [spark.sparkContext.applicationId, path]
+    """Names a table's present contents within this application."""
+    return f"{spark.sparkContext.applicationId}-{contents_version(spark, path)}"
+
+
+def contents_version(spark: SparkSession, path: str) -> str:
+    """Names a table's present contents, in any application: files, their lengths and times of change."""
+    jvm, found = spark.sparkContext._jvm, [path]
     root = jvm.org.apache.hadoop.fs.Path(path)
     system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     for status in system.listStatus(root):

@@ -69,16 +69,21 @@ class VersionedTable:
             raise LookupError(f"no published version under {self.root}")
         return self.spark.read.parquet(v.path)
 
-    def publish(self, df: DataFrame, batch_id: int | None) -> Version:
-        """Writes ``df`` as the next version, then commits it to the log."""
+    def publish(self, df: DataFrame, batch_id: int | list[int] | None) -> Version:
+        """Writes ``df`` as the next version, then commits it to the log.
+
+        ``batch_id`` names the input batch that the version adds, or all of them;
+        they are recorded in one file, so either all or none count as applied."""
         prev = self.current()
         number = 1 if prev is None else prev.version + 1
         path = f"{self.root}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        record = Version(number, batch_id, path, None)
-        self.spark.createDataFrame([record.__dict__], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-        self._versions = self.versions() + [record]
-        return record
+        batches = batch_id if isinstance(batch_id, list) else [batch_id]
+        records = [Version(number, b, path, None) for b in batches or [None]]
+        log = self.spark.createDataFrame([r.__dict__ for r in records], LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").json(self.log_path)
+        self._versions = self.versions() + records
+        return records[-1]
 
     def last_batch(self) -> int | None:
         applied = [v.batch_id for v in self.versions() if v.batch_id is not None]
