@@ -33,11 +33,26 @@ BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th blockquote pre hr address figcaption details summary".split()
 )
 SKIPPED = frozenset("nav header footer aside form menu dialog".split())
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|notices?|menu|nav\w*|breadcrumbs?|sidebar|header"
-    r"|footer|comments?|disqus|replies|share|social|related|subscribe|newsletter|popup|login)(?=$|[\s_-])",
-    re.I,
+#: Elements that hold the page or its article, whatever their names say about the layout.
+NEVER_SKIPPED = frozenset("html body main article".split())
+FURNITURE = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|notices?|menu|nav\w*|breadcrumbs?|sidebar|header"
+    r"|footer|comments?|disqus|replies|share|social|related|subscribe|newsletter|popup|login"
 )
+#: Words that say which piece of furniture it is.  Others, as in "has-sidebar" or "nav-open", describe a layout or state.
+WHICH = re.compile(
+    r"\d*|site|page|main|global|primary|secondary|top|bottom|left|right|upper|lower|user|reader|mobile|desktop|sub|inner|outer"
+    r"|bar|box|block|area|list|links?|buttons?|icons?|items?|slot|unit|widget|form|section|panel|thread|consent|media"
+    r"|posts?|articles?|stor(?:y|ies)|wrap|wrapper|container"
+)
+
+
+def is_furniture(name: str) -> bool:
+    """Whether a whole class, id or role names page furniture."""
+    parts = re.split("[_-]+", name.lower())
+    if "header" in parts and re.search("post|article|story", name, re.I):
+        return False  # holds the title
+    return any(map(FURNITURE.fullmatch, parts)) and all(FURNITURE.fullmatch(p) or WHICH.fullmatch(p) for p in parts)
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -68,10 +83,11 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
                 while stack.pop()[0] != tag:
                     pass
             continue
-        names = " ".join("".join(found) for found in NAMES.findall(m[4]))
-        general = ".".join([tag, *sorted({re.sub(r"\d+", "0", n.lower()) for n in names.split()})])
+        names = " ".join("".join(found) for found in NAMES.findall(m[4])).split()
+        general = ".".join([tag, *sorted({re.sub(r"\d+", "0", n.lower()) for n in names})])
         parent, skipped = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-        stack.append((tag, f"{parent}/{general}", skipped or tag in SKIPPED or bool(SKIPPED_NAMES.search(names))))
+        skipped = skipped or tag in SKIPPED or (tag not in NEVER_SKIPPED and any(map(is_furniture, names)))
+        stack.append((tag, f"{parent}/{general}", skipped))
     text.append(page[at:])
     yield from finished()
 
