@@ -1,7 +1,8 @@
 """Main text of web pages by consensus paths per host.
 
-Pages of one host share a template.  Each page votes for the container that holds
-most of its running text, named by its generalised path of tags and classes.
+Pages of one host share a template.  Each page votes for the container of its
+article, named by its generalised path of tags and classes: the one around the
+container that holds most of the running text, with title, lead and all sections.
 The path with most votes wins for the host, and all its pages are extracted with
 it.  A page without such a container falls back on its own best one.
 """
@@ -33,6 +34,8 @@ BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th blockquote pre hr address figcaption details summary".split()
 )
 SKIPPED = frozenset("nav header footer aside form menu dialog".split())
+#: Blocks of so many characters are running text, not labels or links.
+RUNNING = 80
 #: Elements that hold the page or its article, whatever their names say about the layout.
 NEVER_SKIPPED = frozenset("html body main article".split())
 FURNITURE = re.compile(
@@ -92,7 +95,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
     yield from finished()
 
 
-def best_path(found: list[tuple[str, str]]) -> str:
+def densest(found: list[tuple[str, str]]) -> str:
     """The container with most text of its own, counting half of what its inner containers hold."""
     scores: dict[str, float] = defaultdict(float)
     for path, said in found:
@@ -104,6 +107,29 @@ def best_path(found: list[tuple[str, str]]) -> str:
     return max(scores, key=lambda p: (scores[p], p), default="")
 
 
+def best_path(found: list[tuple[str, str]]) -> str:
+    """The densest container, or the one around it that holds the whole article.
+
+    That is the outermost article element, else the main element.  Without either,
+    it is the outermost container with text of its own, such as title or lead; the
+    page itself only counts if that is running text and not a label or link.
+    """
+    dense = densest(found)
+    steps = dense.split("/")
+    tags = [step.partition(".")[0] for step in steps]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return "/".join(steps[: tags.index(tag) + 1])
+    own: dict[str, int] = defaultdict(int)
+    for path, said in found:
+        own[path] = max(own[path], len(said))
+    for i, tag in enumerate(tags[1:], 2):
+        outer = "/".join(steps[:i])
+        if own[outer] >= (RUNNING if tag in ("html", "body") else 1):
+            return outer
+    return dense
+
+
 def extract(page: str, path: str | None) -> str:
     found = list(blocks(page))
     for chosen in (path, best_path(found)):
