@@ -30,8 +30,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Removes passages that repeat across documents.  Copies of whole documents are left to the next stage."""
-    return _with_text(remove_repeated_lines(docs, copy_percent=60), docs.columns)
+    """Removes passages that repeat across documents."""
+    return _with_text(remove_repeated_lines(docs), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,52 +1,104 @@
-"""Removal of multi-line passages that repeat across documents.
+"""Removal of passages that repeat across documents.
 
-A text is cut into lines, and long lines at sentence ends, so that a passage is
-found again when its surroundings or line breaks differ.  Chunk boundaries are
-the local minima of a rolling hash over the hashes of two lines.  They depend on
-nearby lines only: a passage is cut alike wherever it stands, and every chunk
-between two minima has at least two lines.
+A passage is a run of at least ``PASSAGE`` words; white space and line breaks
+between the words do not matter.  Every window of so many words is compared, so a
+repeated passage goes from its first to its last word, wherever it stands.
 
-Of a chunk that occurs in several documents, the one in the document with the
-smallest id stays.  Occurrences are counted by hash and full text, so chunks are
-equal byte for byte.
+Most windows occur once.  To leave them out early, each window is filed under the
+smallest hash of the word groups in it.  Equal windows have the same one, and
+neighbouring windows mostly share it, so there are few to compare.  Only windows
+filed under a hash that several documents have are then compared one by one.
+
+Of equal passages, the one in the document with the smallest id stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomescope.llm.expressions import bound
+from tomescope.llm.expressions import WHITE_SPACE, bound, words
+from tomescope.sources.tables import new_run_dir, write_table
+
+#: Words in a window: ``GROUP`` words from each of ``PASSAGE - GROUP + 1`` starts.
+PASSAGE = 19
+GROUP = 8
+
+
+def _paired(values: Column, apart: int, join: Callable[[Column, Column], Column]) -> Column:
+    """``join`` of each value and the one ``apart`` places on, as far as there is one."""
+
+    def pairs(values: Column) -> Column:
+        n = F.greatest(F.size(values) - apart, F.lit(0))
+        return F.transform(F.slice(values, 1, n), lambda v, i: join(v, F.get(values, i + apart)))
+
+    return bound(values, pairs)
+
+
+def _steps(values: Column, steps: tuple[int, ...], join: Callable[[Column, Column], Column]) -> Column:
+    for apart in steps:
+        values = _paired(values, apart, join)
+    return values
+
+
+def _groups(text: Column) -> Column:
+    return _steps(F.transform(words(text), lambda w: F.xxhash64(w)), (1, 2, 4), lambda a, b: F.xxhash64(a, b))
+
+
+def _least(groups: Column) -> Column:
+    """For each window, the smallest hash of its groups."""
+    return _steps(groups, (1, 2, 4, 4), F.least)
 
 
-def chunks(text: Column) -> Column:
-    """The text cut into chunks: an array of ``text`` and ``lines``.  Joined, they give the text."""
+def runs(text: Column) -> Column:
+    """Successive windows filed under the same hash: ``least``, ``at`` and the windows' hashes, ``prints``."""
 
-    def cut(lines: Column) -> Column:
-        rolling = F.transform(lines, lambda line, i: F.xxhash64(F.get(lines, i - 1), line))
-        last = F.size(lines) - 1
-        ends = bound(
-            rolling,
-            lambda r: F.filter(
-                F.sequence(F.lit(0), last),
-                lambda i: (i == last) | ((F.get(r, i) < F.get(r, i - 1)) & (F.get(r, i) <= F.get(r, i + 1))),
+    def filed(groups: Column) -> Column:
+        n = F.greatest(F.size(groups) - (PASSAGE - GROUP), F.lit(0))
+        return bound(
+            _least(groups),
+            lambda m: bound(
+                F.filter(F.sequence(F.lit(0), n), lambda i: (i == n) | (i == 0) | (F.get(m, i) != F.get(m, i - 1))),
+                lambda starts: F.transform(
+                    F.slice(starts, 1, F.size(starts) - 1),
+                    lambda at, k: F.struct(
+                        F.get(m, at).alias("least"),
+                        at.alias("at"),
+                        # These three groups cover the window.
+                        F.transform(
+                            F.sequence(at, F.get(starts, k + 1) - 1),
+                            lambda i: F.xxhash64(F.get(groups, i), F.get(groups, i + GROUP), F.get(groups, i + PASSAGE - GROUP)),
+                        ).alias("prints"),
+                    ),
+                ),
             ),
         )
+
+    return bound(_groups(text), filed)
+
+
+def _without(text: Column, starts: Column) -> Column:
+    """The text without the windows at the given sorted starts."""
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), F.lit(0))
+
+    def kept(pieces: Column) -> Column:
+        edges = F.concat(F.array(F.lit(-PASSAGE)), starts, F.array(F.size(pieces)))
         return bound(
-            ends,
-            lambda e: F.transform(
-                e,
-                lambda end, k: bound(
-                    F.coalesce(F.get(e, k - 1), F.lit(-1)),
-                    lambda before: F.struct(
-                        F.array_join(F.slice(lines, before + 2, end - before), "").alias("text"),
-                        (end - before).alias("lines"),
-                    ),
+            edges,
+            lambda e: F.array_join(
+                F.flatten(
+                    F.transform(
+                        F.slice(e, 1, F.size(e) - 1),
+                        lambda at, k: F.slice(pieces, at + PASSAGE + 1, F.greatest(F.get(e, k + 1) - at - PASSAGE, F.lit(0))),
+                    )
                 ),
+                "",
             ),
         )
 
-    return bound(F.split(F.coalesce(text, F.lit("")), r"(?<=\n)|(?<=[.!?] )", -1), cut)
+    return F.concat(F.regexp_extract(text, f"^[{WHITE_SPACE}]*", 0), bound(pieces, kept))
 
 
 def remove_repeated_lines(
@@ -54,54 +106,45 @@ def remove_repeated_lines(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    min_chars: int = 40,
-    copy_percent: int | None = None,
+    whole: DataFrame | None = None,
 ) -> DataFrame:
     """The documents without passages that a document with a smaller id also has.
 
     The text column is replaced and ``removed_chars`` (long) added; other columns
-    stay.  Chunks of one line or of fewer than ``min_chars`` characters are never
-    removed.  With ``copy_percent``, a document that would lose at least that
-    share of its characters is a copy as a whole and stays as it is.
+    stay.  Documents whose ids are in the only column of ``whole`` stay as they are.
 
     A null text stays null.  Rows that share an id count as one document, and
     repetition within a document is left alone.
     """
     text, doc_id = F.col(text_col), F.col(id_col)
-    long_enough = F.filter(chunks(text), lambda c: (c["lines"] >= 2) & (F.length(c["text"]) >= min_chars))
-    found = F.array_distinct(F.transform(long_enough, lambda c: c["text"]))
+    row = F.xxhash64(doc_id, text)
+    folder = new_run_dir(docs.sparkSession, "repeated_passages")
 
-    by_text = (
-        docs.select(doc_id.alias("__id"), F.explode(found).alias("text"))
-        .groupBy(F.xxhash64("text").alias("hash"), "text")
-        .agg(F.count("*").alias("n"), F.min("__id").alias("first"))
-    )
-    # A hash that unequal chunks share removes nothing.
-    repeated = (
-        by_text.groupBy("hash")
-        .agg(F.count("*").alias("texts"), F.sum("n").alias("n"), F.min("first").alias("first"))
-        .filter("texts = 1 and n > 1")
-        .select("hash", "first")
-    )
-    hashes = F.transform(found, lambda t: F.xxhash64(t))
+    def repeated(rows: DataFrame, *key: str) -> DataFrame:
+        by_key = rows.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        return by_key.filter("first < last").select(*key, "first")
+
+    filed = docs.select(doc_id.alias("id"), F.explode(F.array_distinct(_least(_groups(text)))).alias("least"))
+    filed = write_table(filed, f"{folder}/filed")
+    shared = write_table(repeated(filed, "least").select("least"), f"{folder}/shared")
+    # Only these documents can have a repeated passage.
+    ids = write_table(filed.join(shared, "least").select("id").distinct(), f"{folder}/ids")
+    some = docs.select(doc_id.alias("id"), text.alias("text")).join(ids, "id")
+    found = some.select("id", F.xxhash64("id", "text").alias("row"), F.explode(runs(F.col("text"))).alias("r"))
+    near = write_table(found.select("id", "row", "r.*").join(shared, "least"), f"{folder}/near")
+    windows = near.select("id", "row", "least", "at", F.posexplode("prints").alias("k", "print"))
     later = (
-        docs.select(doc_id.alias("__id"), F.explode(hashes).alias("hash"))
-        .join(repeated, "hash")
-        .filter("__id <> first")
-        .groupBy("__id")
-        .agg(F.collect_set("hash").alias("__gone"))
-    )
-    joined = docs.join(later, doc_id == F.col("__id"), "left")
-    kept = F.array_join(
-        F.transform(
-            F.filter(chunks(text), lambda c: (c["lines"] < 2) | ~F.array_contains("__gone", F.xxhash64(c["text"]))),
-            lambda c: c["text"],
-        ),
-        "",
+        windows.join(repeated(windows, "least", "print"), ["least", "print"])
+        .filter("id <> first")
+        .groupBy(F.col("row").alias("__row"))
+        .agg(F.sort_array(F.collect_set(F.col("at") + F.col("k"))).alias("__gone"))
     )
-    joined = joined.withColumn("__kept", F.when(F.col("__gone").isNull(), text).otherwise(kept))
+    if whole is not None:
+        docs = docs.join(whole.toDF("__whole"), doc_id == F.col("__whole"), "left")
+    else:
+        docs = docs.withColumn("__whole", F.lit(None))
+    joined = docs.join(later, row == F.col("__row"), "left")
+    changed = F.col("__gone").isNotNull() & F.col("__whole").isNull()
+    joined = joined.withColumn("__kept", F.when(changed, _without(text, F.col("__gone"))).otherwise(text))
     removed = F.coalesce(F.length(text) - F.length("__kept"), F.lit(0)).cast("long")
-    if copy_percent is not None:
-        is_copy = 100 * removed >= copy_percent * F.length(text)
-        joined = joined.withColumn("__kept", F.when(is_copy & (removed > 0), text).otherwise(F.col("__kept")))
-    return joined.withColumn("removed_chars", removed).withColumn(text_col, F.col("__kept")).drop("__id", "__gone", "__kept")
+    return joined.withColumn("removed_chars", removed).withColumn(text_col, F.col("__kept")).drop("__row", "__gone", "__kept", "__whole")
