@@ -29,9 +29,16 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return _with_text(quality_rules(docs).filter("kept").withColumn("text", F.col("clean_text")), docs.columns)
 
 
+def _near_copies(docs: DataFrame) -> DataFrame:
+    """The ids of documents that are near duplicates of others."""
+    groups = near_duplicates(docs).select("doc_id", "component_id")
+    copies = groups.filter("doc_id <> component_id")
+    return copies.select("doc_id").union(copies.select("component_id")).distinct()
+
+
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Removes passages that repeat across documents."""
-    return _with_text(remove_repeated_lines(docs), docs.columns)
+    """Removes passages that repeat across documents.  Near copies of whole documents are left to the next stage."""
+    return _with_text(remove_repeated_lines(docs, whole=_near_copies(docs)), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
