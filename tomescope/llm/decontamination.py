@@ -2,9 +2,10 @@
 
 Documents and items are compared by 64-bit SimHash fingerprints of word windows.
 A bit of a fingerprint is the majority vote of the window's word hashes, taken in
-threes: of words, of triples, and so on.  Windows have 27 words for long items and
-9 for short ones, and start at every third word of a document; an item is
-fingerprinted at three successive starts, so that one of them is aligned.
+threes: of words, then of triples.  Windows have nine words and start at every
+third word of a document and at every word of an item.  Edits that leave an item
+similar enough to be reported also leave eleven words in a row untouched, in which
+a window of the document starts.
 
 Fingerprints within a Hamming distance of ``RADIUS`` are found by cutting them
 into three blocks: one block differs in at most one bit.  All such variants of the
@@ -23,9 +24,10 @@ from tomescope.sources.tables import new_run_dir
 
 RADIUS = 5
 BLOCKS = ((0, 22), (22, 21), (43, 21))
-#: Items whose fingerprints are sent to every task at once; about 5 MB.
+#: Items whose fingerprints are sent to every task at once; about 20 MB.
 ITEMS_AT_ONCE = 200
 SHINGLE = 5
+WINDOW = 9
 
 
 def _majority(values: Column, i: Column, apart: int) -> Column:
@@ -41,15 +43,10 @@ def _votes(values: Column, apart: int, step: int = 1) -> Column:
 
 
 def fingerprints(tokens: Column) -> Column:
-    """``size``, ``at`` and ``print`` of every window that starts at a third word."""
+    """``at`` and ``print`` of every window that starts at a third word."""
     triples = bound(F.transform(tokens, lambda w: F.xxhash64(w)), lambda h: _votes(h, 1, 3))
-
-    def windows(size: int, votes: Column) -> Column:
-        return F.transform(votes, lambda v, i: F.struct(F.lit(size).alias("size"), (i * 3).alias("at"), v.alias("print")))
-
-    return bound(
-        bound(triples, lambda t: _votes(t, 1)), lambda nine: F.concat(windows(9, nine), windows(27, _votes(nine, 3)))
-    )
+    nine = bound(triples, lambda t: _votes(t, 1))
+    return F.transform(nine, lambda v, i: F.struct((i * 3).alias("at"), v.alias("print")))
 
 
 def _block(fingerprint: Column, k: int) -> Column:
@@ -97,24 +94,15 @@ def find_benchmark_items(
     tokens = words(F.lower(F.col(text_col)))
     items = benchmark.select("item_id", words(F.lower("text")).alias("item")).filter(F.size("item") >= 11)
 
-    # Three successive starts at the beginning, in the middle and at the end of an item.
-    size = F.when(F.size("item") >= 29, 27).otherwise(9)
-    room = F.size("item") - size
-    starts = F.array_distinct(
-        F.flatten(F.array(*(F.sequence(at, at + 2) for at in (F.lit(0), F.floor((room - 2) / 2).cast("int"), room - 2))))
-    )
-    placed = items.select("item_id", size.alias("size"), F.explode(starts).alias("start"), "item").select(
+    starts = F.sequence(F.lit(0), F.size("item") - WINDOW)
+    placed = items.select("item_id", F.explode(starts).alias("start"), "item").select(
         "item_id",
-        "size",
         "start",
-        F.get(
-            F.filter(fingerprints(F.slice("item", F.col("start") + 1, F.col("size"))), lambda f: f["size"] == F.col("size")),
-            F.lit(0),
-        )["print"].alias("item_print"),
+        F.get(fingerprints(F.slice("item", F.col("start") + 1, WINDOW)), F.lit(0))["print"].alias("item_print"),
     )
     variants = [_variants(F.col("item_print"), k) for k in range(len(BLOCKS))]
     keys = placed.select("*", F.explode(F.concat(*variants)).alias("key")).select(
-        "item_id", "start", "item_print", "size", "key.*"
+        "item_id", "start", "item_print", "key.*"
     )
     groups = -(-items.count() // ITEMS_AT_ONCE)
     keys = keys.withColumn("group", F.pmod(F.xxhash64("item_id"), F.lit(max(groups, 1))))
@@ -122,11 +110,11 @@ def find_benchmark_items(
     windows = docs.select(F.col(id_col).alias("doc_id"), F.explode(fingerprints(tokens)).alias("w")).select("doc_id", "w.*")
     windows = windows.select(
         "*", F.explode(F.array(*(F.struct(F.lit(k).alias("block"), _block(F.col("print"), k).alias("value")) for k in range(3)))).alias("key")
-    ).select("doc_id", "size", "at", "print", "key.*")
+    ).select("doc_id", "at", "print", "key.*")
     for group in range(max(groups, 1)):
         some = keys.filter(F.col("group") == group).drop("group")
         close = (
-            windows.join(F.broadcast(some), ["size", "block", "value"])
+            windows.join(F.broadcast(some), ["block", "value"])
             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .select("doc_id", "item_id", (F.col("at") - F.col("start")).alias("at_word"))
         )
