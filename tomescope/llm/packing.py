@@ -36,6 +36,13 @@ POOL_TOKENS = 1 << 20
 KNOWN_WORDS = 1_000_000
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: bytes that are no
+    visible Latin-1 characters are written as letters from U+0100 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: chr(b) for b in range(256)} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins words across white space.
 
@@ -52,9 +59,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model
-        # Byte-level vocabularies write bytes that are no visible Latin-1 characters as letters from U+0100 on.
-        hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
-        self.visible = {b: 256 + i for i, b in enumerate(hidden)}
+        self.visible = byte_letters()
         self.forget()
 
     def forget(self) -> None:

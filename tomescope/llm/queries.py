@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from tomescope.llm import chat_format
 from tomescope.llm.compression_quality import fit_compression_quality, score_quality
 from tomescope.llm.decontamination import find_benchmark_items
+from tomescope.llm.hard_negatives import hard_negatives
 from tomescope.llm.line_dedup import remove_repeated_lines
 from tomescope.llm.main_text import extract_main_text
 from tomescope.llm.near_duplicates import near_duplicates
 from tomescope.llm.packing import pack_examples
 from tomescope.llm.quality_rules import quality_rules
 from tomescope.llm.secret_scan import secret_report
+from tomescope.llm.token_alignment import align_tokens
+from tomescope.llm.token_store import write_token_store
 from tomescope.llm.url_filter import judge_urls
-from tomescope.sources.tables import read_table
+from tomescope.sources.tables import new_run_dir, read_table
 
 #: Verdicts on hosts and paths; the longest rule that fits decides.
 URL_RULES = (
@@ -84,3 +87,26 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document."""
     return secret_report(read_table(spark, data_dir, "documents"))
+
+
+def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of two tokenizers line up in every document."""
+    found = align_tokens(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
+
+
+def store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to files and reports what the files hold."""
+    folder = f"{new_run_dir(spark, 'token_store')}/documents"
+    stored = write_token_store(read_table(spark, data_dir, "documents"), folder).read()
+    return stored.select(
+        "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
+
+
+def negatives_for_every_fiftieth(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for the rows whose ids are divisible by 50."""
+    return hard_negatives(vectors, lambda vec_id: vec_id % 50 == 0)
