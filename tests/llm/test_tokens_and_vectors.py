@@ -38,7 +38,7 @@ def brute_force_alignment(texts):
         sides = []
         for side in (whole.a, whole.b):
             tokens, end = [], 0
-            for i in side(text) if text else []:
+            for i in side([text])[0] if text else []:
                 tokens.append((i, end, end + len(side.tokens[i])))
                 end = tokens[-1][2]
             sides.append(tokens)

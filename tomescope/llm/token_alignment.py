@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from tomescope.sources.tables import new_run_dir, write_table
 #: Linked id pairs sent to every task at once, 24 bytes each.
 PAIRS_AT_ONCE = 4_000_000
 #: What a worker remembers: distinct words, and their characters.
-KNOWN_WORDS, KNOWN_CHARACTERS = 200_000, 10_000_000
+KNOWN_WORDS, KNOWN_CHARACTERS = 400_000, 10_000_000
 #: Characters of text that a worker takes at once.
 TEXT_AT_ONCE = 1_000_000
 
@@ -44,19 +44,30 @@ _WORD_END = re.compile(rf"(?<=[^{_BLANKS}]) (?!\Z)")
 class ByteLevelTokenizer:
     """A byte-level tokenizer file; a text is encoded with a blank before it."""
 
+    #: How byte-level tokenizers split a text into words.
+    WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    #: The fast encoder recurses over white space, so longer words go to the file's own.
+    FAST = 10_000
+
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.whole = Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = True
         byte_of = {letter: byte for byte, letter in byte_letters().items()}
-        self.tokens = [b""] * self.tokenizer.get_vocab_size()
-        for token, number in self.tokenizer.get_vocab().items():
-            self.tokens[number] = bytes(byte_of.get(c, 0) for c in token)
+        ranks = {bytes(byte_of[c] for c in token): number for token, number in self.whole.get_vocab(False).items()}
+        special = {t.content: number for number, t in self.whole.get_added_tokens_decoder().items()}
+        ranks = {token: number for token, number in ranks.items() if number not in special.values()}
+        self.fast = Encoding("words", pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.tokens[number] = token
 
-    def __call__(self, text: str) -> list[int]:
-        return self.tokenizer.encode(" " + text, add_special_tokens=False).ids
+    def __call__(self, texts: list[str]) -> list[list[int]]:
+        fast, whole = self.fast.encode_ordinary, self.whole.encode
+        return [fast(" " + t) if len(t) < self.FAST else whole(" " + t, add_special_tokens=False).ids for t in texts]
 
 
 class PieceTokenizer:
@@ -72,24 +83,16 @@ class PieceTokenizer:
             for i, p in enumerate(pieces)
         ]
 
-    def __call__(self, text: str) -> list[int]:
-        return self.model.encode(text)
+    def __call__(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
 
 
-def common_cuts(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
+def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each list lie before every byte at which tokens of both end."""
-    at_a = {end: i for i, end in enumerate(ends_a, 1)}
-    at_b = {end: i for i, end in enumerate(ends_b, 1)}
-    return [(at_a[end], at_b[end]) for end in sorted(at_a.keys() & at_b.keys())]
-
-
-def linked(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
-    """The positions of overlapping tokens within one group."""
-    i = j = 0
-    while i < len(ends_a) and j < len(ends_b):
-        yield i, j
-        a, b = ends_a[i], ends_b[j]
-        i, j = i + (a <= b), j + (b <= a)
+    at_a = {end: i for i, end in enumerate(ends_a.tolist(), 1)}
+    at_b = {end: i for i, end in enumerate(ends_b.tolist(), 1)}
+    common = sorted(at_a.keys() & at_b.keys())
+    return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
 
 
 class Aligner:
@@ -99,6 +102,9 @@ class Aligner:
         self.a, self.b = ByteLevelTokenizer(a_path), PieceTokenizer(b_path)
         # Byte-level tokenizers split texts into words first.
         self.splits = not any(_WORD_END.search(t.decode(errors="replace") + ".") for t in self.b.tokens)
+        self.lengths = [np.array([len(t) for t in side.tokens]) for side in (self.a, self.b)]
+        self.ids = max(map(len, self.lengths))
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
         self.forget()
 
     def forget(self) -> None:
@@ -113,7 +119,7 @@ class Aligner:
         self.new, self.numbers, self.characters = new, Numbers(), 0
         self.figures = np.zeros((0, 5), dtype=np.int64)  # ids of A and B, groups, links, whether bytes differ
         self.groups: list[str] = []
-        self.pairs: list[np.ndarray] = []
+        self.pairs = np.zeros(0, dtype=np.int64)  # of all words, one after the other
 
     def full(self) -> bool:
         return len(self.numbers) > KNOWN_WORDS or self.characters > KNOWN_CHARACTERS
@@ -124,32 +130,46 @@ class Aligner:
             return [text]
         return _WORD_END.split(text) if _NO_PLAIN_SPLIT.search(text) else text.split(" ")
 
-    def align(self, word: str) -> tuple[tuple[int, ...], str, list[int]]:
-        data = (" " + word).encode()
-        a, b = self.a(word), self.b(word)
-        bytes_a, bytes_b = [self.a.tokens[i] for i in a], [self.b.tokens[i] for i in b]
-        if b"".join(bytes_a) != data or b"".join(bytes_b) != data:
-            return (0, 0, 0, 0, 1), "", []
-        ends_a, ends_b = list(accumulate(map(len, bytes_a))), list(accumulate(map(len, bytes_b)))
-        groups, pairs, i, j = [], [], 0, 0
-        for to_i, to_j in common_cuts(ends_a, ends_b):
-            groups.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
-            pairs += [a[i + x] << 32 | b[j + y] for x, y in linked(ends_a[i:to_i], ends_b[j:to_j])]
-            i, j = to_i, to_j
-        return (len(a), len(b), len(groups), len(pairs), 0), ";".join(groups), pairs
+    def learn(self) -> None:
+        """Aligns all new words at once, as if they were one text."""
+        data = [(" " + w).encode() for w in self.new]
+        sides = self.a(self.new), self.b(self.new)
+        joined = [[b"".join(map(side.tokens.__getitem__, ids)) for ids in found] for side, found in zip((self.a, self.b), sides, strict=True)]
+        right = [d == a == b for d, a, b in zip(data, *joined, strict=True)]
+        sides = [[ids if ok else [] for ids, ok in zip(found, right, strict=True)] for found in sides]
+        a, b = (np.fromiter(chain.from_iterable(found), dtype=np.int64) for found in sides)
+        ends_a, ends_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, (a, b), strict=True))
+        cuts_a, cuts_b = common_cuts(ends_a, ends_b)
+        cuts = ends_a[cuts_a - 1]
+        # Between two cuts, a link ends wherever a token of either side does.
+        steps = np.union1d(ends_a, ends_b)
+        pairs = a[np.searchsorted(ends_a, steps)] << 32 | b[np.searchsorted(ends_b, steps)]
+
+        written_a, written_b = a.copy(), b.copy()
+        written_a[cuts_a - 1] += self.ids  # followed by | instead of ,
+        written_b[cuts_b - 1] += 2 * self.ids  # followed by ;
+        order = np.concatenate((2 * np.searchsorted(cuts, ends_a), 2 * np.searchsorted(cuts, ends_b) + 1)).argsort(kind="stable")
+        text = list(map(self.written.__getitem__, np.concatenate((written_a, written_b))[order].tolist()))
+        n_a, n_b = ([len(ids) for ids in found] for found in sides)
+        to = np.cumsum(np.add(n_a, n_b)).tolist()
+        self.groups += ["".join(text[i:j]) for i, j in zip([0, *to], to, strict=False)]
+
+        ends = np.cumsum([len(d) if ok else 0 for d, ok in zip(data, right, strict=True)])
+        n_groups, n_links = (np.diff(np.searchsorted(at, ends, side="right"), prepend=0) for at in (cuts, steps))
+        self.figures = np.concatenate((self.figures, np.stack((n_a, n_b, n_groups, n_links, ~np.array(right)), axis=1)))
+        self.pairs = np.concatenate((self.pairs, pairs))
+        self.characters += sum(map(len, self.new))
+        self.new.clear()
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The numbers of each text's words; a text without characters has none."""
         words = [self.words(t) if t else [] for t in texts]
         numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), dtype=np.int64)
         if self.new:
-            figures, groups, pairs = zip(*map(self.align, self.new), strict=True)
-            self.figures = np.concatenate((self.figures, np.array(figures, dtype=np.int64)))
-            self.groups += groups
-            self.pairs += [np.array(p, dtype=np.int64) for p in pairs]
-            self.characters += sum(map(len, self.new))
-            self.new.clear()
+            self.learn()
         found = np.split(numbers, np.cumsum([len(w) for w in words])[:-1])
+        if not self.figures[numbers, 4].any():
+            return found
         return [n if not self.figures[n, 4].any() else n[:0] for n in found]
 
 
@@ -180,8 +200,8 @@ def linked_pairs(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
         seen = np.zeros(len(align.groups), dtype=np.int64)
 
         def counted() -> pa.RecordBatch:
-            times = np.repeat(seen, [len(p) for p in align.pairs])
-            pairs, at = np.unique(np.concatenate([*align.pairs, np.zeros(0, dtype=np.int64)]), return_inverse=True)
+            times = np.repeat(seen, align.figures[:, 3])
+            pairs, at = np.unique(align.pairs, return_inverse=True)
             links = np.zeros(len(pairs), dtype=np.int64)
             np.add.at(links, at, times)
             return pa.RecordBatch.from_arrays([pa.array(pairs[links > 0]), pa.array(links[links > 0])], names=["pair", "links"])
@@ -247,9 +267,9 @@ def align_tokens(
 
             def learnt() -> np.ndarray:
                 """For each new word, its links that are best and the counts of all, as far as this block knows them."""
-                new = align.pairs[len(sums) :]
-                word = np.repeat(np.arange(len(new)), [len(p) for p in new])
-                wanted = np.concatenate([*new, np.zeros(0, dtype=np.int64)])
+                new = align.figures[len(sums) :, 3]
+                word = np.repeat(np.arange(len(new)), new)
+                wanted = align.pairs[len(align.pairs) - len(word) :]
                 at = np.minimum(np.searchsorted(pair, wanted), max(len(pair) - 1, 0))
                 known = pair[at] == wanted if len(pair) else np.zeros(len(wanted), dtype=bool)
                 out = np.zeros((len(new), 2), dtype=np.int64)
@@ -261,7 +281,7 @@ def align_tokens(
                 sums = np.concatenate((sums, learnt()))
                 figures = np.array([align.figures[n, :4].sum(axis=0) for n in found])
                 scores = np.array([sums[n].sum(axis=0) for n in found])
-                groups = [";".join(map(align.groups.__getitem__, n.tolist())) if last else "" for n in found]
+                groups = ["".join(map(align.groups.__getitem__, n.tolist()))[:-1] if last else "" for n in found]
                 before = np.stack([batch.column(c).to_numpy() for c in (2, 3)], axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.nulls(len(batch), pa.string()) if last else batch.column(1),
