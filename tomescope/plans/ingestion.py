@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomescope.functions import columns as C
 from tomescope.operators import documents as D
+from tomescope.operators import history as H
 from tomescope.operators import search as SR
 from tomescope.operators import upsert as U
 from tomescope.sources.schemas import ASPECTS
@@ -218,6 +220,32 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest(updates, "item_id", "fetched_at", tie="update_id")
 
 
+# History ------------------------------------------------------------------------
+
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's periods of unchanged price in the update feed."""
+    updates = read_table(spark, data_dir, "listing_updates", ["item_id", "update_id", "price", "currency", "fetched_at"])
+    cleaned = updates.filter(F.col("item_id").isNotNull()).select(
+        "item_id", "update_id", "fetched_at",
+        F.when(F.col("price") > 0, F.col("price")).alias("price"),
+        F.upper(C.space_trim(F.col("currency"))).alias("currency"),
+    )
+    return H.price_periods(cleaned.dropDuplicates(["item_id", "update_id"]))
+
+
+def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each fetched listing was first and last on offer, and when it was found delisted."""
+    fetches = fetches_of(spark, data_dir)
+    good = (F.col("http_status") == 200) & D.readable_body(F.col("body"))
+    doc = F.when(good, F.from_json("body", D.ITEM_DOCUMENT))
+    seen = fetches.select("item_id", "fetch_id", "fetched_at", "http_status", F.coalesce(good, F.lit(False)).alias("good"), doc.alias("doc"))
+    return H.lifecycle(seen.select(
+        "item_id", "fetch_id", "fetched_at", "http_status", "good",
+        F.col("doc.price.value").try_cast(D.PRICE).alias("price"), F.col("doc.price.currency").alias("currency"),
+    ))
+
+
 # Document profiling ------------------------------------------------------------
 
 PROFILED_FIELDS = ("Unit of Sale", "Style", "Format", "Genre", "Intended Audience")

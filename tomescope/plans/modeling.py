@@ -3,8 +3,8 @@
 ``train_price_model`` is the production job: eligible facts to features, the
 training gate, a seeded split written by split, a boosted-tree pipeline fitted
 on the training rows only, metrics and residuals written as JSON and the model
-saved.  Jobs that need "the fitted price model" load the model that job saved
-in the same application, training it first when it does not exist yet.
+saved.  Jobs that need "the fitted price model" load the newest saved one, whichever
+session trained it; they train it first where none was fitted on the present listings.
 """
 
 from __future__ import annotations
@@ -16,11 +16,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tomescope.models import intervals as IV
 from tomescope.models import regression as RG
 from tomescope.operators import features as FT
 from tomescope.plans.facts import eligible, listing_facts
-from tomescope.sources.tables import input_version, new_run_dir, table_path, work_root, write_table
+from tomescope.sources.saved import current_model, is_trained, save_record
+from tomescope.sources.tables import input_version, new_run_dir, table_path, write_table
 
+PRICE_MODEL, PRICE_RANGES = "price_model", "price_ranges"
 
 
 def stand_in_prediction():
@@ -30,7 +33,8 @@ def stand_in_prediction():
 
 METADATA = ["item_id", "title", "is_special_edition", "is_boxset"]
 
-_trained: dict[str, dict] = {}
+#: Models as this session fitted them, by the path they were saved to.
+_fitted: dict[str, PipelineModel] = {}
 _grids: dict[tuple, tuple] = {}
 
 
@@ -158,17 +162,22 @@ def worst_errors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 # The production model -------------------------------------------------------------
 
 
-def train_and_evaluate(spark: SparkSession, features: DataFrame, metadata: DataFrame, out_dir: str,
-                       settings: RG.ModelSettings = RG.ModelSettings()) -> dict:
-    """Gate, split, fit on train, score test, write splits, metrics, residuals
-    and the model.  Raises when the training gate fails."""
+def gated_split(spark: SparkSession, features: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the training gate's counts, raises if it fails, and splits the rows that have a price."""
     FT.training_gate(features).write.mode("overwrite").json(f"{out_dir}/training_gate")
     # Null currency or country is encoded as an all-zero block, exactly like an
     # unseen category, so only numeric and flag features can block training.
     blocking = FT.training_gate(features, FT.NUMERIC_FEATURES + FT.FLAG_FEATURES)
     blocking.write.mode("overwrite").json(f"{out_dir}/blocking_gate")
     FT.enforce_gate(spark.read.schema(blocking.schema).json(f"{out_dir}/blocking_gate"))
-    split = FT.train_test_split(features.filter(F.col("price").isNotNull()), "item_id", 0.2, 42)
+    return FT.train_test_split(features.filter(F.col("price").isNotNull()), "item_id", 0.2, 42)
+
+
+def train_and_evaluate(spark: SparkSession, features: DataFrame, metadata: DataFrame, out_dir: str,
+                       settings: RG.ModelSettings = RG.ModelSettings()) -> dict:
+    """Gate, split, fit on train, score test, write splits, metrics, residuals
+    and the model.  Raises when the training gate fails."""
+    split = gated_split(spark, features, out_dir)
     write_splits(split, metadata, f"{out_dir}/splits")
     stored = spark.read.parquet(f"{out_dir}/splits/features").join(
         spark.read.parquet(f"{out_dir}/splits/targets").drop("split"), "item_id"
@@ -186,39 +195,64 @@ def train_and_evaluate(spark: SparkSession, features: DataFrame, metadata: DataF
     RG.regression_metrics(predictions, model_type="gbt").coalesce(1).write.mode("overwrite").json(f"{out_dir}/metrics")
     res = RG.residuals(predictions, metadata).join(test.select("item_id", "volume_count"), "item_id")
     res.write.mode("overwrite").json(f"{out_dir}/residuals")
-    return {"fitted": model, "model": f"{out_dir}/model", "predictions": f"{out_dir}/predictions", "splits": f"{out_dir}/splits"}
-
+    _fitted[f"{out_dir}/model"] = model
+    return {"model": f"{out_dir}/model", "predictions": f"{out_dir}/predictions", "splits": f"{out_dir}/splits"}
 
-def trained(spark: SparkSession, data_dir: str) -> dict:
-    """Output locations of the production model for ``data_dir``, training it on
-    first use within the application."""
-    key = input_version(spark, table_path(data_dir, "raw_listings"))
-    if key not in _trained:
-        out = f"{work_root(spark)}/price_model/{key}"
-        _trained[key] = train_and_evaluate(
-            spark, features_of(spark, data_dir), listing_facts(spark, data_dir).select(*METADATA), out
-        )
-    return _trained[key]
 
-
-def remember_model(spark: SparkSession, data_dir: str, out: dict) -> None:
-    """Makes ``out`` the production model that later jobs of this application load."""
-    _trained[input_version(spark, table_path(data_dir, "raw_listings"))] = out
+def trained(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Output locations of the price model fitted on the present raw listings, which
+    is trained first where no session has done so."""
+    if not is_trained(spark, data_dir, PRICE_MODEL):
+        train_price_model(spark, data_dir)
+    return current_model(spark, data_dir, PRICE_MODEL)
 
 
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "train_price_model")
     out = train_and_evaluate(spark, features_of(spark, data_dir), listing_facts(spark, data_dir).select(*METADATA), run)
-    _trained[input_version(spark, table_path(data_dir, "raw_listings"))] = out
+    save_record(spark, data_dir, PRICE_MODEL, out)
     return spark.read.parquet(out["predictions"])
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    return PipelineModel.load(trained(spark, data_dir)["model"])
+    """The newest saved price model; raises ``ModelNotFound`` if there is none."""
+    return PipelineModel.load(current_model(spark, data_dir, PRICE_MODEL)["model"])
+
+
+def saved_ranges(spark: SparkSession, data_dir: str) -> IV.PriceRanges:
+    """The newest saved model of price ranges; raises ``ModelNotFound`` if there is none."""
+    return IV.PriceRanges.load(spark, current_model(spark, data_dir, PRICE_RANGES)["model"])
+
+
+def range_quality(scored: DataFrame) -> DataFrame:
+    """Rows, the share of prices inside their range, and the mean width of the ranges."""
+    inside = F.col("actual").between(F.col("lower"), F.col("upper"))
+    return scored.agg(
+        F.count(F.lit(1)).alias("n"), F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(F.col("upper") - F.col("lower")).alias("mean_width"),
+    )
+
+
+def train_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits price ranges on the training rows, saves them and returns the ranges of the test rows."""
+    run = new_run_dir(spark, "train_price_intervals")
+    split = write_table(gated_split(spark, features_of(spark, data_dir), run), f"{run}/split")
+    train = sized_for_fitting(split.filter("split = 'train'"))
+    ranges = IV.fit_price_ranges(train)
+    train.unpersist()
+    ranges.save(f"{run}/model")
+    test = split.filter("split = 'test'")
+    bounds = IV.PriceRanges.load(spark, f"{run}/model").predict(test, ["item_id"])
+    scored = test.select("item_id", F.col("price").alias("actual")).join(bounds, "item_id")
+    scored = write_table(scored, f"{run}/ranges")
+    range_quality(scored).coalesce(1).write.json(f"{run}/quality")
+    save_record(spark, data_dir, PRICE_RANGES, {"model": f"{run}/model", "ranges": f"{run}/ranges"})
+    return scored
 
 
 def predict_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for every eligible listing with the saved model (null price allowed)."""
+    trained(spark, data_dir)
     return RG.predict_price(saved_model(spark, data_dir), features_of(spark, data_dir))
 
 
@@ -229,8 +263,10 @@ def reload_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tomescope.plans import text as TX
 
+    if trained(spark, data_dir)["model"] not in _fitted:  # another session's
+        train_price_model(spark, data_dir)
     out, rows = trained(spark, data_dir), features_of(spark, data_dir)
-    before = RG.predict_price(out["fitted"], rows).withColumnRenamed("predicted", "predicted_before")
+    before = RG.predict_price(_fitted[out["model"]], rows).withColumnRenamed("predicted", "predicted_before")
     run = new_run_dir(spark, "reload_price_model")
     vocabularies = TX.vocabularies_of(spark, data_dir)
     loaded = write_table(vocabularies, f"{run}/vocabularies")
@@ -451,8 +487,8 @@ def unused_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_dependence(spark: SparkSession, data_dir: str, max_volumes: int = 45) -> DataFrame:
     """Predictions on the baseline listing while one feature varies at a time."""
-    model = saved_model(spark, data_dir)
     train, _ = split_frames(spark, data_dir)
+    model = saved_model(spark, data_dir)
     base = baseline_row(spark, data_dir)
     countries = FT.category_levels(train, "seller_location")
     cases = (

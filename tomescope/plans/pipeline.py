@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomescope.plans import facts as FA
 from tomescope.plans import modeling as MD
+from tomescope.sources.saved import save_record
 from tomescope.sources.tables import new_run_dir
 
 
@@ -18,5 +19,5 @@ def refresh_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     metadata = facts.select(*MD.METADATA)
     features = MD.FT.price_features(FA.eligible(facts))
     out = MD.train_and_evaluate(spark, features, metadata, run)
-    MD.remember_model(spark, data_dir, out)
+    save_record(spark, data_dir, MD.PRICE_MODEL, out)
     return spark.read.json(f"{run}/metrics")

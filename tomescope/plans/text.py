@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +10,10 @@ from tomescope.operators import evaluation as EV
 from tomescope.operators import features as FT
 from tomescope.operators import text_features as TF
 from tomescope.plans.facts import listing_analysis, listing_facts
-from tomescope.sources.tables import input_version, table_path, new_run_dir, read_table, work_root, write_table
+from tomescope.sources.saved import current_model, is_trained, save_record
+from tomescope.sources.tables import new_run_dir, read_table, write_table
 
-_classifiers: dict[str, dict] = {}
+RISK_CLASSIFIER = "risk_classifier"
 
 
 def classifier_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,19 +176,20 @@ HISTORY_SCHEMA = (
 )
 
 
-def trained_classifier(spark: SparkSession, data_dir: str) -> dict:
-    key = input_version(spark, table_path(data_dir, "raw_listings"))
-    if key not in _classifiers:
-        _classifiers[key] = train_classifier(spark, data_dir, f"{work_root(spark)}/risk_classifier/{key}")
-    return _classifiers[key]
+def trained_classifier(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Output locations of the classifier fitted on the present raw listings, which is
+    trained first where no session has done so."""
+    if not is_trained(spark, data_dir, RISK_CLASSIFIER):
+        train_risk_classifier(spark, data_dir)
+    return current_model(spark, data_dir, RISK_CLASSIFIER)
 
 
 def train_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "train_risk_classifier")
-    out = train_classifier(spark, data_dir, run)
-    _classifiers[input_version(spark, table_path(data_dir, "raw_listings"))] = out
+    out = train_classifier(spark, data_dir, new_run_dir(spark, "train_risk_classifier"))
+    history = out.pop("history")
+    save_record(spark, data_dir, RISK_CLASSIFIER, out)
     cols = [c.split()[0] for c in HISTORY_SCHEMA.split(", ")]
-    return spark.createDataFrame([tuple(h[c] for c in cols) for h in out["history"]], HISTORY_SCHEMA)
+    return spark.createDataFrame([tuple(h[c] for c in cols) for h in history], HISTORY_SCHEMA)
 
 
 def score_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ state) and keeps, per listing, the scores of the row with the greatest
 row per listing.  Each micro-batch's changed rows are merged into a versioned
 current table, and listings whose risk category changed are appended to a
 change log as they occur.
+
+``risk_change_stream`` logs every change of category in the order of ``update_id``,
+which may not be the order of arrival.  It lands the scores of each micro-batch, and
+derives the log from all landed scores, so late updates move the changes around them.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 from tomescope.functions import columns as C
 from tomescope.functions import patterns as P
 from tomescope.operators import analysis as A
+from tomescope.operators import history as H
 from tomescope.operators import staging as S
 from tomescope.operators import upsert as U
 from tomescope.sources.schemas import LISTING_UPDATES
@@ -85,7 +90,7 @@ def score_update_rows(updates: DataFrame, rules: P.RiskRules = P.DEFAULT_RULES)
     staging would drop (null or merchandise title) get null scores."""
     rows = updates.filter(F.col("item_id").isNotNull())
     norm = rows.select(
-        "item_id", "update_id",
+        "item_id", "update_id", "fetched_at",
         F.when(F.col("price") > 0, F.col("price")).alias("price"),
         F.trim("title").alias("title"),
         F.upper(F.trim("currency")).alias("currency"),
@@ -98,7 +103,7 @@ def score_update_rows(updates: DataFrame, rules: P.RiskRules = P.DEFAULT_RULES)
     scored = A.build_analysis(staged, rules)
     dropped = F.col("title").isNull() | F.coalesce(C.is_merchandise(F.col("title"), rules), F.lit(False))
     return scored.select(
-        "item_id", "update_id",
+        "item_id", "update_id", "fetched_at",
         *[F.when(~dropped, F.col(c)).alias(c) for c in SCORE_COLUMNS],
     )
 
@@ -148,3 +153,26 @@ def risk_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trig
     )
     query.awaitTermination()
     return table
+
+
+def risk_change_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trigger: int | None = None) -> VersionedTable:
+    """Scores the landed feed until it is consumed, then publishes the log of category changes.
+
+    A replayed micro-batch overwrites its own scores.  Readers see a complete log or
+    the one before."""
+    table, scores = VersionedTable(spark, f"{out_dir}/category_changes"), f"{out_dir}/scores"
+
+    def land(micro: DataFrame, epoch_id: int) -> None:
+        micro.write.mode("overwrite").parquet(f"{scores}/epoch={epoch_id}")
+
+    scored = score_update_rows(feed_stream(spark, feed_dir, files_per_trigger))
+    query = (
+        scored.select("item_id", "update_id", "fetched_at", "total_risk_score", "risk_category")
+        .writeStream.foreachBatch(land)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    table.publish(H.category_changes(spark.read.parquet(scores)), batch_id=None)
+    return table
