@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tomescope.models import regression as RG
@@ -138,11 +139,20 @@ def test_clean_text_pair(spark):
 def test_sorted_rank_matches_python(spark):
     words = ["b", "ab", "a", "zz", "é", "abc", "b b", "B"]
     df = spark.createDataFrame([("f", w) for w in words], "field string, term string")
-    got = {r["term"]: r["_rank"] for r in TF.sorted_rank(df, "term", ["field"], prefix_chars=1).collect()}
+    got = {r["term"]: r["_rank"] for r in TF.sorted_rank(df.repartition(3), "term", ["field"]).collect()}
     expected = {w: i for i, w in enumerate(sorted(words, key=lambda s: s.encode("utf-8")))}
     assert got == expected
 
 
+def test_sorted_rank_of_a_common_prefix(spark):
+    """Thousands of values that begin alike are spread over partitions and still ranked exactly."""
+    df = spark.range(20_000).select(F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("field"), F.format_string("same %06d", "id").alias("term"))
+    found = TF.sorted_rank(df.repartition(8), "term", ["field"])
+    within = F.row_number().over(Window.partitionBy("field").orderBy("term")) - 1
+    assert found.withColumn("want", within).filter("_rank <> want").isEmpty()
+    assert {tuple(r) for r in found.select("field", "_group_rows").distinct().collect()} == {("a", 6667), ("b", 13333)}
+
+
 def test_histogram_covers_all_rows(spark):
     df = spark.createDataFrame([("m", float(v)) for v in [1, 2, 2, 3, 10]], "measure string, v double")
     bins = PR.histogram(df, "measure", "v", 4).orderBy("bin").collect()

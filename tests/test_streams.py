@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tomescope.operators import upsert as U
@@ -75,6 +78,32 @@ def test_stream_upsert_keeps_every_file_of_a_split_batch(spark, tmp_path):
     assert {r["item_id"] for r in table.read().collect()} == set("abcde")
 
 
+def test_compaction_changes_nothing(spark, tmp_path, monkeypatch):
+    """Late and repeated updates count alike before and after deltas are compacted."""
+    rows = [row(i, 1 + i // 4, item, f"Saga Vol {i}", f"{i}.50") for i, item in enumerate("abcabdaebaca" * 2, start=1)]
+    pick = random.Random(6)
+    pick.shuffle(rows)
+    for i, r in enumerate(rows):
+        spark.createDataFrame([r, r], LISTING_UPDATES).write.parquet(str(tmp_path / "landing" / f"part={i:02d}"))
+    expected = U.apply_updates(raw(spark), spark.createDataFrame(rows, LISTING_UPDATES))
+    monkeypatch.setattr(LS, "DELTAS", 5)
+    real, calls = LS.VersionedTable.publish, []
+
+    def stops_once(self, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return real(self, *args, **kwargs)
+
+    monkeypatch.setattr(LS.VersionedTable, "publish", stops_once)
+    arguments = spark, raw(spark), str(tmp_path / "landing"), str(tmp_path / "out")
+    with pytest.raises(StreamingQueryException):
+        LS.upsert_stream(*arguments, files_per_trigger=1)
+    got = LS.upsert_stream(*arguments, files_per_trigger=1).read()
+    assert len(calls) > 3
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 def test_risk_stream_keeps_latest_scores(spark, tmp_path):
     land(spark, FEED, str(tmp_path / "landing"))
     out = str(tmp_path / "out")

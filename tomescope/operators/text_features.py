@@ -14,6 +14,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tomescope.sources.tables import new_run_dir, write_table
+
 FIELDS = ("title", "description")
 MAX_FEATURES = {"title": 2000, "description": 3000}
 MIN_DF = 2
@@ -157,10 +159,14 @@ def fit_vocabulary(analyzed: DataFrame, max_features: dict[str, int] | None = No
 
 
 def tfidf(analyzed: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Known terms weighted ``count * idf`` and L2-normalised per (item_id, field)."""
-    counts = term_counts(analyzed)
+    """Known terms weighted ``count * idf`` and L2-normalised per (item_id, field).
+
+    Unknown terms go before anything is shuffled, and one shuffle serves both the
+    counts and the norms."""
     vocab = F.broadcast(vocabulary.select("field", "term", "idx", "idf"))
-    raw = counts.join(vocab, ["field", "term"]).withColumn("_w", F.col("tf") * F.col("idf"))
+    known = analyzed.select("item_id", "field", F.explode("terms").alias("term")).join(vocab, ["field", "term"])
+    counts = known.repartition("item_id", "field").groupBy("item_id", "field", "term", "idx", "idf").agg(F.count(F.lit(1)).alias("tf"))
+    raw = counts.withColumn("_w", F.col("tf") * F.col("idf"))
     per_row = Window.partitionBy("item_id", "field")
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(per_row))
     return raw.select("item_id", "field", "term", "idx", (F.col("_w") / norm).alias("weight"))
@@ -212,25 +218,27 @@ def oov_rate(analyzed: DataFrame, vocabulary: DataFrame, fields: tuple[str, ...]
     )
 
 
-def sorted_rank(df: DataFrame, col: str, by: list[str], prefix_chars: int = 3) -> DataFrame:
+def sorted_rank(df: DataFrame, col: str, by: list[str]) -> DataFrame:
     """Adds ``_rank`` (0-based position of ``col`` in ascending byte order within
-    ``by``) and ``_group_rows`` without a global sort: rows are bucketed by the
-    first characters of ``col``, whose order agrees with the order of the whole
-    text; bucket offsets are running sums over the small bucket table."""
-    bucketed = df.withColumn("_bucket", F.substring(col, 1, prefix_chars))
-    sizes = bucketed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *by, "_bucket",
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_rows").over(Window.partitionBy(*by)).alias("_group_rows"),
+    ``by``) and ``_group_rows``.
+
+    Rows are sorted in range partitions of even size, so a common beginning of many
+    values does not fill one task.  A row's rank is its place in the partition plus
+    the rows of its group in the partitions before, a table with one row per group
+    and partition.  The sorted rows are written to the work folder.
+    """
+    placed = df.repartitionByRange(*by, col).sortWithinPartitions(*by, col).withColumns(
+        {"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}
     )
-    inside = Window.partitionBy(*by, "_bucket").orderBy(col)
-    return (
-        bucketed.join(offsets, [*by, "_bucket"])
-        .withColumn("_rank", F.col("_offset") + F.row_number().over(inside) - 1)
-        .drop("_bucket", "_offset")
+    placed = write_table(placed, f"{new_run_dir(df.sparkSession, 'sorted_rank')}/placed")
+    parts = placed.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *by, "_part", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy(*by)).alias("_group_rows"),
     )
+    ranked = placed.join(F.broadcast(offsets), [*by, "_part"])
+    return ranked.withColumn("_rank", F.col("_offset") + F.col("_at")).drop("_part", "_at", "_offset")
 
 
 def oov_breakdown(oov: DataFrame, sample: int = 40, fields: tuple[str, ...] = FIELDS) -> DataFrame:

@@ -65,6 +65,20 @@ def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_batch(table, collapsed.select("item_id", "row.*", "first.fetched_at"), keyless_updates(updates))
 
 
+def essential_updates(updates: DataFrame) -> DataFrame:
+    """The updates that ``apply_updates`` can still need, whatever arrives later.
+
+    Per listing these are its newest update and the one it was created with, and of
+    updates without an id one per ``update_id``.
+    """
+    row = F.struct(*updates.columns)
+    newest = F.max_by(row, F.struct("batch_id", "update_id"))
+    created = F.max_by(row, F.struct(-F.col("batch_id"), F.col("update_id")))
+    listed = updates.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.array(newest, created).alias("rows"))
+    kept = listed.select(F.explode("rows").alias("row")).select("row.*")
+    return kept.unionByName(updates.filter(F.col("item_id").isNull()).dropDuplicates(["update_id"]))
+
+
 def apply_crawls(table: DataFrame, parsed: DataFrame) -> DataFrame:
     """Merges the parsed documents of any number of crawls in one step.
 

@@ -445,11 +445,9 @@ def node_table(spark: SparkSession, model_path: str) -> DataFrame:
     return spark.read.parquet(f"{model_path}/stages/*_GBTRegressor_*/data")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_of(nodes: DataFrame, names: list[str]) -> DataFrame:
     """Per named feature: mean split gain, split count and mean rows covered, each
     as a percentage of its total over features, sorted by gain."""
-    nodes = node_table(spark, trained(spark, data_dir)["model"])
-    names = FT.feature_names(model_levels(spark, data_dir))
     splits = nodes.filter(F.col("nodeData.leftChild") >= 0).select(
         F.col("nodeData.split.featureIndex").alias("feature_index"),
         F.col("nodeData.gain").alias("gain"),
@@ -477,14 +475,24 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unused_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature contributes to the saved price model."""
     nodes = node_table(spark, trained(spark, data_dir)["model"])
-    names = FT.feature_names(model_levels(spark, data_dir))
+    return importance_of(nodes, FT.feature_names(model_levels(spark, data_dir)))
+
+
+def unused_of(nodes: DataFrame, names: list[str]) -> DataFrame:
+    """The named features that no tree splits on."""
     used = nodes.filter(F.col("nodeData.leftChild") >= 0).select(F.col("nodeData.split.featureIndex").alias("feature_index"))
-    all_features = spark.createDataFrame(list(enumerate(names)), "feature_index int, feature string")
+    all_features = nodes.sparkSession.createDataFrame(list(enumerate(names)), "feature_index int, feature string")
     return all_features.join(used.distinct(), "feature_index", "left_anti").orderBy("feature")
 
 
+def unused_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    nodes = node_table(spark, trained(spark, data_dir)["model"])
+    return unused_of(nodes, FT.feature_names(model_levels(spark, data_dir)))
+
+
 def partial_dependence(spark: SparkSession, data_dir: str, max_volumes: int = 45) -> DataFrame:
     """Predictions on the baseline listing while one feature varies at a time."""
     train, _ = split_frames(spark, data_dir)

@@ -7,7 +7,8 @@ stopped query resumes after the last committed micro-batch.
 ``upsert_stream`` keeps the base table and appends each micro-batch as a small
 delta; a reader merges both in one aggregate whose result does not depend on how
 the feed was cut into files and micro-batches.  A replayed micro-batch overwrites
-its own delta.
+its own delta.  After every ``DELTAS`` micro-batches their deltas are compacted to the
+updates that still matter, so readers never meet more than a few hundred deltas.
 
 ``risk_stream`` scores every update row with the listing rules (row-local, no
 state) and keeps, per listing, the scores of the row with the greatest
@@ -24,6 +25,7 @@ derives the log from all landed scores, so late updates move the changes around
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,20 +50,50 @@ def feed_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int | Non
     return reader.parquet(feed_dir)
 
 
+#: Micro-batches whose deltas are compacted together.
+DELTAS = 200
+
+
 @dataclass(frozen=True)
 class UpsertedListings:
-    """A base table and the deltas that a stream has landed on it."""
+    """A base table and the deltas that a stream has landed on it.
+
+    Deltas lie in generations of ``DELTAS`` micro-batches.  ``compacted`` is a
+    versioned table of the updates that still matter up to a generation, which its
+    commit log names.  A compaction that stops half way leaves the former version and
+    all its deltas in place.
+    """
 
     spark: SparkSession
     root: str
 
+    def delta_path(self, epoch_id: int) -> str:
+        return f"{self.root}/deltas/generation={epoch_id // DELTAS}/epoch={epoch_id}"
+
+    def updates(self, last: int | None = None) -> DataFrame | None:
+        """All updates that still matter, up to a generation if one is given; None before any has arrived."""
+        compacted = VersionedTable(self.spark, f"{self.root}/compacted")
+        known = compacted.current()
+        parts = [] if known is None else [compacted.read()]
+        generation = 0 if known is None else known.batch_id + 1
+        while last is None or generation <= last:
+            try:
+                parts.append(self.spark.read.parquet(f"{self.root}/deltas/generation={generation}").drop("epoch"))
+            except AnalysisException:  # nothing has arrived yet
+                break
+            generation += 1
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def compact(self, generation: int) -> None:
+        """Compacts all deltas up to a complete generation, unless that has been done."""
+        compacted = VersionedTable(self.spark, f"{self.root}/compacted")
+        known, updates = compacted.current(), self.updates(generation)
+        if updates is not None and (known is None or known.batch_id < generation):
+            compacted.publish(U.essential_updates(updates), batch_id=generation)
+
     def read(self) -> DataFrame:
-        base = self.spark.read.parquet(f"{self.root}/base")
-        try:
-            deltas = self.spark.read.parquet(f"{self.root}/deltas").drop("epoch")
-        except AnalysisException:  # nothing has arrived yet
-            return base
-        return U.apply_updates(base, deltas)
+        base, updates = self.spark.read.parquet(f"{self.root}/base"), self.updates()
+        return base if updates is None else U.apply_updates(base, updates)
 
 
 def upsert_stream(spark: SparkSession, raw: DataFrame, feed_dir: str, out_dir: str,
@@ -72,7 +104,9 @@ def upsert_stream(spark: SparkSession, raw: DataFrame, feed_dir: str, out_dir: s
     raw.select(*U.TABLE_COLUMNS).write.mode("ignore").parquet(f"{table.root}/base")
 
     def land(micro: DataFrame, epoch_id: int) -> None:
-        micro.write.mode("overwrite").parquet(f"{table.root}/deltas/epoch={epoch_id}")
+        if epoch_id and epoch_id % DELTAS == 0:
+            table.compact(epoch_id // DELTAS - 1)
+        micro.write.mode("overwrite").parquet(table.delta_path(epoch_id))
 
     query = (
         feed_stream(spark, feed_dir, files_per_trigger)
