@@ -10,8 +10,12 @@ a window of the document starts.
 Fingerprints within a Hamming distance of ``RADIUS`` are found by cutting them
 into three blocks: one block differs in at most one bit.  All such variants of the
 items' blocks are looked up by the documents' blocks.  A candidate is then
-verified on the weighted five-word shingles of the item and of the equally long
-passage in the document; a shingle weighs as much as it has characters.
+verified on the weighted five-word shingles of the item and of the passage in the
+document; a shingle weighs as much as it has characters.  Inserted and deleted words
+make the passage longer or shorter than the item, so it reaches from the first to the
+last of the item's shingles found thereabouts.
+
+Items of fewer than eleven words are found by their exact word sequence.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ BLOCKS = ((0, 22), (22, 21), (43, 21))
 ITEMS_AT_ONCE = 200
 SHINGLE = 5
 WINDOW = 9
+#: Items of so many words have fingerprints.
+FINGERPRINTED = 11
 
 
 def _majority(values: Column, i: Column, apart: int) -> Column:
@@ -62,16 +68,52 @@ def _variants(fingerprint: Column, k: int) -> Column:
     )
 
 
+def all_shingles(tokens: Column, size: int = SHINGLE) -> Column:
+    starts = F.when(F.size(tokens) >= size, F.sequence(F.lit(1), F.size(tokens) - size + 1))
+    found = F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, size), " "))
+    return F.coalesce(found, F.array().cast("array<string>"))
+
+
 def shingles(tokens: Column) -> Column:
-    starts = F.when(F.size(tokens) >= SHINGLE, F.sequence(F.lit(1), F.size(tokens) - SHINGLE + 1))
-    found = F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, SHINGLE), " "))
-    return F.array_distinct(F.coalesce(found, F.array().cast("array<string>")))
+    return F.array_distinct(all_shingles(tokens))
+
+
+def passage_shingles(tokens: Column, at: Column, item: Column, wanted: Column) -> Column:
+    """``start`` and distinct ``shingles`` of the passage around word ``at`` that begins and ends with ``wanted`` ones."""
+    slack = (F.size(item) / 20).cast("int") + 2
+    begin = F.greatest(at - slack, F.lit(0))
+    near = F.slice(tokens, begin + 1, F.greatest(at + F.size(item) + slack - begin, F.lit(0)))
+
+    def trimmed(found: Column) -> Column:
+        hits = F.filter(F.transform(found, lambda s, i: F.when(F.array_contains(wanted, s), i)), lambda i: i.isNotNull())
+        return bound(
+            hits,
+            lambda h: F.struct(
+                (begin + F.coalesce(F.array_min(h), F.lit(0))).alias("start"),
+                F.array_distinct(
+                    F.slice(found, F.coalesce(F.array_min(h), F.lit(0)) + 1, F.coalesce(F.array_max(h) - F.array_min(h) + 1, F.lit(0)))
+                ).alias("shingles"),
+            ),
+        )
+
+    return bound(all_shingles(near), trimmed)
 
 
 def weight(found: Column) -> Column:
     return F.aggregate(found, F.lit(0).cast("long"), lambda total, s: total + F.length(s))
 
 
+def find_phrases(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where documents (``doc_id``, ``tokens``) first hold an item's exact words (``item``), for items of few words."""
+    found = None
+    for (n,) in items.select(F.size("item")).distinct().orderBy(F.size("item")).collect():  # fewer than FINGERPRINTED
+        phrases = docs.select("doc_id", F.posexplode(all_shingles(F.col("tokens"), n)).alias("at_word", "phrase"))
+        wanted = items.filter(F.size("item") == n).select("item_id", F.array_join("item", " ").alias("phrase"))
+        some = phrases.join(wanted, "phrase").groupBy("doc_id", "item_id").agg(F.min("at_word").alias("at_word"))
+        found = some if found is None else found.union(some)
+    return found
+
+
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -83,8 +125,8 @@ def find_benchmark_items(
     """One row per item found in a document: ``doc_id``, ``item_id``, ``at_word`` and ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``.  Words are compared in lower case.
-    Items of fewer than eleven words are too short to tell a leak from a common
-    phrase and are never found; neither are items in null or empty texts.  Items
+    Items of fewer than five words have no shingle and are never found; nothing is
+    found in null or empty texts.  Items
     are looked up in groups of ``ITEMS_AT_ONCE``, whatever the size of the
     benchmark, and an item that repeats in a document is reported once, where it
     is most similar.  The result is written to the shared work folder.
@@ -92,7 +134,8 @@ def find_benchmark_items(
     spark = docs.sparkSession
     folder = new_run_dir(spark, "benchmark_items")
     tokens = words(F.lower(F.col(text_col)))
-    items = benchmark.select("item_id", words(F.lower("text")).alias("item")).filter(F.size("item") >= 11)
+    every = benchmark.select("item_id", words(F.lower("text")).alias("item")).filter(F.size("item") >= SHINGLE)
+    items = every.filter(F.size("item") >= FINGERPRINTED)
 
     starts = F.sequence(F.lit(0), F.size("item") - WINDOW)
     placed = items.select("item_id", F.explode(starts).alias("start"), "item").select(
@@ -127,21 +170,10 @@ def find_benchmark_items(
     compared = (
         texts.join(by_doc, "doc_id")
         .select("doc_id", words(F.lower("__text")).alias("tokens"), "found")
-        .select(
-            "doc_id",
-            F.explode(
-                F.transform(
-                    "found",
-                    lambda c: F.struct(
-                        c["item_id"].alias("item_id"),
-                        c["at_word"].alias("at_word"),
-                        shingles(c["item"]).alias("a"),
-                        shingles(F.slice("tokens", F.greatest(c["at_word"], F.lit(0)) + 1, F.size(c["item"]))).alias("b"),
-                    ),
-                )
-            ).alias("c"),
-        )
-        .select("doc_id", "c.*")
+        .select("doc_id", "tokens", F.explode("found").alias("c"))
+        .select("doc_id", "c.item_id", "tokens", "c.at_word", "c.item", shingles(F.col("c.item")).alias("a"))
+        .select("doc_id", "item_id", "a", passage_shingles(F.col("tokens"), F.col("at_word"), F.col("item"), F.col("a")).alias("p"))
+        .select("doc_id", "item_id", "a", F.col("p.start").alias("at_word"), F.col("p.shingles").alias("b"))
     )
     similarity = weight(F.array_intersect("a", "b")) / weight(F.array_union("a", "b"))
     best = (
@@ -150,4 +182,6 @@ def find_benchmark_items(
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("similarity", (-F.col("at_word")).alias("before"))).alias("m"))
     )
-    return best.select("doc_id", "item_id", (-F.col("m.before")).alias("at_word"), "m.similarity")
+    best = best.select("doc_id", "item_id", (-F.col("m.before")).alias("at_word"), "m.similarity")
+    exact = find_phrases(docs.select(F.col(id_col).alias("doc_id"), tokens.alias("tokens")), every.filter(F.size("item") < FINGERPRINTED))
+    return best if exact is None else best.union(exact.withColumn("similarity", F.lit(1.0)))

@@ -13,6 +13,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tomescope.llm.url_filter import host_of
 from tomescope.session import ship_package
+from tomescope.sources.tables import new_run_dir, write_table
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"|<[!?][^<>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -34,6 +36,12 @@ BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th blockquote pre hr address figcaption details summary".split()
 )
 SKIPPED = frozenset("nav header footer aside form menu dialog".split())
+#: Some pages wrap everything in a form, or never close a menu.  Then these hold the running text.
+WRAPPERS = frozenset("nav form".split())
+#: Blocks that hold further blocks, but do not count as containers of an article.
+LISTS = frozenset("ul ol dl table".split())
+#: A host and its path take about 200 bytes.
+HOSTS_AT_ONCE = 500_000
 #: Blocks of so many characters are running text, not labels or links.
 RUNNING = 80
 #: Elements that hold the page or its article, whatever their names say about the layout.
@@ -58,17 +66,29 @@ def is_furniture(name: str) -> bool:
     return any(map(FURNITURE.fullmatch, parts)) and all(FURNITURE.fullmatch(p) or WHICH.fullmatch(p) for p in parts)
 
 
-def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """The path of the container and the text of each block, in page order, without page furniture."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path, skipped
+@dataclass(frozen=True)
+class Element:
+    tag: str
+    path: str
+    hidden: bool  # page furniture
+    wrapped: bool  # inside a menu or form
+
+
+def blocks(page: str) -> list[tuple[str, str]]:
+    """The path of the container and the text of each block, in page order, without page furniture.
+
+    Menus and forms are furniture, unless they hold most of the page's running text.
+    """
+    stack = [Element("", "", False, False)]
+    found: list[tuple[str, str, bool]] = []
     text: list[str] = []
-    at = 0
+    at, hidden = 0, False  # whether the present block itself is furniture
 
-    def finished() -> Iterator[tuple[str, str]]:
+    def finish() -> None:
         said = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if said and not (stack and stack[-1][2]):
-            yield (stack[-1][1] if stack else ""), said
+        if said and not (hidden or stack[-1].hidden):
+            found.append((stack[-1].path, said, stack[-1].wrapped))
 
     for m in TAG.finditer(page):
         text.append(page[at : m.start()])
@@ -78,21 +98,29 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             text.append(" ")
         if tag not in BLOCKS:
             continue
-        yield from finished()
-        if tag not in CONTAINERS:
-            continue
+        finish()
+        hidden = False
         if m[2]:
-            if any(s[0] == tag for s in stack):
-                while stack.pop()[0] != tag:
+            if tag in CONTAINERS | LISTS and any(e.tag == tag for e in stack):
+                while stack.pop().tag != tag:
                     pass
             continue
         names = " ".join("".join(found) for found in NAMES.findall(m[4])).split()
-        general = ".".join([tag, *sorted({re.sub(r"\d+", "0", n.lower()) for n in names})])
-        parent, skipped = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-        skipped = skipped or tag in SKIPPED or (tag not in NEVER_SKIPPED and any(map(is_furniture, names)))
-        stack.append((tag, f"{parent}/{general}", skipped))
+        named = tag not in NEVER_SKIPPED and any(map(is_furniture, names))
+        outer = stack[-1]
+        if tag in LISTS:
+            stack.append(Element(tag, outer.path, outer.hidden or named, outer.wrapped))
+        elif tag in CONTAINERS:
+            general = ".".join([tag, *sorted({re.sub(r"\d+", "0", n.lower()) for n in names})])
+            title = tag == "header" and any(e.tag == "article" for e in stack)  # an article's own header
+            furniture = named or (tag in SKIPPED - WRAPPERS and not title)
+            stack.append(Element(tag, f"{outer.path}/{general}", outer.hidden or furniture, outer.wrapped or tag in WRAPPERS))
+        else:
+            hidden = named
     text.append(page[at:])
-    yield from finished()
+    finish()
+    running = [sum(len(said) for _, said, inside in found if inside == wrapped and len(said) >= RUNNING) for wrapped in (False, True)]
+    return [(path, said) for path, said, wrapped in found if not wrapped or running[1] > running[0]]
 
 
 def densest(found: list[tuple[str, str]]) -> str:
@@ -110,19 +138,21 @@ def densest(found: list[tuple[str, str]]) -> str:
 def best_path(found: list[tuple[str, str]]) -> str:
     """The densest container, or the one around it that holds the whole article.
 
-    That is the outermost article element, else the main element.  Without either,
-    it is the outermost container with text of its own, such as title or lead; the
+    That is the outermost article element, else the main element; the main element also
+    if it has text beside the article, such as the title.  Without either, it is the outermost container with text of its own, such as title or lead; the
     page itself only counts if that is running text and not a label or link.
     """
     dense = densest(found)
     steps = dense.split("/")
     tags = [step.partition(".")[0] for step in steps]
-    for tag in ("article", "main"):
-        if tag in tags:
-            return "/".join(steps[: tags.index(tag) + 1])
     own: dict[str, int] = defaultdict(int)
     for path, said in found:
         own[path] = max(own[path], len(said))
+    if "main" in tags and own[main := "/".join(steps[: tags.index("main") + 1])]:
+        return main
+    for tag in ("article", "main"):
+        if tag in tags:
+            return "/".join(steps[: tags.index(tag) + 1])
     for i, tag in enumerate(tags[1:], 2):
         outer = "/".join(steps[:i])
         if own[outer] >= (RUNNING if tag in ("html", "body") else 1):
@@ -131,7 +161,7 @@ def best_path(found: list[tuple[str, str]]) -> str:
 
 
 def extract(page: str, path: str | None) -> str:
-    found = list(blocks(page))
+    found = blocks(page)
     for chosen in (path, best_path(found)):
         if chosen and (said := [t for p, t in found if p == chosen or p.startswith(f"{chosen}/")]):
             return "\n".join(said)
@@ -141,14 +171,16 @@ def extract(page: str, path: str | None) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
-    Null and empty pages have an empty text.  Pages without a host vote together.
+    Null and empty pages have an empty text.  Pages without a host vote together, and
+    repeated rows vote and are extracted one by one.  Pages stay where they are read: up
+    to ``HOSTS_AT_ONCE`` winning paths are sent to them.
     """
     ship_package(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [best_path(list(blocks(page))) for page in batch.column(1).to_pylist()]
+            paths = [best_path(blocks(page)) for page in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], names=["host", "path"])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,5 +193,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     winners = (
         votes.groupBy("host", "path").count().groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
     )
-    chosen = pages.join(winners, "host", "left").select("page_id", "url", "html", "path")
+    winners = write_table(winners, f"{new_run_dir(pages.sparkSession, 'main_text')}/paths")
+    few = winners.count() <= HOSTS_AT_ONCE
+    chosen = pages.join(F.broadcast(winners) if few else winners, "host", "left").select("page_id", "url", "html", "path")
     return chosen.mapInArrow(texts, "page_id long, url string, text string, n_chars long")
