@@ -72,6 +72,26 @@ def test_regressors_recover_a_known_price(priced, kind, tolerance):
     assert error < tolerance
 
 
+def test_thousands_of_countries(priced):
+    """Every country has its own place in the vector, and a model with all of them fits and predicts."""
+    many = priced.withColumn("country", F.explode(F.sequence(F.lit(1), F.lit(3000))))
+    many = many.withColumn("seller_location", F.format_string("%04d", "country")).drop("country")
+    many = many.filter(F.pmod(F.xxhash64("item_id", "seller_location"), F.lit(200)) == 0)
+    many = many.withColumn("item_id", F.concat("item_id", "seller_location"))
+    model = RG.fit_price_model(many, RG.ModelSettings(max_iter=2, max_depth=3))
+    found = RG.predict_price(model, many.union(many.limit(1).withColumn("seller_location", F.lit("never seen"))))
+    assert found.filter("predicted is null or predicted <= -1").isEmpty() and many.select("seller_location").distinct().count() > 2000
+
+
+def test_assembled_features(priced):
+    found = {r.item_id: r.features for r in RG.assembled_features(priced.filter("item_id in ('i0', 'i1', 'i2')")).collect()}
+    assert found == {  # USD; JP, US; four flags; title length and words, volumes, tier, condition
+        "i0": [1, 1, 0, 0, 0, 0, 0, 20, 4, 1, 1, 3],
+        "i1": [1, 0, 0, 0, 0, 0, 0, 21, 4, 2, 2, 3],
+        "i2": [1, 0, 1, 0, 0, 0, 0, 22, 4, 3, 2, 3],
+    }
+
+
 def test_model_comparisons_report_their_own_predictions(spark, priced, monkeypatch):
     """With a known prediction per kind, the reports hold the errors worked out here."""
     train, test = priced.filter("item_id < 'i2'"), priced.filter("item_id >= 'i2'")

@@ -15,7 +15,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -79,18 +78,12 @@ def fit_price_ranges(train: DataFrame, settings: RangeSettings = RangeSettings()
     train = train.filter(F.col(FT.TARGET) > -1)
     held = F.pmod(F.xxhash64("item_id"), F.lit(4)) == 0
     fit_rows, held_rows = train.filter(~held), train.filter(held)
-    levels, divisors = RG.fit_levels_and_divisors(train)
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=RG.LABEL, predictionCol=RG.LOG_PREDICTION, leafCol="_leaves",
         numTrees=settings.trees, maxDepth=settings.depth, minInstancesPerNode=settings.leaf_rows,
         featureSubsetStrategy="onethird", seed=settings.seed,
     )
-    stages = [
-        SQLTransformer(statement=RG.encoding_statement(levels, divisors)),
-        VectorAssembler(inputCols=RG.encoded_columns(levels), outputCol="features", handleInvalid="keep"),
-        forest,
-    ]
-    pipeline = Pipeline(stages=stages).fit(fit_rows)
+    pipeline = Pipeline(stages=[*RG.feature_stages(RG.fit_divisors(train)), forest]).fit(fit_rows)
     label = F.log1p(F.col(FT.TARGET).cast("double"))
     ends = F.percentile("label", F.array(F.lit(settings.low), F.lit(settings.high)))
     leaves = (

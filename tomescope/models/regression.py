@@ -3,15 +3,16 @@
 A fitted model is a ``PipelineModel`` of built-in stages, so it saves, loads and
 scores on executors without Python:
 
-1. a ``SQLTransformer`` that one-hot encodes currency and country against the
-   training levels (unseen or null gives zeros), casts flags to 0/1, divides the
-   numeric features by their training IQR (1 where the IQR is 0) and adds the
-   ``ln(1 + price)`` label;
-2. optionally a ``SQLTransformer`` of seeded random Fourier features, which turns
-   a linear model into an RBF-kernel regressor (Rahimi and Recht, 2007);
+1. a ``StringIndexer`` and a ``OneHotEncoder`` that turn currency and country into
+   sparse vectors (unseen or null gives zeros);
+2. a ``SQLTransformer`` that casts flags to 0/1, divides the numeric features by
+   their training IQR (1 where the IQR is 0) and adds the ``ln(1 + price)`` label;
 3. a ``VectorAssembler`` (categories, then flags, then numeric features);
 4. the regressor, fitted on the log label;
 5. a ``SQLTransformer`` that maps the prediction back with ``exp(x) - 1``.
+
+The RBF-kernel regressor is a linear model on seeded random Fourier features (Rahimi and
+Recht, 2007), which are worked out in SQL from one column per category.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from tomescope.operators import features as FT
 LABEL = "_log_price"
 LOG_PREDICTION = "_log_pred"
 PREDICTION = "predicted"
+LABEL_SQL = f"LN(1.0 + CAST(`{FT.TARGET}` AS DOUBLE)) AS {LABEL}"
 KINDS = ("gbt", "linear", "forest", "kernel")
 
 
@@ -62,17 +65,29 @@ def encoded_columns(levels: dict[str, list[str]]) -> list[str]:
     return [f"_f{i}" for i in range(len(FT.feature_names(levels)))]
 
 
-def encoding_statement(levels: dict[str, list[str]], divisors: dict[str, float], with_label: bool = True) -> str:
-    """SQL of stage 1: numbered feature columns in assembly order, plus the label."""
-    exprs = []
-    for c in FT.CATEGORICAL_FEATURES:
-        exprs += [f"CASE WHEN `{c}` = {_quote(v)} THEN 1.0 ELSE 0.0 END" for v in levels[c]]
-    exprs += [f"CAST(`{c}` AS DOUBLE) / {float(divisors[c])!r}" for c in FT.FLAG_FEATURES]
-    exprs += [f"CAST(`{c}` AS DOUBLE) / {float(divisors[c])!r}" for c in FT.NUMERIC_FEATURES]
-    cols = [f"{e} AS _f{i}" for i, e in enumerate(exprs)]
-    if with_label:
-        cols.append(f"LN(1.0 + CAST(`{FT.TARGET}` AS DOUBLE)) AS {LABEL}")
-    return "SELECT *, " + ", ".join(cols) + " FROM __THIS__"
+def scaled_features(divisors: dict[str, float]) -> list[str]:
+    """SQL of the flags and numeric features in assembly order; a feature without divisor stays as it is."""
+    return [f"CAST(`{c}` AS DOUBLE) / {float(divisors.get(c, 1.0))!r}" for c in FT.FLAG_FEATURES + FT.NUMERIC_FEATURES]
+
+
+def encoding_statement(levels: dict[str, list[str]], divisors: dict[str, float]) -> str:
+    """SQL of numbered feature columns in assembly order, categories included, plus the label."""
+    exprs = [f"CASE WHEN `{c}` = {_quote(v)} THEN 1.0 ELSE 0.0 END" for c in FT.CATEGORICAL_FEATURES for v in levels[c]]
+    cols = [f"{e} AS _f{i}" for i, e in enumerate(exprs + scaled_features(divisors))]
+    return f"SELECT *, {', '.join(cols)}, {LABEL_SQL} FROM __THIS__"
+
+
+def feature_stages(divisors: dict[str, float]) -> list:
+    """Stages that gather the features in the vector ``features`` and add the label."""
+    indexes, vectors = ([f"_{c}_{what}" for c in FT.CATEGORICAL_FEATURES] for what in ("index", "vector"))
+    scaled = [f"{e} AS _f{i}" for i, e in enumerate(scaled_features(divisors))]
+    return [
+        StringIndexer(inputCols=FT.CATEGORICAL_FEATURES, outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"),
+        # The last index is that of unknown values, which is dropped and leaves zeros.
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True),
+        SQLTransformer(statement=f"SELECT *, {', '.join(scaled)}, {LABEL_SQL} FROM __THIS__"),
+        VectorAssembler(inputCols=[*vectors, *(f"_f{i}" for i in range(len(scaled)))], outputCol="features", handleInvalid="keep"),
+    ]
 
 
 def fourier_statements(inputs: list[str], n_features: int, gamma: float, seed: int) -> tuple[list[str], list[str]]:
@@ -117,16 +132,14 @@ def regressor(settings: ModelSettings, label: str = LABEL):
     raise ValueError(f"unknown model kind {settings.kind!r}")
 
 
-def fit_levels_and_divisors(train: DataFrame) -> tuple[dict[str, list[str]], dict[str, float]]:
-    """Training levels of each category and IQR divisors of the scaled features."""
-    levels = {c: FT.category_levels(train, c) for c in FT.CATEGORICAL_FEATURES}
-    div_row = FT.iqr_divisors(train, FT.SCALED_FEATURES).collect()[0].asDict()
-    divisors = {c: float(v) if v is not None else 1.0 for c, v in div_row.items()}
-    return levels, divisors
+def fit_divisors(train: DataFrame) -> dict[str, float]:
+    """IQR divisors of the scaled features."""
+    row = FT.iqr_divisors(train, FT.SCALED_FEATURES).collect()[0].asDict()
+    return {c: float(v) if v is not None else 1.0 for c, v in row.items()}
 
 
 def fit_price_model(train: DataFrame, settings: ModelSettings = ModelSettings(), target: str = FT.TARGET,
-                    levels_and_divisors=None) -> PipelineModel:
+                    divisors: dict[str, float] | None = None) -> PipelineModel:
     """Fits the price pipeline on training rows only; ``target`` is the column the
     log label is built from (``price`` or ``price_per_volume``)."""
     # The label is ln(1 + target); a target at or below -1 (a reversed box-set
@@ -134,20 +147,24 @@ def fit_price_model(train: DataFrame, settings: ModelSettings = ModelSettings(),
     rows = train.filter(F.col(target).isNotNull() & (F.col(target) > -1))
     if target != FT.TARGET:
         rows = rows.withColumn(FT.TARGET, F.col(target))
-    levels, divisors = levels_and_divisors or fit_levels_and_divisors(rows)
-    encoded = encoded_columns(levels)
-    stages = [SQLTransformer(statement=encoding_statement(levels, divisors))]
-    inputs = encoded
+    divisors = divisors or fit_divisors(rows)
     if settings.kind == "kernel":
+        levels = {c: FT.category_levels(rows, c) for c in FT.CATEGORICAL_FEATURES}
+        encoded = encoded_columns(levels)
         gamma = 1.0 / max(len(encoded), 1)
-        stmts, inputs = fourier_statements(encoded, settings.rff_features, gamma, settings.seed)
-        stages += [SQLTransformer(statement=stmt) for stmt in stmts]
-    stages += [
-        VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
-        regressor(settings),
-        SQLTransformer(statement=f"SELECT *, EXP({LOG_PREDICTION}) - 1.0 AS {PREDICTION} FROM __THIS__"),
-    ]
-    return Pipeline(stages=stages).fit(rows)
+        statements, inputs = fourier_statements(encoded, settings.rff_features, gamma, settings.seed)
+        stages = [SQLTransformer(statement=s) for s in (encoding_statement(levels, divisors), *statements)]
+        stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
+    else:
+        stages = feature_stages(divisors)
+    back = SQLTransformer(statement=f"SELECT *, EXP({LOG_PREDICTION}) - 1.0 AS {PREDICTION} FROM __THIS__")
+    return Pipeline(stages=[*stages, regressor(settings), back]).fit(rows)
+
+
+def assembled_features(rows: DataFrame) -> DataFrame:
+    """Each row's unscaled feature vector as an array; the rows' own categories get a place each."""
+    model = Pipeline(stages=feature_stages({})).fit(rows)
+    return model.transform(rows).select("item_id", vector_to_array("features").alias("features"))
 
 
 def predict_price(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:

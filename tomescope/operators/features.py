@@ -184,17 +184,6 @@ def category_levels(df: DataFrame, column: str) -> list[str]:
     return [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column).collect()]
 
 
-def feature_vector(levels: dict[str, list[str]]) -> Column:
-    """One-hot categories (in the given level order), then flags, then numeric
-    features; a null or unseen category gives zeros in its block."""
-    parts = []
-    for c in CATEGORICAL_FEATURES:
-        parts += [F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in levels[c]]
-    parts += [F.col(c).cast("double") for c in FLAG_FEATURES]
-    parts += [F.col(c).cast("double") for c in NUMERIC_FEATURES]
-    return F.array(*parts)
-
-
 def feature_names(levels: dict[str, list[str]]) -> list[str]:
     names = [f"{c}_{v}" for c in CATEGORICAL_FEATURES for v in levels[c]]
     return names + FLAG_FEATURES + NUMERIC_FEATURES

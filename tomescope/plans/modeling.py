@@ -95,9 +95,7 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = priced_features(spark, data_dir)
-    levels = {c: FT.category_levels(rows, c) for c in FT.CATEGORICAL_FEATURES}
-    return rows.select("item_id", FT.feature_vector(levels).alias("features"))
+    return RG.assembled_features(priced_features(spark, data_dir))
 
 
 def baseline_row_of(rows: DataFrame) -> DataFrame:
@@ -363,14 +361,14 @@ def grid_scores(spark: SparkSession, data_dir: str, grid: dict | None = None, fo
         return _grids[key]
     folded = sized_for_fitting(FT.assign_folds(train, "item_id", folds))
     prepared = {
-        k: RG.fit_levels_and_divisors(folded.filter(F.col("fold") != k)) for k in range(1, folds + 1)
+        k: RG.fit_divisors(folded.filter(F.col("fold") != k)) for k in range(1, folds + 1)
     }
 
     def fit_one(job):
         c, k = job
         settings = RG.ModelSettings(kind="gbt", max_iter=trees, max_depth=c["max_depth"], step_size=c["learning_rate"],
                                     subsample=c["subsample"], colsample=c["colsample"], loss=c["loss"])
-        model = RG.fit_price_model(folded.filter(F.col("fold") != k), settings, levels_and_divisors=prepared[k])
+        model = RG.fit_price_model(folded.filter(F.col("fold") != k), settings, divisors=prepared[k])
         held = folded.filter(F.col("fold") == k)
         scored = RG.predict_price(model, held, keep=["price"]).select(F.col("price").alias("actual"), "predicted")
         mae = RG.regression_metrics(scored).collect()[0]["mae"]
