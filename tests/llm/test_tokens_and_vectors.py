@@ -150,7 +150,7 @@ def test_index_stops_early():
     random_state = np.random.default_rng(1)
     centres = random_state.normal(size=(16, 8))
     vectors = np.floor(256 * (centres[np.arange(4000) % 16] + random_state.normal(size=(4000, 8)) / 50))
-    codebooks = [hard._fit_codes(vectors[:, :4]), hard._fit_codes(vectors[:, 4:])]
+    codebooks = [hard._fit_codes(vectors[:, :4], 16), hard._fit_codes(vectors[:, 4:], 16)]
     index = hard.MultiIndex(np.arange(4000), np.zeros(4000), vectors, codebooks)
     best, visited = hard.Best(5, -np.inf, np.inf), 0
     for bound, cell in index.visit(vectors[0]):

@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from tomescope.session import ship_package
 from tomescope.sources.tables import new_run_dir, write_table
 
-#: Codes per half, and rows on which the codebooks are fitted.
-CODES, SAMPLE = 16, 4096
+#: Codes per half, and rows on which the codebooks are fitted.  Visiting a cell costs as
+#: much as scoring some hundred rows, so cells should not be smaller than that.
+CODES, SAMPLE = 6, 4096
 #: Anchors sent to every task at once, and rows that a task indexes at once.
 ANCHORS_AT_ONCE, ROWS_AT_ONCE = 20_000, 1 << 17
 
@@ -46,9 +47,9 @@ def _matrix(column: pa.Array, width: int | None, scale: int) -> np.ndarray:
     return out
 
 
-def _fit_codes(half: np.ndarray, rounds: int = 8) -> np.ndarray:
+def _fit_codes(half: np.ndarray, n: int = CODES, rounds: int = 8) -> np.ndarray:
     """Codes by k-means, starting from rows at even steps."""
-    codes = half[:: max(1, len(half) // CODES)][:CODES].copy()
+    codes = half[:: max(1, len(half) // n)][:n].copy()
     for _ in range(rounds):
         near = _nearest(half, codes)
         for k in range(len(codes)):
