@@ -78,25 +78,16 @@ def shingles(tokens: Column) -> Column:
     return F.array_distinct(all_shingles(tokens))
 
 
-def passage_shingles(tokens: Column, at: Column, item: Column, wanted: Column) -> Column:
-    """``start`` and distinct ``shingles`` of the passage around word ``at`` that begins and ends with ``wanted`` ones."""
-    slack = (F.size(item) / 20).cast("int") + 2
-    begin = F.greatest(at - slack, F.lit(0))
-    near = F.slice(tokens, begin + 1, F.greatest(at + F.size(item) + slack - begin, F.lit(0)))
-
-    def trimmed(found: Column) -> Column:
-        hits = F.filter(F.transform(found, lambda s, i: F.when(F.array_contains(wanted, s), i)), lambda i: i.isNotNull())
-        return bound(
-            hits,
-            lambda h: F.struct(
-                (begin + F.coalesce(F.array_min(h), F.lit(0))).alias("start"),
-                F.array_distinct(
-                    F.slice(found, F.coalesce(F.array_min(h), F.lit(0)) + 1, F.coalesce(F.array_max(h) - F.array_min(h) + 1, F.lit(0)))
-                ).alias("shingles"),
-            ),
-        )
-
-    return bound(all_shingles(near), trimmed)
+def trimmed(near: Column, wanted: Column) -> Column:
+    """``start`` and distinct ``shingles`` of the part of ``near`` that begins and ends with ``wanted`` ones."""
+    hits = F.filter(F.transform(near, lambda s, i: F.when(F.array_contains(wanted, s), i)), lambda i: i.isNotNull())
+    return bound(
+        hits,
+        lambda h: F.struct(
+            F.array_min(h).alias("start"),
+            F.array_distinct(F.slice(near, F.array_min(h) + 1, F.array_max(h) - F.array_min(h) + 1)).alias("shingles"),
+        ),
+    )
 
 
 def weight(found: Column) -> Column:
@@ -167,13 +158,21 @@ def find_benchmark_items(
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("__text"))
     # All candidates of a document are read from one row, so a long text is joined once.
     by_doc = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "at_word", "item")).alias("found"))
-    compared = (
-        texts.join(by_doc, "doc_id")
-        .select("doc_id", words(F.lower("__text")).alias("tokens"), "found")
-        .select("doc_id", "tokens", F.explode("found").alias("c"))
-        .select("doc_id", "c.item_id", "tokens", "c.at_word", "c.item", shingles(F.col("c.item")).alias("a"))
-        .select("doc_id", "item_id", "a", passage_shingles(F.col("tokens"), F.col("at_word"), F.col("item"), F.col("a")).alias("p"))
-        .select("doc_id", "item_id", "a", F.col("p.start").alias("at_word"), F.col("p.shingles").alias("b"))
+    def around(tokens: Column, c: Column) -> Column:
+        slack = (F.size(c["item"]) / 20).cast("int") + 2
+        begin = F.greatest(c["at_word"] - slack, F.lit(0))
+        end = F.greatest(c["at_word"] + F.size(c["item"]) + slack, begin)
+        return F.struct(
+            c["item_id"].alias("item_id"), begin.alias("begin"), shingles(c["item"]).alias("a"),
+            all_shingles(F.slice(tokens, begin + 1, end - begin)).alias("near"),
+        )
+
+    places = bound(words(F.lower("__text")), lambda tokens: F.transform("found", lambda c: around(tokens, c)))
+    placed = texts.join(by_doc, "doc_id").select("doc_id", F.explode(places).alias("c")).select("doc_id", "c.*")
+    # Most candidates share too little with the item, wherever the passage begins and ends.
+    likely = placed.filter(weight(F.array_intersect("near", "a")) * 100 >= percent * weight(F.col("a")))
+    compared = likely.select("doc_id", "item_id", "begin", "a", trimmed(F.col("near"), F.col("a")).alias("p")).select(
+        "doc_id", "item_id", "a", (F.col("begin") + F.col("p.start")).alias("at_word"), F.col("p.shingles").alias("b")
     )
     similarity = weight(F.array_intersect("a", "b")) / weight(F.array_union("a", "b"))
     best = (
