@@ -2,13 +2,15 @@
 
 Two zstandard dictionaries are built, one from good and one from bad labelled
 texts.  A text resembles the kind whose dictionary compresses it better.  The
-difference of the two sizes, relative to the text's length, and how well the text
-compresses at all, become a probability by logistic regression on further labelled
-texts.
+difference of the two sizes, over the square root of the text's length, is the only
+input of the score: logistic regression on further labelled texts turns it into the
+probability of a good text.
 """
 
 from __future__ import annotations
 
+import random
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,45 +23,58 @@ from tomescope.llm.shingles import texts
 from tomescope.session import ship_package
 
 DICTIONARY_BYTES = 100_000
-LEVEL = 3
+PIECE_BYTES = 200
+LEVEL = 12
+
+
+def dictionary_of(examples: list[bytes]) -> bytes:
+    """Pieces of all examples, as many from a long text as from a short one.
+
+    They start at places spread over the whole text, which its checksum picks.
+    """
+    each = max(1, DICTIONARY_BYTES // (PIECE_BYTES * max(1, len(examples))))
+    pieces = []
+    for text in examples:
+        pick = random.Random(zlib.crc32(text))
+        for _ in range(each):
+            at = pick.randrange(max(1, len(text) - PIECE_BYTES + 1))
+            pieces.append(text[at : at + PIECE_BYTES])
+    return b"\n".join(pieces)[-DICTIONARY_BYTES:]
 
 
 class CompressionModel:
     def __init__(self, good: bytes, bad: bytes) -> None:
         self.dictionaries = good, bad
-        self.weights, self.centre, self.spread = np.zeros(1), np.zeros(1), np.ones(1)
-
-    def features(self, batch: list[bytes]) -> np.ndarray:
-        raw = zstandard.DICT_TYPE_RAWCONTENT
-        good, bad = (
-            zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d, dict_type=raw), write_content_size=False)
-            for d in self.dictionaries
-        )
-        plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
-        sizes = np.array([[len(c.compress(t)) for c in (good, bad, plain)] for t in batch], dtype=float).reshape(-1, 3)
-        length = np.array([len(t) for t in batch], dtype=float) + 1
-        difference = (sizes[:, 1] - sizes[:, 0]) / (sizes[:, 0] + sizes[:, 1])
-        ratio = np.log(sizes[:, 2] / length)
-        return np.stack([difference, ratio, np.log(length), ratio * np.log(length), ratio**2, difference**2], axis=1)
-
-    def fit(self, batch: list[bytes], labels: np.ndarray, steps: int = 50) -> None:
-        """Logistic regression by Newton's method."""
-        x = self.features(batch)
-        self.centre, self.spread = x.mean(axis=0), x.std(axis=0) + 1e-9
-        x = np.column_stack([np.ones(len(x)), (x - self.centre) / self.spread])
-        w = np.zeros(x.shape[1])
+        self.intercept, self.slope = 0.0, 0.0
+
+    def differences(self, batch: list[bytes]) -> np.ndarray:
+        """How many bytes fewer the good dictionary needs, over the square root of the length."""
+        compressors = []
+        for content in self.dictionaries:
+            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(level=LEVEL)
+            compressors.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False))
+        sizes = np.array([[len(c.compress(t)) for c in compressors] for t in batch], dtype=float).reshape(-1, 2)
+        return (sizes[:, 1] - sizes[:, 0]) / np.sqrt([len(t) + 1 for t in batch])
+
+    def fit(self, batch: list[bytes], labels: np.ndarray, weights: np.ndarray, steps: int = 50) -> None:
+        """Weighted logistic regression by Newton's method."""
+        x = self.differences(batch)
+        spread = x.std() + 1e-9
+        x = np.column_stack([np.ones(len(x)), x / spread])
+        w = np.zeros(2)
         for _ in range(steps):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            slope = x.T @ (labels - p) - w
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope)
+            penalty = np.array([1e-6, 1.0])  # the intercept is free, so that the mean score is the share of good texts
+            gradient = x.T @ (weights * (labels - p)) - penalty * w
+            step = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + np.diag(penalty), gradient)
             w += step / max(1.0, np.abs(step).max())  # full steps overshoot where the labels are well separated
-        self.weights = w
+        self.intercept, self.slope = w[0], w[1] / spread
 
     def score(self, batch: list[bytes]) -> np.ndarray:
-        if len(self.weights) == 1:  # nothing was learned
+        if self.slope == 0:  # nothing was learned
             return np.full(len(batch), 0.5)
-        x = (self.features(batch) - self.centre) / self.spread
-        return 1 / (1 + np.exp(-np.clip(self.weights[0] + x @ self.weights[1:], -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * self.differences(batch), -30, 30)))
 
 
 def fit_compression_quality(
@@ -69,8 +84,12 @@ def fit_compression_quality(
 
     Of each label, at most ``per_label`` ids are chosen by hash, and of their texts
     those of at most ``max_bytes``: every third for the dictionaries, the others for
-    calibration.  The chosen ids are few enough to be sent to every task, so texts
-    are never shuffled.
+    calibration.  A dictionary holds ``DICTIONARY_BYTES`` of pieces from all over its
+    texts.  For calibration, each label weighs as much as its share of all labels.
+    The chosen ids are few enough to be sent to every task, so texts are never shuffled.
+
+    Null and empty texts and null labels are not learned from; repeated rows count
+    as often as they occur.  Without texts of both labels, every score is 0.5.
     """
     order = F.xxhash64("doc_id")
     some = [labels.filter(F.col("label") == label).orderBy(order, "doc_id").limit(per_label) for label in (0, 1)]
@@ -78,23 +97,21 @@ def fit_compression_quality(
     usable = docs.filter((F.octet_length("text") <= max_bytes) & (F.octet_length("text") > 0)).join(chosen, "doc_id")
     found = sorted(usable.select(order.alias("at"), "doc_id", "label", "text").collect())
     rows = [[r.text.encode() for r in found if r.label == label] for label in (0, 1)]
-    contents = []
-    for found in rows[::-1]:
-        # The end of a dictionary is cheapest to refer to; equal shares keep long texts from filling it.
-        source = found[::3]
-        share = max(200, DICTIONARY_BYTES // max(1, len(source)))
-        contents.append(b"\n".join(t[:share] for t in source)[-DICTIONARY_BYTES:])
-    model = CompressionModel(*contents)
+    model = CompressionModel(dictionary_of(rows[1][::3]), dictionary_of(rows[0][::3]))
     held = [[t for i, t in enumerate(found) if i % 3] for found in rows]
     if all(held):
-        model.fit(held[0] + held[1], np.repeat([0.0, 1.0], [len(held[0]), len(held[1])]))
+        totals = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
+        sizes = [len(found) for found in held]
+        shares = np.array([totals[label] / sizes[label] for label in (0, 1)]) * sum(sizes) / (totals[0] + totals[1])
+        model.fit(held[0] + held[1], np.repeat([0.0, 1.0], sizes), np.repeat(shares, sizes))
     return model
 
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for every row.
 
-    Null and empty texts are scored as texts of no length.
+    Null and empty texts are scored as texts of no length.  Repeated rows get equal
+    scores, an empty table gives an empty table, and other columns are not read.
     """
     ship_package(docs.sparkSession)
 
