@@ -79,6 +79,19 @@ def repeated_window_words(tokens: Column) -> Column:
     return bound(tokens, of_words)
 
 
+def is_notice(line: Column) -> Column:
+    """Whether notices make up at least half of a line's letters.
+
+    A sentence that only mentions one, such as a report on a privacy policy, is none.
+    """
+    notices = f"(?i){'|'.join(BOILERPLATE)}"
+
+    def letters(text: Column) -> Column:
+        return F.length(F.regexp_replace(text, r"\P{L}+", ""))
+
+    return line.rlike(notices) & (2 * letters(F.regexp_replace(line, notices, "")) <= letters(line))
+
+
 def line_passes(line: Column) -> Column:
     """Whether one line reads as prose.  Blank lines pass.
 
@@ -90,8 +103,7 @@ def line_passes(line: Column) -> Column:
     bars = F.size(F.split(line, r"[|»›•]", -1)) - 1
     noisy = line.rlike("[#*$%&~^=!]{2}") & (noise * 5 > n_words)
     navigation = line.rlike(r"[|»›•]") & (bars >= 2) & (bars * 8 > n_words)
-    notice = (F.length(line) <= 200) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return ~(noisy | navigation | notice)
+    return ~(noisy | navigation | is_notice(line))
 
 
 def quality_rules(
