@@ -19,6 +19,9 @@ from tomescope.llm.expressions import bound
 from tomescope.sources.tables import new_run_dir, write_table
 
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "host_parts", "hyphens", "suffix_urls", "suffix_blocked"]
+FOLDS = 5
+#: Statistics of up to so many suffixes, a few MB, are sent to every task.
+BROADCAST_SUFFIXES = 50_000
 
 
 def _after_scheme(url: Column) -> Column:
@@ -64,15 +67,45 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
+def with_suffix_statistics(judged: DataFrame) -> DataFrame:
+    """Adds ``suffix_urls`` and ``suffix_blocked``, what is known of a host's last part.
+
+    The share that rules block under a suffix would give away the label of the URLs it
+    was counted on.  Hosts are therefore dealt into ``FOLDS`` parts, and a URL with a
+    rule gets the share of the other parts.
+    """
+    judged = judged.withColumn("fold", F.pmod(F.xxhash64("host"), F.lit(FOLDS)))
+    counts = [F.count("*").alias("urls"), F.count("ruled").alias("ruled"), F.count_if(F.col("ruled") == "block").alias("blocked")]
+    parts = judged.groupBy("suffix", "fold").agg(*counts)
+    suffixes = parts.groupBy("suffix").agg(
+        F.sum("urls").alias("urls"),
+        F.sum("ruled").alias("n_ruled"),
+        F.sum("blocked").alias("n_blocked"),
+        F.map_from_entries(F.collect_list(F.struct("fold", F.struct("ruled", "blocked")))).alias("parts"),
+    )
+    suffixes = write_table(suffixes, f"{new_run_dir(judged.sparkSession, 'url_suffixes')}/suffixes")
+    few = suffixes.count() <= BROADCAST_SUFFIXES
+    own = F.when(F.col("ruled").isNotNull(), F.col("parts")[F.col("fold")])
+    ruled = F.col("n_ruled") - F.coalesce(own["ruled"], F.lit(0))
+    blocked = F.col("n_blocked") - F.coalesce(own["blocked"], F.lit(0))
+    return (
+        judged.join(F.broadcast(suffixes) if few else suffixes, "suffix")
+        .withColumns({"suffix_urls": F.log1p(F.col("urls").cast("double")), "suffix_blocked": (blocked + 1) / (ruled + 2)})
+        .drop("fold", "urls", "n_ruled", "n_blocked", "parts")
+    )
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], *, max_labelled: int = 20_000) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
 
     ``rules`` are pairs of a verdict, ``allow`` or ``block``, and a host with a
     path, such as ``example.com/en/``.  A rule fits its host and all subdomains.
     The trees are trained on about ``max_labelled`` URLs with a rule, chosen by
-    hash.  The suffix statistics count the URLs under a host's last part and the
-    share that rules block there.  Without examples of both verdicts, URLs
-    without a rule are allowed.
+    hash.  Without examples of both verdicts, URLs without a rule are allowed.
+
+    A null URL, or one without ``://``, has an empty host and path and is judged by
+    the trees.  Repeated rows are judged alike, an empty table gives an empty table,
+    and other columns are not read.
     """
     folder = new_run_dir(pages.sparkSession, "url_filter")
     host, path = F.col("host"), F.col("path")
@@ -82,18 +115,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], *, max_labell
         .select("*", "found.rule", F.col("found.verdict").alias("ruled"), F.substring_index("host", ".", -1).alias("suffix"))
         .drop("found")
     )
-    blocked = (F.col("ruled") == "block").cast("double")
-    suffixes = judged.groupBy("suffix").agg(
-        F.log1p(F.count("*").cast("double")).alias("suffix_urls"),
-        ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count("ruled") + 2)).alias("suffix_blocked"),
-    )
-    described = judged.withColumns(lexical_features(F.col("url"), host, path)).join(suffixes, "suffix")
+    described = with_suffix_statistics(judged).withColumns(lexical_features(F.col("url"), host, path))
     table = write_table(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described).drop(*FEATURES, "url"), f"{folder}/urls")
 
-    labelled = table.filter("ruled is not null").select("page_id", "features", blocked.alias("label"))
-    n = labelled.count()
-    share = int(1000 * min(1.0, max_labelled / max(n, 1)))
-    sample = write_table(labelled.filter(F.pmod(F.xxhash64("page_id"), F.lit(1000)) < max(share, 1)), f"{folder}/labelled").coalesce(4)
+    label = (F.col("ruled") == "block").cast("double").alias("label")
+    labelled = table.filter("ruled is not null").select("page_id", "features", label)
+    share = min(1.0, max_labelled / max(labelled.count(), 1))
+    place = F.pmod(F.xxhash64("page_id"), F.lit(2**62)) / 2**62
+    sample = write_table(labelled.filter(place <= share), f"{folder}/labelled").coalesce(4)
     if sample.select("label").distinct().count() < 2:
         scored = table.withColumn("block_probability", F.lit(0.0))
     else:
