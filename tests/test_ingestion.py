@@ -239,6 +239,11 @@ def test_ingest_crawls_applies_in_order_and_resumes(spark, tmp_path):
     assert sorted(map(str, continued)) == sorted(map(str, first))
     log = VersionedTable(spark, f"{steps}/raw_listings").versions()
     assert [(v.version, v.batch_id) for v in log] == [(1, 1), (2, 2)]
+    # Fetches that arrive after their crawl was applied count as if they had been there.
+    late = str(tmp_path / "late")
+    for known in ("fetch_id = 2", "fetch_id in (1, 2)", "fetch_id < 4", "true"):
+        caught_up = ingest_crawls(spark, table, fetches.filter(known), pages, late).collect()
+    assert sorted(map(str, caught_up)) == sorted(map(str, first))
     rows = {r["item_id"]: r for r in first}
     assert rows["a"]["title"] == "late a" and rows["a"]["created_at"] == naive(ts(0))
     assert rows["b"]["title"] == "old b" and rows["b"]["price"] == Decimal("20.00")

@@ -118,3 +118,33 @@ def test_risk_stream_keeps_latest_scores(spark, tmp_path):
     assert rows["c"]["risk_category"] is None and rows["c"]["text_risk_score"] is None
     changes = spark.read.parquet(f"{out}/category_changes")
     assert changes.filter(F.col("item_id") == "b").count() >= 2
+
+
+def test_risk_stream_logs_each_change_once(spark, tmp_path, monkeypatch):
+    """Deltas are compacted on the way, and a micro-batch that stops after landing its delta is replayed."""
+    conditions = {"Good": "Saga Vol 1", "Risky": "Saga Vol 1 pdf bootleg"}
+    rows = [row(i, i, "ab"[i % 2], conditions["Risky" if i % 4 > 1 else "Good"], "3.00") for i in range(1, 11)]
+    land(spark, rows, str(tmp_path / "landing"))
+    monkeypatch.setattr(LS, "DELTAS", 3)
+    real, calls = LS.category_moves, []
+
+    def stops_once(*args):
+        calls.append(1)
+        if len(calls) == 4:
+            raise RuntimeError("stopped")
+        return real(*args)
+
+    monkeypatch.setattr(LS, "category_moves", stops_once)
+    arguments = spark, str(tmp_path / "landing"), str(tmp_path / "out")
+    with pytest.raises(StreamingQueryException):
+        LS.risk_stream(*arguments, files_per_trigger=1)
+    table = LS.risk_stream(*arguments, files_per_trigger=1)
+    scored = {r.update_id: r for r in LS.score_update_rows(spark.createDataFrame(rows, LISTING_UPDATES)).collect()}
+    category, expected = {}, []
+    for r in (scored[i] for i in range(1, 11)):
+        if category.get(r.item_id) != r.risk_category:
+            expected.append((r.update_id, r.risk_category))
+        category[r.item_id] = r.risk_category
+    changes = spark.read.parquet(str(tmp_path / "out" / "category_changes")).select("update_id", "risk_category")
+    assert len(expected) > 4 and sorted(map(tuple, changes.collect())) == expected
+    assert {r.item_id: r.risk_category for r in table.read().collect()} == category

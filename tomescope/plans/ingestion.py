@@ -140,6 +140,13 @@ def crawl_start_times(fetches: DataFrame) -> DataFrame:
     return fetches.groupBy("crawl_id").agg(F.min("fetched_at").alias("crawl_start"))
 
 
+def crawl_contents(fetches: DataFrame) -> DataFrame:
+    """Per crawl a checksum of its fetches, which does not depend on their order."""
+    fetch = F.xxhash64("fetch_id", "item_id", "fetched_at", "http_status", F.length("body"))
+    known = fetches.filter(F.col("crawl_id").isNotNull())
+    return known.groupBy("crawl_id").agg(F.xxhash64(F.bit_xor(fetch), F.count(F.lit(1))).alias("contents"))
+
+
 def with_crawl_starts(rows: DataFrame, starts: DataFrame) -> DataFrame:
     """Adds each crawl's start.  Up to ``BROADCAST_CRAWLS`` crawls are sent to every
     task, so that the documents of a large crawl stay where they are."""
@@ -165,25 +172,32 @@ def ingest_crawls(spark: SparkSession, raw: DataFrame, fetches: DataFrame, pages
 
     Crawls already recorded in the table's log are left out.  All others are parsed
     in one pass, snapshotted as JSON and merged in one step, with the result of
-    merging them crawl by crawl.  The new version counts only once it is completely
-    written, so a run that stops changes nothing and the next one starts at the
-    first unapplied crawl.  Each load keeps its reports in a folder of its own:
-    fetch outcomes and unreadable documents per crawl, parsed rows and snapshots.
+    merging them crawl by crawl.  If fetches of a recorded crawl have come in late or
+    changed, the load goes back to the version before that crawl and merges all crawls
+    since then again, so that newer crawls keep the last word.  The new version counts only once it is completely written, so a
+    run that stops changes nothing and the next one starts at the first unapplied
+    crawl.  Each load keeps its reports in a folder of its own: fetch outcomes and
+    unreadable documents per crawl, parsed rows and snapshots.
     """
     table = VersionedTable(spark, f"{out_dir}/raw_listings")
-    applied = [v.batch_id for v in table.versions() if v.batch_id is not None]
-    pending = fetches.filter(~F.col("crawl_id").isin(applied))
-    starts = crawl_start_times(pending)
-    crawls = [r["crawl_id"] for r in starts.select("crawl_id").collect()]
+    applied = {v.batch_id: v for v in table.versions() if v.batch_id is not None}
+    contents = {r["crawl_id"]: r["contents"] for r in crawl_contents(fetches).collect()}
+    changed = [v.version for c, v in applied.items() if c in contents and v.contents not in (None, contents[c])]
+    if changed:
+        applied = {c: v for c, v in applied.items() if v.version < min(changed)}
+    base = max(applied.values(), key=lambda v: v.version, default=None)
+    crawls = {c: known for c, known in contents.items() if c not in applied}
     if table.current() is not None and not crawls:
         return table.read()
+    pending = fetches.filter(~F.col("crawl_id").isin(list(applied)))
+    starts = crawl_start_times(pending)
     load = f"{out_dir}/loads/{uuid.uuid4().hex[:12]}"
     SR.fetch_accounting(SR.harvest_item_ids(pages), fetches).write.parquet(f"{load}/fetch_accounting")
     docs = D.with_documents(pending)
     docs.groupBy("crawl_id").agg(F.count_if(~F.col("readable")).alias("unreadable")).write.parquet(f"{load}/unreadable_counts")
     parsed = write_table(D.parse_items(docs.filter("readable")).filter(F.col("item_id").isNotNull()), f"{load}/parsed")
     write_snapshots(parsed, f"{load}/snapshots")
-    before = raw.select(*U.TABLE_COLUMNS) if table.current() is None else table.read()
+    before = raw.select(*U.TABLE_COLUMNS) if base is None else table.read(base)
     table.publish(U.apply_crawls(before, with_crawl_starts(parsed, starts)), batch_id=crawls)
     return table.read()
 
@@ -323,13 +337,15 @@ def aspect_value_profile(spark: SparkSession, data_dir: str, k: int = 15, exampl
     docs = D.readable_documents(fetches_of(spark, data_dir)).select(
         aspect_map(F.col(f"{D.DOC}.localizedAspects")).alias("m"), F.col(f"{D.DOC}.title").alias("title")
     )
-    per_field = docs.select(
+    found = docs.select(
         "title",
         F.explode(F.array(*[
             F.struct(F.lit(f).alias("field"), F.map_contains_key("m", F.lit(f)).alias("has"), F.col("m")[F.lit(f)].alias("value"))
             for f in PROFILED_FIELDS
         ])).alias("fv"),
     ).select("title", "fv.field", "fv.has", "fv.value").filter("has")
+    # Written once, so that the documents are parsed once for all counts and titles.
+    per_field = write_table(found, f"{new_run_dir(spark, 'aspect_value_profile')}/fields")
     presence = per_field.groupBy("field").agg(F.count(F.lit(1)).alias("presence"))
     valued = per_field.filter(F.col("value").isNotNull() & (F.col("value") != F.lit("")))
     counts = valued.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))

@@ -27,6 +27,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("contents", T.LongType()),
     ]
 )
 
@@ -37,6 +38,8 @@ class Version:
     batch_id: int | None
     path: str
     rows: int | None
+    #: A checksum of the input batch, if its loader keeps one.
+    contents: int | None = None
 
 
 class VersionedTable:
@@ -55,7 +58,7 @@ class VersionedTable:
             except AnalysisException:
                 rows = []
             self._versions = sorted(
-                (Version(r["version"], r["batch_id"], r["path"], r["rows"]) for r in rows), key=lambda v: v.version
+                (Version(**r.asDict()) for r in rows), key=lambda v: v.version
             )
         return list(self._versions)
 
@@ -69,17 +72,18 @@ class VersionedTable:
             raise LookupError(f"no published version under {self.root}")
         return self.spark.read.parquet(v.path)
 
-    def publish(self, df: DataFrame, batch_id: int | list[int] | None) -> Version:
+    def publish(self, df: DataFrame, batch_id: int | dict[int, int] | None) -> Version:
         """Writes ``df`` as the next version, then commits it to the log.
 
-        ``batch_id`` names the input batch that the version adds, or all of them;
-        they are recorded in one file, so either all or none count as applied."""
+        ``batch_id`` names the input batch that the version adds, or all of them with
+        their checksums; they are recorded in one file, so either all or none count as
+        applied."""
         prev = self.current()
         number = 1 if prev is None else prev.version + 1
         path = f"{self.root}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        batches = batch_id if isinstance(batch_id, list) else [batch_id]
-        records = [Version(number, b, path, None) for b in batches or [None]]
+        batches = batch_id if isinstance(batch_id, dict) else {batch_id: None}
+        records = [Version(number, b, path, None, contents) for b, contents in (batches or {None: None}).items()]
         log = self.spark.createDataFrame([r.__dict__ for r in records], LOG_SCHEMA)
         log.coalesce(1).write.mode("append").json(self.log_path)
         self._versions = self.versions() + records

@@ -13,9 +13,9 @@ updates that still matter, so readers never meet more than a few hundred deltas.
 ``risk_stream`` scores every update row with the listing rules (row-local, no
 state) and keeps, per listing, the scores of the row with the greatest
 ``update_id`` in a streaming aggregate (``max_by``), whose state store holds one
-row per listing.  Each micro-batch's changed rows are merged into a versioned
-current table, and listings whose risk category changed are appended to a
-change log as they occur.
+row per listing.  Each micro-batch's changed rows are landed as a delta, compacted
+like those of the upsert, and listings whose risk category changed are appended to a
+change log as they occur.  A micro-batch writes no more than it changes.
 
 ``risk_change_stream`` logs every change of category in the order of ``update_id``,
 which may not be the order of arrival.  It lands the scores of each micro-batch, and
@@ -55,11 +55,11 @@ DELTAS = 200
 
 
 @dataclass(frozen=True)
-class UpsertedListings:
-    """A base table and the deltas that a stream has landed on it.
+class Deltas:
+    """Rows that a stream has landed, one delta for each micro-batch.
 
     Deltas lie in generations of ``DELTAS`` micro-batches.  ``compacted`` is a
-    versioned table of the updates that still matter up to a generation, which its
+    versioned table of the rows that still matter up to a generation, which its
     commit log names.  A compaction that stops half way leaves the former version and
     all its deltas in place.
     """
@@ -67,20 +67,34 @@ class UpsertedListings:
     spark: SparkSession
     root: str
 
+    def essential(self, rows: DataFrame) -> DataFrame:
+        """The rows that can still matter, whatever arrives later."""
+        raise NotImplementedError
+
     def delta_path(self, epoch_id: int) -> str:
         return f"{self.root}/deltas/generation={epoch_id // DELTAS}/epoch={epoch_id}"
 
-    def updates(self, last: int | None = None) -> DataFrame | None:
-        """All updates that still matter, up to a generation if one is given; None before any has arrived."""
+    def land(self, micro: DataFrame, epoch_id: int) -> DataFrame:
+        """Writes a micro-batch and returns it as written; a replay overwrites its own delta."""
+        if epoch_id and epoch_id % DELTAS == 0:
+            self.compact(epoch_id // DELTAS - 1)
+        micro.write.mode("overwrite").parquet(self.delta_path(epoch_id))
+        return self.spark.read.schema(micro.schema).parquet(self.delta_path(epoch_id))
+
+    def updates(self, last: int | None = None, before: int | None = None) -> DataFrame | None:
+        """All rows that still matter, or None before any has arrived.
+
+        They end with the generation ``last``, or with the micro-batch ahead of ``before``."""
         compacted = VersionedTable(self.spark, f"{self.root}/compacted")
         known = compacted.current()
         parts = [] if known is None else [compacted.read()]
         generation = 0 if known is None else known.batch_id + 1
         while last is None or generation <= last:
             try:
-                parts.append(self.spark.read.parquet(f"{self.root}/deltas/generation={generation}").drop("epoch"))
+                rows = self.spark.read.parquet(f"{self.root}/deltas/generation={generation}")
             except AnalysisException:  # nothing has arrived yet
                 break
+            parts.append((rows if before is None else rows.filter(F.col("epoch") < before)).drop("epoch"))
             generation += 1
         return reduce(DataFrame.unionByName, parts) if parts else None
 
@@ -89,13 +103,33 @@ class UpsertedListings:
         compacted = VersionedTable(self.spark, f"{self.root}/compacted")
         known, updates = compacted.current(), self.updates(generation)
         if updates is not None and (known is None or known.batch_id < generation):
-            compacted.publish(U.essential_updates(updates), batch_id=generation)
+            compacted.publish(self.essential(updates), batch_id=generation)
+
+
+class UpsertedListings(Deltas):
+    """A base table and the updates that a stream has landed on it."""
+
+    def essential(self, rows: DataFrame) -> DataFrame:
+        return U.essential_updates(rows)
 
     def read(self) -> DataFrame:
         base, updates = self.spark.read.parquet(f"{self.root}/base"), self.updates()
         return base if updates is None else U.apply_updates(base, updates)
 
 
+class CurrentScores(Deltas):
+    """The scores of each listing's newest update, as far as a stream has seen it."""
+
+    def essential(self, rows: DataFrame) -> DataFrame:
+        return current_scores(rows)
+
+    def read(self) -> DataFrame:
+        scores = self.updates()
+        if scores is None:
+            raise LookupError(f"no scores have been landed under {self.root}")
+        return current_scores(scores)
+
+
 def upsert_stream(spark: SparkSession, raw: DataFrame, feed_dir: str, out_dir: str,
                   files_per_trigger: int | None = None) -> UpsertedListings:
     """Runs the streaming upsert until the landed feed is consumed; returns the table."""
@@ -104,9 +138,7 @@ def upsert_stream(spark: SparkSession, raw: DataFrame, feed_dir: str, out_dir: s
     raw.select(*U.TABLE_COLUMNS).write.mode("ignore").parquet(f"{table.root}/base")
 
     def land(micro: DataFrame, epoch_id: int) -> None:
-        if epoch_id and epoch_id % DELTAS == 0:
-            table.compact(epoch_id // DELTAS - 1)
-        micro.write.mode("overwrite").parquet(table.delta_path(epoch_id))
+        table.land(micro, epoch_id)
 
     query = (
         feed_stream(spark, feed_dir, files_per_trigger)
@@ -148,33 +180,25 @@ def current_scores(scored: DataFrame) -> DataFrame:
     return scored.groupBy("item_id").agg(best).select("item_id", *[F.col(f"cur.{c}").alias(c) for c in ["update_id", *SCORE_COLUMNS]])
 
 
-def risk_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trigger: int | None = None) -> VersionedTable:
+def category_moves(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """The newly scored listings whose risk category differs from the one they had in ``old``."""
+    if old is None:
+        return new.filter(F.col("risk_category").isNotNull())
+    known = current_scores(old.join(new.select("item_id"), "item_id", "left_semi"))
+    known = known.select("item_id", F.col("risk_category").alias("_category"))
+    moved = ~F.col("_category").eqNullSafe(F.col("risk_category"))
+    return new.join(known, "item_id", "left").filter(moved).drop("_category")
+
+
+def risk_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trigger: int | None = None) -> CurrentScores:
     """Runs the streaming counterfeit watch until the landed feed is consumed."""
-    table = VersionedTable(spark, f"{out_dir}/current")
+    table = CurrentScores(spark, f"{out_dir}/current")
     changes = f"{out_dir}/category_changes"
-    cols = ["item_id", "update_id", *SCORE_COLUMNS]
 
     def merge(micro: DataFrame, epoch_id: int) -> None:
-        cur = table.current()
-        if cur is not None and cur.batch_id is not None and epoch_id <= cur.batch_id:
-            return
-        micro = micro.select(*cols)
-        if cur is None:
-            merged = micro
-            changed = micro.filter(F.col("risk_category").isNotNull())
-        else:
-            old = table.read().alias("o")
-            new = micro.alias("n")
-            joined = old.join(new, F.col("o.item_id") == F.col("n.item_id"), "full_outer")
-            take_new = F.col("n.item_id").isNotNull() & (
-                F.col("o.item_id").isNull() | (F.col("n.update_id") >= F.col("o.update_id"))
-            )
-            merged = joined.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in cols])
-            changed = joined.filter(take_new & ~F.col("o.risk_category").eqNullSafe(F.col("n.risk_category"))).select(
-                *[F.col(f"n.{c}").alias(c) for c in cols]
-            )
-        changed.write.mode("overwrite").parquet(f"{changes}/epoch={epoch_id}")  # a replay writes the same folder
-        table.publish(merged, batch_id=epoch_id)
+        new = table.land(micro.select("item_id", "update_id", *SCORE_COLUMNS), epoch_id)
+        # A replay writes the same folder, and does not compare the delta with itself.
+        category_moves(new, table.updates(before=epoch_id)).write.mode("overwrite").parquet(f"{changes}/epoch={epoch_id}")
 
     scored = score_update_rows(feed_stream(spark, feed_dir, files_per_trigger))
     query = (
