@@ -1,30 +1,36 @@
 """Removal of passages that repeat across documents.
 
 A passage is a run of at least ``PASSAGE`` words; white space and line breaks
-between the words do not matter.  Every window of so many words is compared, so a
-repeated passage goes from its first to its last word, wherever it stands.
+between the words do not matter, so a passage is found however its lines are wrapped.
 
-Most windows occur once.  To leave them out early, each window is filed under the
-smallest hash of the word groups in it.  Equal windows have the same one, and
-neighbouring windows mostly share it, so there are few to compare.  Only windows
-filed under a hash that several documents have are then compared one by one.
+A rolling hash over ``CHUNK`` words chooses chunks by their content: of all chunks in
+a passage's length, the one with the smallest hash.  Text before or after a passage
+does not shift them, so equal passages hold equal chunks.  Only hashes and places of
+chunks are compared across documents.  Where a chunk repeats, the text around it is
+fetched from the first document that has it, compared word by word, and removed from
+its first to its last equal word.
 
 Of equal passages, the one in the document with the smallest id stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomescope.llm.expressions import WHITE_SPACE, bound, words
 from tomescope.sources.tables import new_run_dir, write_table
 
-#: Words in a window: ``GROUP`` words from each of ``PASSAGE - GROUP + 1`` starts.
+#: Words in the shortest passage, and in a chunk.
 PASSAGE = 19
-GROUP = 8
+CHUNK = 8
+#: An equal passage goes on for fewer words than this before its first chunk and after its last.
+MARGIN = PASSAGE - CHUNK + 1
+#: Bits for a chunk's place in its text.
+PLACE_BITS = 30
 
 
 def _paired(values: Column, apart: int, join: Callable[[Column, Column], Column]) -> Column:
@@ -43,62 +49,122 @@ def _steps(values: Column, steps: tuple[int, ...], join: Callable[[Column, Colum
     return values
 
 
-def _groups(text: Column) -> Column:
-    return _steps(F.transform(words(text), lambda w: F.xxhash64(w)), (1, 2, 4), lambda a, b: F.xxhash64(a, b))
+def chunks(text: Column) -> Column:
+    """The chunks of a text: the ``hash`` of their words, and ``at``, the number of words before them."""
 
+    def chosen(hashes: Column) -> Column:
+        # The place in the low bits tells which chunk of a window had the smallest hash.
+        placed = F.transform(hashes, lambda h, i: F.shiftleft(h, PLACE_BITS).bitwiseOR(i.cast("long")))
+        place = lambda p: p.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+        return F.transform(
+            F.array_distinct(_steps(placed, (1, 2, 4, 4), F.least)),
+            lambda p: F.struct(F.get(hashes, place(p)).alias("hash"), place(p).alias("at")),
+        )
 
-def _least(groups: Column) -> Column:
-    """For each window, the smallest hash of its groups."""
-    return _steps(groups, (1, 2, 4, 4), F.least)
+    return bound(_steps(F.transform(words(text), lambda w: F.xxhash64(w)), (1, 2, 4), lambda a, b: F.xxhash64(a, b)), chosen)
 
 
-def runs(text: Column) -> Column:
-    """Successive windows filed under the same hash: ``least``, ``at`` and the windows' hashes, ``prints``."""
+def _ranges(found: Column) -> Column:
+    """Joins sorted chunks (``shift``, ``at``) that lie close together at the same shift into ranges of words."""
 
-    def filed(groups: Column) -> Column:
-        n = F.greatest(F.size(groups) - (PASSAGE - GROUP), F.lit(0))
+    def joined(c: Column) -> Column:
+        opens = F.filter(
+            F.sequence(F.lit(0), F.size(c)),
+            lambda i: (i == 0)
+            | (i == F.size(c))
+            | (F.get(c, i)["shift"] != F.get(c, i - 1)["shift"])
+            | (F.get(c, i)["at"] - F.get(c, i - 1)["at"] > PASSAGE),
+        )
         return bound(
-            _least(groups),
-            lambda m: bound(
-                F.filter(F.sequence(F.lit(0), n), lambda i: (i == n) | (i == 0) | (F.get(m, i) != F.get(m, i - 1))),
-                lambda starts: F.transform(
-                    F.slice(starts, 1, F.size(starts) - 1),
-                    lambda at, k: F.struct(
-                        F.get(m, at).alias("least"),
-                        at.alias("at"),
-                        # These three groups cover the window.
-                        F.transform(
-                            F.sequence(at, F.get(starts, k + 1) - 1),
-                            lambda i: F.xxhash64(F.get(groups, i), F.get(groups, i + GROUP), F.get(groups, i + PASSAGE - GROUP)),
-                        ).alias("prints"),
-                    ),
+            opens,
+            lambda o: F.transform(
+                F.slice(o, 1, F.size(o) - 1),
+                lambda i, k: F.struct(
+                    F.get(c, i)["shift"].alias("shift"),
+                    F.greatest(F.get(c, i)["at"] - MARGIN, F.get(c, i)["shift"], F.lit(0)).alias("at"),
+                    (F.get(c, F.get(o, k + 1) - 1)["at"] + CHUNK + MARGIN).alias("end"),
                 ),
             ),
         )
 
-    return bound(_groups(text), filed)
+    return bound(found, joined)
 
 
-def _without(text: Column, starts: Column) -> Column:
-    """The text without the windows at the given sorted starts."""
-    pieces = F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), F.lit(0))
+def _equal_places(own: Column, passage: Column) -> Column:
+    """The places of words that are in an equal run of at least ``PASSAGE`` words."""
+    at = passage["at"]
 
-    def kept(pieces: Column) -> Column:
-        edges = F.concat(F.array(F.lit(-PASSAGE)), starts, F.array(F.size(pieces)))
+    def places(other: Column) -> Column:
+        n = F.size(other)
+        breaks = F.filter(
+            F.sequence(F.lit(-1), n), lambda i: (i == -1) | (i == n) | ~F.get(own, at + i).eqNullSafe(F.get(other, i))
+        )
         return bound(
-            edges,
-            lambda e: F.array_join(
-                F.flatten(
-                    F.transform(
-                        F.slice(e, 1, F.size(e) - 1),
-                        lambda at, k: F.slice(pieces, at + PASSAGE + 1, F.greatest(F.get(e, k + 1) - at - PASSAGE, F.lit(0))),
-                    )
-                ),
-                "",
+            breaks,
+            lambda b: F.flatten(
+                F.transform(
+                    F.slice(b, 1, F.size(b) - 1),
+                    lambda i, k: F.when(
+                        F.get(b, k + 1) - i > PASSAGE, F.sequence(at + i + 1, at + F.get(b, k + 1) - 1)
+                    ).otherwise(F.array().cast("array<int>")),
+                )
             ),
         )
 
-    return F.concat(F.regexp_extract(text, f"^[{WHITE_SPACE}]*", 0), bound(pieces, kept))
+    return bound(F.split(passage["words"], " "), places)
+
+
+def _without(text: Column, passages: Column) -> Column:
+    """The text without the words that equal those of the passages."""
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), F.lit(0))
+    gone = bound(words(text), lambda own: F.flatten(F.transform(passages, lambda p: _equal_places(own, p))))
+    kept = bound(
+        pieces,
+        lambda p: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(p) - 1), gone), lambda i: F.get(p, i)), ""
+        ),
+    )
+    return F.concat(F.regexp_extract(text, f"^[{WHITE_SPACE}]*", 0), kept)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark deletes the shuffle files of each table as soon as the table is written."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _repeated_passages(docs: DataFrame) -> DataFrame:
+    """For documents (``id``, ``text``), the passages of earlier ones to compare them with: ``id``, ``passages``."""
+    folder = new_run_dir(docs.sparkSession, "repeated_passages")
+    found = docs.filter("id is not null").select("id", F.inline(chunks(F.col("text"))))
+    found = write_table(found, f"{folder}/chunks")
+    by_hash = found.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = write_table(by_hash.filter("first < last").select("hash", "first"), f"{folder}/shared")
+    found = write_table(found.join(shared, "hash"), f"{folder}/found")
+    origin = found.filter("id = first").groupBy("hash").agg(F.min("at").alias("origin"))
+    pairs = (
+        found.filter("id > first")
+        .join(origin, "hash")
+        .groupBy("id", "first")
+        .agg(F.sort_array(F.collect_set(F.struct((F.col("at") - F.col("origin")).alias("shift"), "at"))).alias("chunks"))
+        .select(F.col("id").alias("later"), "first", _ranges(F.col("chunks")).alias("ranges"))
+    )
+    pairs = write_table(pairs, f"{folder}/pairs")
+    passages = bound(
+        words(F.col("text")),
+        lambda w: F.transform(
+            "ranges",
+            lambda r: F.struct(r["at"].alias("at"), F.array_join(F.slice(w, r["at"] - r["shift"] + 1, r["end"] - r["at"]), " ").alias("words")),
+        ),
+    )
+    fetched = pairs.join(docs, F.col("first") == F.col("id")).select(F.col("later").alias("id"), passages.alias("passages"))
+    return write_table(fetched.groupBy("id").agg(F.flatten(F.collect_list("passages")).alias("passages")), f"{folder}/passages")
 
 
 def remove_repeated_lines(
@@ -113,38 +179,18 @@ def remove_repeated_lines(
     The text column is replaced and ``removed_chars`` (long) added; other columns
     stay.  Documents whose ids are in the only column of ``whole`` stay as they are.
 
-    A null text stays null.  Rows that share an id count as one document, and
-    repetition within a document is left alone.
+    A null text stays null, and a document without an id stays as it is.  Rows that
+    share an id count as one document, and repetition within a document is left alone.
+    A passage is compared with the first document that has its chunk of words, so it
+    can stay if that document has the chunk in another context.
     """
     text, doc_id = F.col(text_col), F.col(id_col)
-    row = F.xxhash64(doc_id, text)
-    folder = new_run_dir(docs.sparkSession, "repeated_passages")
-
-    def repeated(rows: DataFrame, *key: str) -> DataFrame:
-        by_key = rows.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        return by_key.filter("first < last").select(*key, "first")
-
-    filed = docs.select(doc_id.alias("id"), F.explode(F.array_distinct(_least(_groups(text)))).alias("least"))
-    filed = write_table(filed, f"{folder}/filed")
-    shared = write_table(repeated(filed, "least").select("least"), f"{folder}/shared")
-    # Only these documents can have a repeated passage.
-    ids = write_table(filed.join(shared, "least").select("id").distinct(), f"{folder}/ids")
-    some = docs.select(doc_id.alias("id"), text.alias("text")).join(ids, "id")
-    found = some.select("id", F.xxhash64("id", "text").alias("row"), F.explode(runs(F.col("text"))).alias("r"))
-    near = write_table(found.select("id", "row", "r.*").join(shared, "least"), f"{folder}/near")
-    windows = near.select("id", "row", "least", "at", F.posexplode("prints").alias("k", "print"))
-    later = (
-        windows.join(repeated(windows, "least", "print"), ["least", "print"])
-        .filter("id <> first")
-        .groupBy(F.col("row").alias("__row"))
-        .agg(F.sort_array(F.collect_set(F.col("at") + F.col("k"))).alias("__gone"))
-    )
+    with _shuffles_freed(docs.sparkSession):
+        passages = _repeated_passages(docs.select(doc_id.alias("id"), text.alias("text")))
     if whole is not None:
-        docs = docs.join(whole.toDF("__whole"), doc_id == F.col("__whole"), "left")
-    else:
-        docs = docs.withColumn("__whole", F.lit(None))
-    joined = docs.join(later, row == F.col("__row"), "left")
-    changed = F.col("__gone").isNotNull() & F.col("__whole").isNull()
-    joined = joined.withColumn("__kept", F.when(changed, _without(text, F.col("__gone"))).otherwise(text))
+        passages = passages.join(whole.toDF("id"), "id", "left_anti")
+    joined = docs.join(passages.toDF("__id", "__passages"), doc_id == F.col("__id"), "left")
+    kept = F.when(F.col("__passages").isNotNull(), _without(text, F.col("__passages"))).otherwise(text)
+    joined = joined.withColumn("__kept", kept)
     removed = F.coalesce(F.length(text) - F.length("__kept"), F.lit(0)).cast("long")
-    return joined.withColumn("removed_chars", removed).withColumn(text_col, F.col("__kept")).drop("__row", "__gone", "__kept", "__whole")
+    return joined.withColumn("removed_chars", removed).withColumn(text_col, F.col("__kept")).drop("__id", "__passages", "__kept")
