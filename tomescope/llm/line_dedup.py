@@ -21,7 +21,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomescope.llm.expressions import WHITE_SPACE, bound, words
+from tomescope.llm.expressions import WHITE_SPACE, bound
 from tomescope.sources.tables import new_run_dir, write_table
 
 #: Words in the shortest passage, and in a chunk.
@@ -33,35 +33,34 @@ MARGIN = PASSAGE - CHUNK + 1
 PLACE_BITS = 30
 
 
-def _paired(values: Column, apart: int, join: Callable[[Column, Column], Column]) -> Column:
-    """``join`` of each value and the one ``apart`` places on, as far as there is one."""
+def _words(text: Column) -> Column:
+    """The words of a text; a blank text has one empty word."""
+    return F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), f"[{WHITE_SPACE}]+")
 
-    def pairs(values: Column) -> Column:
-        n = F.greatest(F.size(values) - apart, F.lit(0))
-        return F.transform(F.slice(values, 1, n), lambda v, i: join(v, F.get(values, i + apart)))
 
-    return bound(values, pairs)
+def _with_next(values: Column, apart: tuple[int, ...], join: Callable[..., Column]) -> Column:
+    """``join`` of each value's place, the value and those so many places on, as far as all exist."""
 
+    def joined(values: Column) -> Column:
+        n = F.greatest(F.size(values) - apart[-1], F.lit(0))
+        return F.transform(F.slice(values, 1, n), lambda v, i: join(i, v, *(F.get(values, i + a) for a in apart)))
 
-def _steps(values: Column, steps: tuple[int, ...], join: Callable[[Column, Column], Column]) -> Column:
-    for apart in steps:
-        values = _paired(values, apart, join)
-    return values
+    return bound(values, joined)
 
 
 def chunks(text: Column) -> Column:
     """The chunks of a text: the ``hash`` of their words, and ``at``, the number of words before them."""
 
     def chosen(hashes: Column) -> Column:
+        pairs = _with_next(hashes, (1,), lambda i, *two: F.xxhash64(*two))
         # The place in the low bits tells which chunk of a window had the smallest hash.
-        placed = F.transform(hashes, lambda h, i: F.shiftleft(h, PLACE_BITS).bitwiseOR(i.cast("long")))
-        place = lambda p: p.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
-        return F.transform(
-            F.array_distinct(_steps(placed, (1, 2, 4, 4), F.least)),
-            lambda p: F.struct(F.get(hashes, place(p)).alias("hash"), place(p).alias("at")),
-        )
+        placed = _with_next(pairs, (2, 4, 6), lambda i, *four: F.shiftleft(F.xxhash64(*four), PLACE_BITS).bitwiseOR(i.cast("long")))
+        least_of_3 = _with_next(placed, (1, 2), lambda i, *three: F.least(*three))
+        least_of_12 = _with_next(least_of_3, (3, 6, 9), lambda i, *four: F.least(*four))
+        places = F.transform(F.array_distinct(least_of_12), lambda p: p.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int"))
+        return F.transform(places, lambda at: F.struct(F.xxhash64(F.slice(hashes, at + 1, CHUNK)).alias("hash"), at.alias("at")))
 
-    return bound(_steps(F.transform(words(text), lambda w: F.xxhash64(w)), (1, 2, 4), lambda a, b: F.xxhash64(a, b)), chosen)
+    return bound(F.transform(_words(text), lambda w: F.xxhash64(w)), chosen)
 
 
 def _ranges(found: Column) -> Column:
@@ -117,7 +116,7 @@ def _equal_places(own: Column, passage: Column) -> Column:
 def _without(text: Column, passages: Column) -> Column:
     """The text without the words that equal those of the passages."""
     pieces = F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), F.lit(0))
-    gone = bound(words(text), lambda own: F.flatten(F.transform(passages, lambda p: _equal_places(own, p))))
+    gone = bound(_words(text), lambda own: F.flatten(F.transform(passages, lambda p: _equal_places(own, p))))
     kept = bound(
         pieces,
         lambda p: F.array_join(
@@ -147,7 +146,8 @@ def _repeated_passages(docs: DataFrame) -> DataFrame:
     by_hash = found.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = write_table(by_hash.filter("first < last").select("hash", "first"), f"{folder}/shared")
     found = write_table(found.join(shared, "hash"), f"{folder}/found")
-    origin = found.filter("id = first").groupBy("hash").agg(F.min("at").alias("origin"))
+    # Written, so that Spark can split the join where one chunk has very many rows.
+    origin = write_table(found.filter("id = first").groupBy("hash").agg(F.min("at").alias("origin")), f"{folder}/origin")
     pairs = (
         found.filter("id > first")
         .join(origin, "hash")
@@ -157,7 +157,7 @@ def _repeated_passages(docs: DataFrame) -> DataFrame:
     )
     pairs = write_table(pairs, f"{folder}/pairs")
     passages = bound(
-        words(F.col("text")),
+        _words(F.col("text")),
         lambda w: F.transform(
             "ranges",
             lambda r: F.struct(r["at"].alias("at"), F.array_join(F.slice(w, r["at"] - r["shift"] + 1, r["end"] - r["at"]), " ").alias("words")),
