@@ -148,3 +148,12 @@ def test_risk_stream_logs_each_change_once(spark, tmp_path, monkeypatch):
     changes = spark.read.parquet(str(tmp_path / "out" / "category_changes")).select("update_id", "risk_category")
     assert len(expected) > 4 and sorted(map(tuple, changes.collect())) == expected
     assert {r.item_id: r.risk_category for r in table.read().collect()} == category
+
+
+def test_change_log_is_published_only_when_updates_have_arrived(spark, tmp_path):
+    arguments = spark, str(tmp_path / "landing"), str(tmp_path / "out")
+    land(spark, [r for r in FEED if r["batch_id"] == 1], arguments[1])
+    LS.risk_change_stream(*arguments)
+    assert len(LS.risk_change_stream(*arguments).versions()) == 1
+    land(spark, [r for r in FEED if r["batch_id"] == 2], arguments[1])
+    assert len(LS.risk_change_stream(*arguments).versions()) == 2

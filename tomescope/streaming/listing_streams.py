@@ -232,5 +232,8 @@ def risk_change_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_p
         .start()
     )
     query.awaitTermination()
-    table.publish(H.category_changes(spark.read.parquet(scores)), batch_id=None)
+    landed = spark.read.parquet(scores)
+    last = landed.agg(F.max("epoch")).first()[0]
+    if table.last_batch() != last:  # the log is not worked out again if nothing has arrived
+        table.publish(H.category_changes(landed), batch_id=last)
     return table
