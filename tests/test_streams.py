@@ -150,6 +150,19 @@ def test_risk_stream_logs_each_change_once(spark, tmp_path, monkeypatch):
     assert {r.item_id: r.risk_category for r in table.read().collect()} == category
 
 
+def test_changes_that_arrive_together_are_all_logged(spark, tmp_path):
+    """Also against what arrived before; an update older than the listing's newest one moves nothing."""
+    titles = {True: "Saga Vol 1 pdf bootleg", False: "Saga Vol 1"}
+    first = [row(i, 1, "a", titles[i in (2, 4)], "3.00") for i in (1, 2, 3, 4)]
+    second = [row(i, 2, "a", titles[i == 6], "3.00") for i in (0, 5, 6, 6, 7)]
+    for rows in (first, second):
+        land(spark, rows, str(tmp_path / "landing"))
+        table = LS.risk_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    changes = spark.read.parquet(str(tmp_path / "out" / "category_changes"))
+    assert sorted(r.update_id for r in changes.collect()) == [1, 2, 3, 4, 5, 6, 7]
+    assert [r.update_id for r in table.read().collect()] == [7]
+
+
 def test_change_log_is_published_only_when_updates_have_arrived(spark, tmp_path):
     arguments = spark, str(tmp_path / "landing"), str(tmp_path / "out")
     land(spark, [r for r in FEED if r["batch_id"] == 1], arguments[1])

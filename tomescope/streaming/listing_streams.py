@@ -11,11 +11,10 @@ its own delta.  After every ``DELTAS`` micro-batches their deltas are compacted
 updates that still matter, so readers never meet more than a few hundred deltas.
 
 ``risk_stream`` scores every update row with the listing rules (row-local, no
-state) and keeps, per listing, the scores of the row with the greatest
-``update_id`` in a streaming aggregate (``max_by``), whose state store holds one
-row per listing.  Each micro-batch's changed rows are landed as a delta, compacted
-like those of the upsert, and listings whose risk category changed are appended to a
-change log as they occur.  A micro-batch writes no more than it changes.
+state).  The scores of each micro-batch are landed as a delta, compacted like those of
+the upsert, and a reader keeps those of each listing's greatest ``update_id``.  Updates
+that move a listing into another risk category are appended to a change log as they
+occur, also several of one listing that arrive together.
 
 ``risk_change_stream`` logs every change of category in the order of ``update_id``,
 which may not be the order of arrival.  It lands the scores of each micro-batch, and
@@ -181,13 +180,19 @@ def current_scores(scored: DataFrame) -> DataFrame:
 
 
 def category_moves(new: DataFrame, old: DataFrame | None) -> DataFrame:
-    """The newly scored listings whose risk category differs from the one they had in ``old``."""
-    if old is None:
-        return new.filter(F.col("risk_category").isNotNull())
-    known = current_scores(old.join(new.select("item_id"), "item_id", "left_semi"))
-    known = known.select("item_id", F.col("risk_category").alias("_category"))
-    moved = ~F.col("_category").eqNullSafe(F.col("risk_category"))
-    return new.join(known, "item_id", "left").filter(moved).drop("_category")
+    """The newly scored updates that moved their listing into another risk category.
+
+    ``old`` has the scores that arrived before.  Updates older than a listing's newest
+    one there arrive too late to move it."""
+    rows = new.dropDuplicates(["item_id", "update_id"]).withColumn("_new", F.lit(True))
+    if old is not None:
+        known = current_scores(old.join(new.select("item_id"), "item_id", "left_semi"))
+        newest = known.select("item_id", F.col("update_id").alias("_newest"))
+        later = F.col("_newest").isNull() | (F.col("update_id") > F.col("_newest"))
+        rows = rows.join(newest, "item_id", "left").filter(later).drop("_newest")
+        rows = rows.unionByName(known.withColumn("_new", F.lit(False)))
+    moved = ~F.col("previous.risk_category").eqNullSafe(F.col("risk_category"))
+    return H.with_previous(rows, "item_id", "update_id", ["risk_category"]).filter(F.col("_new") & moved).select(*new.columns)
 
 
 def risk_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trigger: int | None = None) -> CurrentScores:
@@ -196,15 +201,14 @@ def risk_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trig
     changes = f"{out_dir}/category_changes"
 
     def merge(micro: DataFrame, epoch_id: int) -> None:
-        new = table.land(micro.select("item_id", "update_id", *SCORE_COLUMNS), epoch_id)
+        new = table.land(micro, epoch_id)
         # A replay writes the same folder, and does not compare the delta with itself.
         category_moves(new, table.updates(before=epoch_id)).write.mode("overwrite").parquet(f"{changes}/epoch={epoch_id}")
 
-    scored = score_update_rows(feed_stream(spark, feed_dir, files_per_trigger))
     query = (
-        current_scores(scored)
-        .writeStream.outputMode("update")
-        .foreachBatch(merge)
+        score_update_rows(feed_stream(spark, feed_dir, files_per_trigger))
+        .select("item_id", "update_id", *SCORE_COLUMNS)
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
