@@ -8,6 +8,7 @@ import os
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,3 +180,21 @@ def test_snapshots(spark, tmp_path):
     records = {r["fetch_id"]: r for r in found["run_stamp=20260501_103000_crawl7"]}
     assert set(records) == {1, 2} and set(records[1]) == set(IN.SNAPSHOT_FIELDS)
     assert (records[1]["title"], records[1]["price"], records[1]["currency"], records[2]["title"]) == ("Größe", "9.50", None, None)
+
+
+def test_network_reads_only_the_columns_that_occur():
+    rows = pd.DataFrame({"i": [[5, 2], None, [], [2]], "w": [[0.5, 1.0], None, [], [3.0]]})
+    found, columns = NN.matrix(rows["i"], rows["w"], 1_000)
+    assert columns.tolist() == [2, 5] and found.tolist() == [[1.0, 0.5], [0.0, 0.0], [0.0, 0.0], [3.0, 0.0]]
+
+
+def test_rows_are_scored_once_for_all_figures_of_an_epoch(spark):
+    rows = spark.createDataFrame([("a", 1, [0], [1.0], [0], [1.0]), ("b", 0, [1], [1.0], [0], [0.5])], DATA)
+    kept = []
+
+    def figures(scored, _):
+        kept.append(scored.is_cached)
+        return dict.fromkeys(("log_loss", "accuracy", "precision", "recall", "f1", "auc_score"), 0.5)
+
+    NN.fit(rows, rows, (2, 1), 1.0, NN.NetSettings(epochs=1), figures)
+    assert kept == [True]

@@ -83,18 +83,28 @@ def unpack(blob: bytes) -> dict[str, np.ndarray]:
         return {k: z[k] for k in z.files}
 
 
-def dense(indices: pd.Series, values: pd.Series, width: int) -> np.ndarray:
-    """Rows of (index array, value array) pairs as a dense float matrix."""
-    out = np.zeros((len(indices), width))
-    for r, (idx, val) in enumerate(zip(indices, values)):
-        if idx is not None and len(idx):
-            out[r, np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
-    return out
+def matrix(indices: pd.Series, values: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of (index array, value array) pairs as a matrix of the columns that occur, and these columns.
+
+    A batch has a small part of the vocabulary, so the first layer skips all other weights."""
+    some = [i is not None and len(i) > 0 for i in indices]
+    at = np.flatnonzero(some)
+    if not len(at):
+        return np.zeros((len(some), 0)), np.zeros(0, dtype=np.int64)
+    idx = [i for i, x in zip(indices, some) if x]
+    flat = np.concatenate(idx).astype(np.int64)
+    place = np.zeros(width, dtype=np.int64)
+    place[flat] = 1
+    columns = np.flatnonzero(place)
+    place[columns] = np.arange(len(columns))
+    out = np.zeros((len(some), len(columns)))
+    out[np.repeat(at, [len(i) for i in idx]), place[flat]] = np.concatenate([v for v, x in zip(values, some) if x])
+    return out, columns
 
 
 def forward(p, Xt, Xd, rng=None, dropout=0.0):
-    at = Xt @ p["Wt"] + p["bt"]
-    ad = Xd @ p["Wd"] + p["bd"]
+    at = Xt[0] @ p["Wt"][Xt[1]] + p["bt"]
+    ad = Xd[0] @ p["Wd"][Xd[1]] + p["bd"]
     ht, hd = np.maximum(at, 0), np.maximum(ad, 0)
     h = np.concatenate([ht, hd], axis=1)
     mask_h = mask_z = None
@@ -139,21 +149,33 @@ def gradients(p, Xt, Xd, y, pos_weight, rng, dropout):
     k = p["Wt"].shape[1]
     dat = dh[:, :k] * (at > 0)
     dad = dh[:, k:] * (ad > 0)
-    g["Wt"] = Xt.T @ dat
+    g["Wt"], g["Wd"] = np.zeros_like(p["Wt"]), np.zeros_like(p["Wd"])
+    g["Wt"][Xt[1]] = Xt[0].T @ dat
     g["bt"] = dat.sum(axis=0)
-    g["Wd"] = Xd.T @ dad
+    g["Wd"][Xd[1]] = Xd[0].T @ dad
     g["bd"] = dad.sum(axis=0)
     return weighted_bce(logit, y, pos_weight).sum(), g
 
 
 def adam_step(p, m, v, g, t, lr, wd, b1=0.9, b2=0.999, eps=1e-8):
+    """One step in place: ``p``, ``m`` and ``v`` are changed, and ``g`` is used up."""
     for k in PARAM_NAMES:
-        grad = g[k] + wd * p[k]
-        m[k] = b1 * m[k] + (1 - b1) * grad
-        v[k] = b2 * v[k] + (1 - b2) * grad * grad
-        mh = m[k] / (1 - b1**t)
-        vh = v[k] / (1 - b2**t)
-        p[k] = p[k] - lr * mh / (np.sqrt(vh) + eps)
+        grad = g[k]
+        grad += wd * p[k]
+        step = (1 - b1) * grad
+        m[k] *= b1
+        m[k] += step
+        np.multiply(grad, 1 - b2, out=step)
+        step *= grad
+        v[k] *= b2
+        v[k] += step
+        np.divide(m[k], 1 - b1**t, out=step)
+        step *= lr
+        np.divide(v[k], 1 - b2**t, out=grad)
+        np.sqrt(grad, out=grad)
+        grad += eps
+        step /= grad
+        p[k] -= step
 
 
 def train_epoch(rows: DataFrame, state_b, widths: tuple[int, int], s: NetSettings, epoch: int, lr: float,
@@ -177,8 +199,8 @@ def train_epoch(rows: DataFrame, state_b, widths: tuple[int, int], s: NetSetting
             order = rng.permutation(len(part))
             for start in range(0, len(order), s.batch_size):
                 chunk = part.iloc[order[start:start + s.batch_size]]
-                Xt = dense(chunk["t_idx"], chunk["t_w"], n_title)
-                Xd = dense(chunk["d_idx"], chunk["d_w"], n_desc)
+                Xt = matrix(chunk["t_idx"], chunk["t_w"], n_title)
+                Xd = matrix(chunk["d_idx"], chunk["d_w"], n_desc)
                 y = chunk["label"].to_numpy(dtype=np.float64)
                 loss, g = gradients(p, Xt, Xd, y, pos_weight, rng, s.dropout)
                 t += 1
@@ -221,8 +243,8 @@ def score(rows: DataFrame, params_b, widths: tuple[int, int], keep: list[str]) -
             # bounded by the slice and the vocabulary widths, not the batch.
             for start in range(0, len(pdf), SCORE_SLICE_ROWS):
                 part = pdf.iloc[start:start + SCORE_SLICE_ROWS]
-                Xt = dense(part["t_idx"], part["t_w"], n_title)
-                Xd = dense(part["d_idx"], part["d_w"], n_desc)
+                Xt = matrix(part["t_idx"], part["t_w"], n_title)
+                Xd = matrix(part["d_idx"], part["d_w"], n_desc)
                 logit, _ = forward(p, Xt, Xd)
                 prob = 1.0 / (1.0 + np.exp(-logit))
                 res = part[keep].copy()
@@ -269,8 +291,9 @@ def fit(train: DataFrame, val: DataFrame, widths: tuple[int, int], pos_weight: f
         train_loss = sum(r["loss"] for r in results) / max(sum(r["n"] for r in results), 1)
         params = {k: state[k] for k in PARAM_NAMES}
         params_b = spark.sparkContext.broadcast(pack(params))
-        scored = score(val, params_b, widths, ["item_id", "label"])
+        scored = score(val, params_b, widths, ["item_id", "label"]).persist()  # the figures take several passes
         m = metrics_fn(scored, pos_weight)
+        scored.unpersist()
         history.append(dict(epoch=epoch, train_loss=float(train_loss), val_loss=m["log_loss"], val_accuracy=m["accuracy"],
                             val_precision=m["precision"], val_recall=m["recall"], val_f1=m["f1"], val_auc=m["auc_score"],
                             learning_rate=lr))

@@ -79,17 +79,18 @@ def with_pairs(kept: Column) -> Column:
     return F.when(n > 1, F.concat(kept, pairs)).otherwise(kept)
 
 
-def analyze_fields(df: DataFrame, stop_words: list[str] | None = None, fields: tuple[str, ...] = FIELDS) -> DataFrame:
-    """One row per (item_id, field) with the field's terms: tokens minus stop
-    words, then word pairs.  Stop words are removed by Spark's
+def analyze_fields(df: DataFrame, stop_words: list[str] | None = None, fields: tuple[str, ...] = FIELDS,
+                   keep: tuple[str, ...] = ("item_id",)) -> DataFrame:
+    """One row per (item_id, field) with the columns of ``keep`` and the field's terms:
+    tokens minus stop words, then word pairs.  Stop words are removed by Spark's
     ``StopWordsRemover`` (a hash-set lookup in the JVM) before pairs are formed,
     so a pair never spans a removed word's position as two words."""
     stop_words = english_stop_words() if stop_words is None else stop_words
     per_field = F.explode(
         F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("tokens")) for f in fields])
     ).alias("ft")
-    tokenised = df.select("item_id", per_field).select("item_id", "ft.field", "ft.tokens")
-    return terms_of(tokenised, stop_words, ["item_id", "field"])
+    tokenised = df.select(*keep, per_field).select(*keep, "ft.field", "ft.tokens")
+    return terms_of(tokenised, stop_words, [*keep, "field"])
 
 
 def terms_of(tokenised: DataFrame, stop_words: list[str], keep: list[str]) -> DataFrame:

@@ -113,15 +113,15 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_rows(tfidf: DataFrame) -> DataFrame:
     """One row per listing with (index, weight) arrays per field, sorted by index."""
     per_field = tfidf.groupBy("item_id", "field").agg(F.array_sort(F.collect_list(F.struct("idx", "weight"))).alias("tw"))
-    t = per_field.filter(F.col("field") == "title").select("item_id", F.col("tw.idx").alias("t_idx"), F.col("tw.weight").alias("t_w"))
-    d = per_field.filter(F.col("field") == "description").select(
-        "item_id", F.col("tw.idx").alias("d_idx"), F.col("tw.weight").alias("d_w")
+    t, d = (F.any_value(F.when(F.col("field") == f, F.col("tw")), F.lit(True)).alias(f) for f in TF.FIELDS)
+    return per_field.groupBy("item_id").agg(t, d).select(
+        "item_id", F.col("title.idx").alias("t_idx"), F.col("title.weight").alias("t_w"),
+        F.col("description.idx").alias("d_idx"), F.col("description.weight").alias("d_w"),
     )
-    return t.join(d, "item_id", "full_outer")
 
 
-def network_input(labelled_split: DataFrame, vocab: DataFrame) -> DataFrame:
-    analyzed = TF.analyze_fields(labelled_split)
+def network_input(labelled_split: DataFrame, analyzed: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The rows as the network reads them; ``analyzed`` has their terms."""
     vectors = sparse_rows(TF.tfidf(analyzed, vocab))
     empty_i, empty_w = F.array().cast("array<int>"), F.array().cast("array<double>")
     return labelled_split.select("item_id", "label", "split").join(vectors, "item_id", "left").select(
@@ -141,14 +141,15 @@ def train_classifier(spark: SparkSession, data_dir: str, out_dir: str, settings:
     split.write.mode("overwrite").parquet(f"{out_dir}/split")
     split = spark.read.parquet(f"{out_dir}/split")
     split_report(split).write.mode("overwrite").parquet(f"{out_dir}/split_report")
-    train_rows = split.filter(F.col("split") == "train")
-    vocab = TF.fit_vocabulary(TF.analyze_fields(train_rows))
+    # Written once: the fit reads the terms several times, and the network's input once more.
+    analyzed = write_table(TF.analyze_fields(split, keep=("item_id", "split")), f"{out_dir}/terms")
+    vocab = TF.fit_vocabulary(analyzed.filter(F.col("split") == "train"))
     vocab.write.mode("overwrite").parquet(f"{out_dir}/vocabularies")
     vocab = spark.read.parquet(f"{out_dir}/vocabularies")
     widths_row = vocab.groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()
     widths_map = {r["field"]: r["n"] for r in widths_row}
     widths = (max(widths_map.get("title", 0), 1), max(widths_map.get("description", 0), 1))
-    data = network_input(split, vocab)
+    data = network_input(split, analyzed, vocab)
     data.write.mode("overwrite").parquet(f"{out_dir}/network_input")
     data = spark.read.parquet(f"{out_dir}/network_input")
     train = data.filter(F.col("split") == "train")
@@ -198,7 +199,7 @@ def score_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     model = spark.read.parquet(out["model"]).first()
     vocab = spark.read.parquet(out["vocabularies"])
     rows = clean_text_pair(spark, data_dir).withColumn("label", F.lit(0)).withColumn("split", F.lit("score"))
-    data = network_input(rows, vocab)
+    data = network_input(rows, TF.analyze_fields(rows), vocab)
     params_b = spark.sparkContext.broadcast(bytes(model["params"]))
     scored = NN.score(data, params_b, (model["n_title"], model["n_desc"]), ["item_id"])
     return scored
