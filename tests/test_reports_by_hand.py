@@ -198,3 +198,10 @@ def test_rows_are_scored_once_for_all_figures_of_an_epoch(spark):
 
     NN.fit(rows, rows, (2, 1), 1.0, NN.NetSettings(epochs=1), figures)
     assert kept == [True]
+
+
+def test_listings_are_joined_without_a_broadcast(spark):
+    left, right = (spark.createDataFrame([("a", i), ("b", i)], f"item_id string, {c} int") for i, c in enumerate("xy"))
+    joined = RG.by_item(left, right)
+    assert sorted(map(tuple, joined.collect())) == [("a", 0, 1), ("b", 0, 1)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -201,6 +201,13 @@ def regression_metrics(df: DataFrame, actual: str = "actual", predicted: str = "
     )
 
 
+def by_item(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Joins two tables that both grow with the listings.
+
+    They are merged, since a broadcast would send one of them through the driver."""
+    return left.join(right.hint("merge"), "item_id")
+
+
 def residuals(scored: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per row: actual minus predicted, its absolute value and that as a
     percentage of actual, with the listing's metadata joined by item_id."""
@@ -211,7 +218,7 @@ def residuals(scored: DataFrame, metadata: DataFrame) -> DataFrame:
         (F.col("actual") - F.col("predicted")).alias("residual"),
     ).withColumn("abs_error", F.abs("residual"))
     res = res.withColumn("ape_pct", F.try_divide(F.lit(100.0) * F.col("abs_error"), F.col("actual")))
-    return metadata.join(res, "item_id")
+    return by_item(metadata, res)
 
 
 def worst_errors(residual_rows: DataFrame, k: int = 10) -> DataFrame:

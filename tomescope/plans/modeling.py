@@ -78,7 +78,7 @@ def write_splits(split: DataFrame, metadata: DataFrame, out_dir: str) -> None:
     keyed by item_id so they can be rejoined exactly."""
     split.drop("price").write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/features")
     split.select("item_id", "split", "price").write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/targets")
-    split.select("item_id", "split").join(metadata, "item_id").write.mode("overwrite").partitionBy("split").parquet(
+    RG.by_item(split.select("item_id", "split"), metadata).write.mode("overwrite").partitionBy("split").parquet(
         f"{out_dir}/metadata"
     )
 
@@ -175,13 +175,10 @@ def train_and_evaluate(spark: SparkSession, features: DataFrame, metadata: DataF
                        settings: RG.ModelSettings = RG.ModelSettings()) -> dict:
     """Gate, split, fit on train, score test, write splits, metrics, residuals
     and the model.  Raises when the training gate fails."""
-    split = gated_split(spark, features, out_dir)
+    split = write_table(gated_split(spark, features, out_dir), f"{out_dir}/split")
     write_splits(split, metadata, f"{out_dir}/splits")
-    stored = spark.read.parquet(f"{out_dir}/splits/features").join(
-        spark.read.parquet(f"{out_dir}/splits/targets").drop("split"), "item_id"
-    )
-    train = sized_for_fitting(stored.filter(F.col("split") == "train"))
-    test = stored.filter(F.col("split") == "test")
+    train = sized_for_fitting(split.filter(F.col("split") == "train"))
+    test = split.filter(F.col("split") == "test")
     model = RG.fit_price_model(train, settings)
     train.unpersist()
     model.write().overwrite().save(f"{out_dir}/model")
@@ -191,7 +188,7 @@ def train_and_evaluate(spark: SparkSession, features: DataFrame, metadata: DataF
     scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     predictions = spark.read.parquet(f"{out_dir}/predictions")
     RG.regression_metrics(predictions, model_type="gbt").coalesce(1).write.mode("overwrite").json(f"{out_dir}/metrics")
-    res = RG.residuals(predictions, metadata).join(test.select("item_id", "volume_count"), "item_id")
+    res = RG.by_item(RG.residuals(predictions, metadata), test.select("item_id", "volume_count"))
     res.write.mode("overwrite").json(f"{out_dir}/residuals")
     _fitted[f"{out_dir}/model"] = model
     return {"model": f"{out_dir}/model", "predictions": f"{out_dir}/predictions", "splits": f"{out_dir}/splits"}
@@ -271,7 +268,7 @@ def reload_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if not vocabularies.exceptAll(loaded).isEmpty() or not loaded.exceptAll(vocabularies).isEmpty():
         raise RuntimeError(f"the vocabularies in {run}/vocabularies differ from those saved")
     after = RG.predict_price(PipelineModel.load(out["model"]), rows).withColumnRenamed("predicted", "predicted_after")
-    return before.join(after, "item_id")
+    return RG.by_item(before, after)
 
 
 # Model comparisons -----------------------------------------------------------------
@@ -279,9 +276,8 @@ def reload_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_frames(spark: SparkSession, data_dir: str):
     out = trained(spark, data_dir)
-    stored = spark.read.parquet(f"{out['splits']}/features").join(
-        spark.read.parquet(f"{out['splits']}/targets").drop("split"), "item_id"
-    )
+    features, targets = (spark.read.parquet(f"{out['splits']}/{what}") for what in ("features", "targets"))
+    stored = RG.by_item(features, targets.drop("split"))
     return stored.filter(F.col("split") == "train"), stored.filter(F.col("split") == "test")
 
 
@@ -434,7 +430,7 @@ def cv_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_levels(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    train, _ = split_frames(spark, data_dir)
+    train = spark.read.parquet(f"{trained(spark, data_dir)['splits']}/features").filter(F.col("split") == "train")
     return {c: FT.category_levels(train, c) for c in FT.CATEGORICAL_FEATURES}
 
 
