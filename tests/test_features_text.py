@@ -269,3 +269,13 @@ def test_drift_reports_match_brute_force(spark, data_root):
     breakdown = TX.oov_breakdown(spark, data_dir).collect()
     assert {(r["field"], r["sample_no"], r["term"]) for r in breakdown if r["kind"] == "sample"} == samples
     assert {r["field"]: (r["n_unigrams"], r["n_bigrams"]) for r in breakdown if r["kind"] == "counts"} == counts
+
+
+def test_terms_are_weighted_row_by_row(spark):
+    terms = [("a", "title", ["saga", "vol", "saga", "new"]), ("b", "title", ["new"]), ("a", "description", ["vol"])]
+    analyzed = spark.createDataFrame(terms, "item_id string, field string, terms array<string>")
+    words = [("title", "saga", 0, 1.5), ("title", "vol", 1, 4.0), ("description", "vol", 0, 2.0)]
+    found = TF.tfidf(analyzed, spark.createDataFrame(words, "field string, term string, idx int, idf double"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "description", "vol", 0, 1.0), ("a", "title", "saga", 0, pytest.approx(0.6)), ("a", "title", "vol", 1, pytest.approx(0.8))]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()

@@ -5,12 +5,12 @@ Tokenising and word pairs are array expressions (``regexp_extract_all``,
 one aggregation with map-side combining, and the top-k per field is an
 ordered limit, which keeps each partition's top rows before merging.  The fitted
 vocabulary is at most ``max_features`` terms per field, which is the size bound
-that makes broadcasting it in the TF-IDF join safe.
+that makes sending it to every task safe.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,18 +159,41 @@ def fit_vocabulary(analyzed: DataFrame, max_features: dict[str, int] | None = No
     )
 
 
+def _weighted(counts: Column, words: list[dict]) -> Column:
+    """(term, idx, count * idf) of a sparse vector's entries."""
+    # Split texts become constants of the plan; a term has no line break.
+    terms = F.split(F.lit("\n".join(w["term"] for w in words)), "\n")
+    idf = F.split(F.lit(" ".join(repr(w["idf"]) for w in words)), " ").cast("array<double>")
+    return F.zip_with(counts["indices"], counts["values"], lambda i, count: F.struct(
+        F.get(terms, i).alias("term"), i.alias("idx"), (count * F.get(idf, i)).alias("weight")))
+
+
+def term_weights(analyzed: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each row's known terms as ``weights``: (term, idx, weight) by idx, with ``count * idf`` L2-normalised.
+
+    A row is weighted by itself with the fitted terms at hand, so nothing is shuffled
+    and a task holds one row at a time."""
+    known: dict[str, list] = {}
+    for r in vocabulary.select("field", "term", "idx", "idf").orderBy("field", "idx").collect():  # bounded by MAX_FEATURES
+        known.setdefault(r["field"], []).append({"term": r["term"], "idf": r["idf"]})
+    weights = F.lit(None).cast("array<struct<term:string,idx:int,weight:double>>")
+    counted = analyzed
+    for n, (field, words) in enumerate(known.items()):
+        of_field = F.col("field") == field
+        model = CountVectorizerModel.from_vocabulary([w["term"] for w in words], inputCol=f"_terms{n}", outputCol=f"_counts{n}")
+        counted = model.transform(counted.withColumn(f"_terms{n}", F.when(of_field, F.col("terms")).otherwise(F.array().cast("array<string>"))))
+        weights = F.when(of_field, _weighted(F.unwrap_udt(f"_counts{n}"), words)).otherwise(weights)
+    raw = counted.select("item_id", "field", weights.alias("_raw"))
+    norm = F.sqrt(F.aggregate("_raw", F.lit(0.0), lambda total, w: total + w["weight"] * w["weight"]))
+    # The array of one makes the norm a variable, which is worked out once a row and not once a term.
+    normed = F.transform(F.array(norm), lambda n: F.transform("_raw", lambda w: F.struct(
+        w["term"].alias("term"), w["idx"].alias("idx"), (w["weight"] / n).alias("weight"))))
+    return raw.select("item_id", "field", normed[0].alias("weights"))
+
+
 def tfidf(analyzed: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Known terms weighted ``count * idf`` and L2-normalised per (item_id, field).
-
-    Unknown terms go before anything is shuffled, and one shuffle serves both the
-    counts and the norms."""
-    vocab = F.broadcast(vocabulary.select("field", "term", "idx", "idf"))
-    known = analyzed.select("item_id", "field", F.explode("terms").alias("term")).join(vocab, ["field", "term"])
-    counts = known.repartition("item_id", "field").groupBy("item_id", "field", "term", "idx", "idf").agg(F.count(F.lit(1)).alias("tf"))
-    raw = counts.withColumn("_w", F.col("tf") * F.col("idf"))
-    per_row = Window.partitionBy("item_id", "field")
-    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(per_row))
-    return raw.select("item_id", "field", "term", "idx", (F.col("_w") / norm).alias("weight"))
+    """``term_weights`` with a row per (item_id, field, term)."""
+    return term_weights(analyzed, vocabulary).select("item_id", "field", F.inline("weights"))
 
 
 def vocabulary_report(vocabulary: DataFrame, watch: tuple[str, ...] = WATCH_TERMS) -> DataFrame:

@@ -110,11 +110,10 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.classification_metrics(scored, "label", "probability", weight["pos_weight"] if weight else None)
 
 
-def sparse_rows(tfidf: DataFrame) -> DataFrame:
+def sparse_rows(weighted: DataFrame) -> DataFrame:
     """One row per listing with (index, weight) arrays per field, sorted by index."""
-    per_field = tfidf.groupBy("item_id", "field").agg(F.array_sort(F.collect_list(F.struct("idx", "weight"))).alias("tw"))
-    t, d = (F.any_value(F.when(F.col("field") == f, F.col("tw")), F.lit(True)).alias(f) for f in TF.FIELDS)
-    return per_field.groupBy("item_id").agg(t, d).select(
+    t, d = (F.any_value(F.when(F.col("field") == f, F.col("weights")), F.lit(True)).alias(f) for f in TF.FIELDS)
+    return weighted.groupBy("item_id").agg(t, d).select(
         "item_id", F.col("title.idx").alias("t_idx"), F.col("title.weight").alias("t_w"),
         F.col("description.idx").alias("d_idx"), F.col("description.weight").alias("d_w"),
     )
@@ -122,7 +121,7 @@ def sparse_rows(tfidf: DataFrame) -> DataFrame:
 
 def network_input(labelled_split: DataFrame, analyzed: DataFrame, vocab: DataFrame) -> DataFrame:
     """The rows as the network reads them; ``analyzed`` has their terms."""
-    vectors = sparse_rows(TF.tfidf(analyzed, vocab))
+    vectors = sparse_rows(TF.term_weights(analyzed, vocab))
     empty_i, empty_w = F.array().cast("array<int>"), F.array().cast("array<double>")
     return labelled_split.select("item_id", "label", "split").join(vectors, "item_id", "left").select(
         "item_id", "label", "split",
