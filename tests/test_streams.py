@@ -170,3 +170,11 @@ def test_change_log_is_published_only_when_updates_have_arrived(spark, tmp_path)
     assert len(LS.risk_change_stream(*arguments).versions()) == 1
     land(spark, [r for r in FEED if r["batch_id"] == 2], arguments[1])
     assert len(LS.risk_change_stream(*arguments).versions()) == 2
+
+
+def test_one_large_file_is_scored_by_many_tasks(spark, tmp_path):
+    rows = [row(i, 1, f"item-{i}", f"Saga Vol {i}", "9.00") for i in range(1, 65)]
+    land(spark, rows, str(tmp_path / "landing"))
+    table = LS.risk_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert len(spark.read.parquet(table.delta_path(0)).inputFiles()) == spark.sparkContext.defaultParallelism
+    assert table.read().count() == len(rows)

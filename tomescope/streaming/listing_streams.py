@@ -173,6 +173,15 @@ def score_update_rows(updates: DataFrame, rules: P.RiskRules = P.DEFAULT_RULES)
     )
 
 
+def scored_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The landed feed with the risk scores of each row.
+
+    The rules take far longer than reading, and a load may be one large file, which one
+    task reads.  So the rows of a micro-batch are first dealt evenly to all cores."""
+    updates = feed_stream(spark, feed_dir, files_per_trigger)
+    return score_update_rows(updates.repartition(spark.sparkContext.defaultParallelism))
+
+
 def current_scores(scored: DataFrame) -> DataFrame:
     """Per listing, the scores of the row with the greatest update_id."""
     best = F.max_by(F.struct("update_id", *SCORE_COLUMNS), F.col("update_id")).alias("cur")
@@ -206,7 +215,7 @@ def risk_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trig
         category_moves(new, table.updates(before=epoch_id)).write.mode("overwrite").parquet(f"{changes}/epoch={epoch_id}")
 
     query = (
-        score_update_rows(feed_stream(spark, feed_dir, files_per_trigger))
+        scored_stream(spark, feed_dir, files_per_trigger)
         .select("item_id", "update_id", *SCORE_COLUMNS)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -227,7 +236,7 @@ def risk_change_stream(spark: SparkSession, feed_dir: str, out_dir: str, files_p
     def land(micro: DataFrame, epoch_id: int) -> None:
         micro.write.mode("overwrite").parquet(f"{scores}/epoch={epoch_id}")
 
-    scored = score_update_rows(feed_stream(spark, feed_dir, files_per_trigger))
+    scored = scored_stream(spark, feed_dir, files_per_trigger)
     query = (
         scored.select("item_id", "update_id", "fetched_at", "total_risk_score", "risk_category")
         .writeStream.foreachBatch(land)
