@@ -279,3 +279,11 @@ def test_terms_are_weighted_row_by_row(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("a", "description", "vol", 0, 1.0), ("a", "title", "saga", 0, pytest.approx(0.6)), ("a", "title", "vol", 1, pytest.approx(0.8))]
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vocabulary_counts_terms_without_a_record_for_each(spark):
+    rows = [("1", "title", ["saga", "vol", "saga"]), ("2", "title", ["saga"]), ("3", "title", []), ("4", "title", ["vol", "box"])]
+    analyzed = spark.createDataFrame(rows, "item_id string, field string, terms array<string>")
+    vocabulary = TF.fit_vocabulary(analyzed, min_df=1)
+    assert {r.term: (r.idx, r.df, r.term_count) for r in vocabulary.collect()} == {"box": (0, 1, 1), "saga": (1, 2, 3), "vol": (2, 2, 2)}
+    assert "lambda" not in vocabulary._jdf.queryExecution().toString()

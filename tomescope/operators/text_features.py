@@ -128,18 +128,14 @@ def fit_vocabulary(analyzed: DataFrame, max_features: dict[str, int] | None = No
     Fields without a cap in ``max_features`` are not fitted."""
     max_features = max_features or MAX_FEATURES
     rows = analyzed.groupBy("field").agg(F.count(F.lit(1)).alias("_n"))
-    # Each row is one document: every occurrence adds to the term's count and
-    # each row's distinct terms (a hash set per row) add one to its document
-    # frequency.  Both feed one aggregate, so only distinct terms per map task
-    # are shuffled, never every occurrence.
-    entries = F.concat(
-        F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df"))),
-        F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df"))),
-    )
+    # Each row is one document: its distinct terms, which come first, add one each to the
+    # document frequency, and then every occurrence adds to the term's count.  Both feed
+    # one aggregate, so only distinct terms per map task are shuffled, never every occurrence.
+    documents = analyzed.select("field", "terms", F.array_distinct("terms").alias("_distinct"))
+    entries = documents.select("field", F.size("_distinct").alias("_n"), F.posexplode(F.concat("_distinct", "terms")).alias("_at", "term"))
     stats = (
-        analyzed.select("field", F.explode(entries).alias("e"))
-        .groupBy("field", F.col("e.term").alias("term"))
-        .agg(F.sum("e.df").cast("long").alias("df"), F.sum("e.tf").cast("long").alias("term_count"))
+        entries.groupBy("field", "term")
+        .agg(F.count_if(F.col("_at") < F.col("_n")).alias("df"), F.count_if(F.col("_at") >= F.col("_n")).alias("term_count"))
         .filter(F.col("df") >= min_df)
     )
     # Top terms per field by count, ties by term: an ordered limit per field,
