@@ -74,3 +74,14 @@ def test_appraisals_use_saved_models(spark, data_dir, ranges, monkeypatch):
     assert found.filter("price_position = 'below' and price >= fair_low").isEmpty()
     assert found.count() == found.select("item_id").distinct().count()
     found.unpersist()
+
+
+def test_vocabularies_are_fitted_once_to_save_and_compare_them(spark, tmp_path):
+    path, read = str(tmp_path / "vocabularies"), spark.sparkContext.accumulator(0)
+
+    def counted(i):
+        read.add(1)
+        return i, f"term {i}"
+
+    MD.save_and_compare(spark.createDataFrame(spark.sparkContext.parallelize(range(5)).map(counted), "idx int, term string"), path)
+    assert read.value == 5 and spark.read.parquet(path).count() == 5

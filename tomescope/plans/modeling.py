@@ -251,6 +251,15 @@ def predict_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.predict_price(saved_model(spark, data_dir), features_of(spark, data_dir))
 
 
+def save_and_compare(vocabularies: DataFrame, path: str) -> None:
+    """Saves vocabularies, which are fitted once for that, and raises an error if they load differently."""
+    vocabularies = vocabularies.persist()  # bounded in size
+    loaded = write_table(vocabularies, path)
+    if not vocabularies.exceptAll(loaded).isEmpty() or not loaded.exceptAll(vocabularies).isEmpty():
+        raise RuntimeError(f"the vocabularies in {path} differ from those saved")
+    vocabularies.unpersist()
+
+
 def reload_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the pipeline as it was fitted, and of the one loaded from disk.
 
@@ -263,10 +272,7 @@ def reload_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out, rows = trained(spark, data_dir), features_of(spark, data_dir)
     before = RG.predict_price(_fitted[out["model"]], rows).withColumnRenamed("predicted", "predicted_before")
     run = new_run_dir(spark, "reload_price_model")
-    vocabularies = TX.vocabularies_of(spark, data_dir)
-    loaded = write_table(vocabularies, f"{run}/vocabularies")
-    if not vocabularies.exceptAll(loaded).isEmpty() or not loaded.exceptAll(vocabularies).isEmpty():
-        raise RuntimeError(f"the vocabularies in {run}/vocabularies differ from those saved")
+    save_and_compare(TX.vocabularies_of(spark, data_dir), f"{run}/vocabularies")
     after = RG.predict_price(PipelineModel.load(out["model"]), rows).withColumnRenamed("predicted", "predicted_after")
     return RG.by_item(before, after)
 
