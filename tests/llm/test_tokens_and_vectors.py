@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tomescope.llm import hard_negatives as hard
+from tomescope.llm import packing
 from tomescope.llm import token_alignment as alignment
 from tomescope.llm import token_store as store
 from tomescope.llm.token_alignment import align_tokens, aligner
@@ -83,6 +85,35 @@ def test_alignment(spark, monkeypatch, pairs_at_once):
     assert align_tokens(table(spark, [])).count() == 0
 
 
+def test_tokenizer_remembers_words_in_little_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coder = packing.WordTokenizer(path)
+    pick = random.Random(12)
+    words = ["".join(pick.choices("aeinrst", k=9)).encode() for _ in range(30_000)]  # made up for the test
+    tracemalloc.start()
+    coder([b" ".join(words)])
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken < 350 * len(words)
+
+
+def test_tokenizer_forgets_later_words_first(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 50)
+    monkeypatch.setattr(packing, "LASTING_WORDS", 20)
+    coder, plain, pick = packing.WordTokenizer(path), Tokenizer.from_file(path), random.Random(13)
+    frequent = "The light novel, Größe of volume 12."
+    for _ in range(20):
+        texts = [f"{frequent} {''.join(pick.choices('aeinrst ', k=90))}" for _ in range(3)]
+        got = [ids.tolist() for ids in coder([t.encode() for t in texts])]
+        assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        assert list(coder.numbers)[:7] == frequent.encode().split()
+    coder([b""])
+    assert len(coder.numbers) == 20
+
+
 def test_token_store_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 

@@ -15,10 +15,11 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from tomescope.session import ship_package
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, loss_tokens long"
 #: Tokens of waiting examples from which a task chooses.
 POOL_TOKENS = 1 << 20
-#: Words whose ids a task remembers at once.
-KNOWN_WORDS = 1_000_000
+#: Words whose ids a task remembers at once, and how many of them it never forgets.
+KNOWN_WORDS, LASTING_WORDS = 400_000, 150_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -46,9 +47,10 @@ def byte_letters() -> dict[int, str]:
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins words across white space.
 
-    Each distinct word is encoded once and then looked up.  Words of Latin letters,
-    which make up most new words, go straight to the tokenizer's merge rules; the
-    tokenizer's normalisation only lower-cases them.
+    Each distinct word is encoded once and then looked up.  When too many are known,
+    the first ones stay, which include the frequent ones, and the others are forgotten.
+    Words of Latin letters, which make up most new words, go straight to the tokenizer's
+    merge rules; the tokenizer's normalisation only lower-cases them.
     """
 
     LETTERS = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F]+)([.,]?)")
@@ -60,10 +62,13 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model
         self.visible = byte_letters()
+        self.new: list[bytes] = []
+        self.numbers: dict[bytes, int] = {}
+        self.starts, self.ids = np.zeros(1, dtype=np.int64), np.empty(0, dtype=np.uint32)
         self.forget()
 
     def forget(self) -> None:
-        self.new: list[bytes] = []
+        """Keeps only the first words."""
         new = self.new
 
         class Numbers(dict):
@@ -72,27 +77,29 @@ class WordTokenizer:
                 self[word] = number = len(self)
                 return number
 
-        self.numbers = Numbers()
-        self.stems: dict[str, list[int]] = {"": []}
-        self.starts, self.ids = np.zeros(1, dtype=np.int64), np.empty(0, dtype=np.uint32)
+        self.numbers = Numbers(islice(self.numbers.items(), LASTING_WORDS))  # in the order of their numbers
+        self.stems: dict[str, bytes] = {}
+        self.starts = self.starts[: len(self.numbers) + 1].copy()
+        self.ids = self.ids[: self.starts[-1]].copy()
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a word as 32-bit integers; many words are remembered, and lists would take several times the memory."""
         if not (m := self.LETTERS.fullmatch(word)):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         stem, mark = m[1].lower(), m[2]
         if (ids := self.stems.get(stem)) is None:
             letters = stem if stem.isascii() else stem.encode().decode("latin-1").translate(self.visible)
-            ids = self.stems[stem] = [t.id for t in self.merges.tokenize(letters)]
+            ids = self.stems[stem] = array("I", [t.id for t in self.merges.tokenize(letters)]).tobytes()
         if not mark:
             return ids
         if mark not in self.stems:
-            self.stems[mark] = [t.id for t in self.merges.tokenize(mark)]
+            self.stems[mark] = array("I", [t.id for t in self.merges.tokenize(mark)]).tobytes()
         return ids + self.stems[mark]
 
     def learn(self) -> None:
         found = [self.encode_word(w.decode()) for w in self.new]
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found])))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(ids) // 4 for ids in found])))
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(found), dtype=np.uint32)))
         self.new.clear()
 
     def __call__(self, batch: list[bytes]) -> list[np.ndarray]:
