@@ -42,20 +42,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return _with_new_texts(docs, lambda texts: quality_rules(texts).filter("kept").withColumn("text", F.col("clean_text")))
 
 
-def _near_copies(docs: DataFrame) -> DataFrame:
-    """The ids of documents that are near duplicates of others."""
-    groups = near_duplicates(docs).select("doc_id", "component_id")
-    copies = groups.filter("doc_id <> component_id")
-    return copies.select("doc_id").union(copies.select("component_id")).distinct()
-
-
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes passages that repeat across documents.  Near copies of whole documents are left to the next stage.
 
     Of equal passages the one in the document with the smallest id stays; rows that
     share an id count as one document."""
-    near_copies = _near_copies(docs)
-    return _with_new_texts(docs, lambda texts: remove_repeated_lines(texts, whole=near_copies))
+    return _with_new_texts(docs, lambda texts: remove_repeated_lines(texts, near_copies=80))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

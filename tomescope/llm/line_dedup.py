@@ -15,6 +15,7 @@ Of equal passages, the one in the document with the smallest id stays.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -31,6 +32,8 @@ CHUNK = 8
 MARGIN = PASSAGE - CHUNK + 1
 #: Bits for a chunk's place in its text.
 PLACE_BITS = 30
+#: Words in the shingles by which whole documents are compared.
+SHINGLE = 5
 
 
 def _words(text: Column) -> Column:
@@ -63,6 +66,29 @@ def chunks(text: Column) -> Column:
     return bound(F.transform(_words(text), lambda w: F.xxhash64(w)), chosen)
 
 
+def _shingles(text: Column) -> Column:
+    """Hashes of the distinct shingles of a text, with A-Z lower-cased."""
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    hashes = F.transform(_words(lower), lambda w: F.xxhash64(w))
+    return F.array_distinct(_with_next(hashes, tuple(range(1, SHINGLE)), lambda i, *run: F.xxhash64(*run)))
+
+
+def _near_copies(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ids in ``pairs`` (``later``, ``first``) of documents that share at least ``percent`` of their shingles."""
+    later = docs.select(F.col("id").alias("later"), F.col("text").alias("text_a"))
+    first = docs.select(F.col("id").alias("first"), F.col("text").alias("text_b"))
+
+    def alike(sets: Column) -> Column:
+        a, b = sets["a"], sets["b"]
+        return bound(
+            F.size(F.array_intersect(a, b)), lambda n: (n > 0) & (100 * n >= percent * (F.size(a) + F.size(b) - n))
+        )
+
+    near = bound(F.struct(_shingles(F.col("text_a")).alias("a"), _shingles(F.col("text_b")).alias("b")), alike)
+    found = pairs.select("later", "first").join(first, "first").join(later, "later").filter(near)
+    return found.select(F.explode(F.array("later", "first")).alias("id")).distinct()
+
+
 def _ranges(found: Column) -> Column:
     """Joins sorted chunks (``shift``, ``at``) that lie close together at the same shift into ranges of words."""
 
@@ -138,8 +164,10 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def _repeated_passages(docs: DataFrame) -> DataFrame:
-    """For documents (``id``, ``text``), the passages of earlier ones to compare them with: ``id``, ``passages``."""
+def _repeated_passages(docs: DataFrame, near_copies: int | None) -> DataFrame:
+    """For documents (``id``, ``text``), the passages of earlier ones to compare them with: ``id``, ``passages``.
+
+    Documents that share ``near_copies`` percent of their shingles with another one are left out."""
     folder = new_run_dir(docs.sparkSession, "repeated_passages")
     found = docs.filter("id is not null").select("id", F.inline(chunks(F.col("text"))))
     found = write_table(found, f"{folder}/chunks")
@@ -163,6 +191,9 @@ def _repeated_passages(docs: DataFrame) -> DataFrame:
             lambda r: F.struct(r["at"].alias("at"), F.array_join(F.slice(w, r["at"] - r["shift"] + 1, r["end"] - r["at"]), " ").alias("words")),
         ),
     )
+    if near_copies is not None:
+        whole = write_table(_near_copies(docs, pairs, near_copies), f"{folder}/near_copies")
+        pairs = pairs.join(whole.toDF("later"), "later", "left_anti")
     fetched = pairs.join(docs, F.col("first") == F.col("id")).select(F.col("later").alias("id"), passages.alias("passages"))
     return write_table(fetched.groupBy("id").agg(F.flatten(F.collect_list("passages")).alias("passages")), f"{folder}/passages")
 
@@ -172,12 +203,14 @@ def remove_repeated_lines(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    whole: DataFrame | None = None,
+    near_copies: int | None = None,
 ) -> DataFrame:
     """The documents without passages that a document with a smaller id also has.
 
     The text column is replaced and ``removed_chars`` (long) added; other columns
-    stay.  Documents whose ids are in the only column of ``whole`` stay as they are.
+    stay.  With ``near_copies``, documents stay as they are if they share at least so
+    many percent of their five-word shingles with another document.  Each is compared
+    with the first documents that have its chunks, and they with it.
 
     A null text stays null, and a document without an id stays as it is.  Rows that
     share an id count as one document, and repetition within a document is left alone.
@@ -186,9 +219,7 @@ def remove_repeated_lines(
     """
     text, doc_id = F.col(text_col), F.col(id_col)
     with _shuffles_freed(docs.sparkSession):
-        passages = _repeated_passages(docs.select(doc_id.alias("id"), text.alias("text")))
-    if whole is not None:
-        passages = passages.join(whole.toDF("id"), "id", "left_anti")
+        passages = _repeated_passages(docs.select(doc_id.alias("id"), text.alias("text")), near_copies)
     joined = docs.join(passages.toDF("__id", "__passages"), doc_id == F.col("__id"), "left")
     kept = F.when(F.col("__passages").isNotNull(), _without(text, F.col("__passages"))).otherwise(text)
     joined = joined.withColumn("__kept", kept)
