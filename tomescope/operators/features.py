@@ -124,8 +124,9 @@ def hash_rank(df: DataFrame, key: str, seed: int, by: list[str] | None = None, s
         F.sum("_bucket_rows").over(whole).alias("_group_rows"),
     )
     inside = Window.partitionBy(*by, "_bucket").orderBy("_h", key)
+    # Merged, since the rows are shuffled by bucket for their numbers anyway and the driver need not send a table.
     return (
-        ranked.join(offsets, [*by, "_bucket"])
+        ranked.join(offsets.hint("merge"), [*by, "_bucket"])
         .withColumn("_rank", F.col("_offset") + F.row_number().over(inside))
         .drop("_h", "_bucket", "_offset")
     )
