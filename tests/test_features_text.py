@@ -287,3 +287,11 @@ def test_vocabulary_counts_terms_without_a_record_for_each(spark):
     vocabulary = TF.fit_vocabulary(analyzed, min_df=1)
     assert {r.term: (r.idx, r.df, r.term_count) for r in vocabulary.collect()} == {"box": (0, 1, 1), "saga": (1, 2, 3), "vol": (2, 2, 2)}
     assert "lambda" not in vocabulary._jdf.queryExecution().toString()
+
+
+def test_splits_and_vocabularies_send_no_table_through_the_driver(spark):
+    rows = spark.createDataFrame([(f"id{i}", "red book") for i in range(20)], "item_id string, title string")
+    vocabulary = TF.fit_vocabulary(TF.analyze_fields(rows, fields=("title",)))
+    for found, n in ((FT.train_test_split(rows, "item_id"), 20), (vocabulary, 3)):
+        assert len(found.collect()) == n
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -145,7 +145,8 @@ def fit_vocabulary(analyzed: DataFrame, max_features: dict[str, int] | None = No
         part = stats.filter(F.col("field") == F.lit(field)).orderBy(F.desc("term_count"), F.asc("term")).limit(k)
         top = part if top is None else top.unionByName(part)
     alpha = Window.partitionBy("field").orderBy("term")
-    return top.join(rows, "field").select(
+    # Merged: even for a row per field, the driver would build a hash table of 64 MB to send.
+    return top.join(rows.hint("merge"), "field").select(
         "field",
         "term",
         (F.row_number().over(alpha) - 1).cast("int").alias("idx"),
