@@ -37,18 +37,22 @@ SHINGLE = 5
 
 
 def _words(text: Column) -> Column:
-    """The words of a text; a blank text has one empty word."""
-    return F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), f"[{WHITE_SPACE}]+")
+    """The words of a text; a blank text has none."""
+    # Splitting at one character takes half the time of splitting at a pattern.
+    rare = r"[\t\x0B-\r]"
+    spaced = F.when(text.rlike(rare), F.regexp_replace(text, rare, " ")).otherwise(text)
+    return F.array_remove(F.split(F.replace(spaced, F.lit("\n"), F.lit(" ")), " "), "")
 
 
 def _with_next(values: Column, apart: tuple[int, ...], join: Callable[..., Column]) -> Column:
-    """``join`` of each value's place, the value and those so many places on, as far as all exist."""
+    """``join`` of each value's place, the value and those so many places on, which are null after the last."""
+    return bound(
+        values, lambda values: F.transform(values, lambda v, i: join(i, v, *(F.get(values, i + a) for a in apart)))
+    )
 
-    def joined(values: Column) -> Column:
-        n = F.greatest(F.size(values) - apart[-1], F.lit(0))
-        return F.transform(F.slice(values, 1, n), lambda v, i: join(i, v, *(F.get(values, i + a) for a in apart)))
 
-    return bound(values, joined)
+def _without_last(values: Column, n: int) -> Column:
+    return bound(values, lambda values: F.slice(values, 1, F.greatest(F.size(values) - n, F.lit(0))))
 
 
 def chunks(text: Column) -> Column:
@@ -60,8 +64,13 @@ def chunks(text: Column) -> Column:
         placed = _with_next(pairs, (2, 4, 6), lambda i, *four: F.shiftleft(F.xxhash64(*four), PLACE_BITS).bitwiseOR(i.cast("long")))
         least_of_3 = _with_next(placed, (1, 2), lambda i, *three: F.least(*three))
         least_of_12 = _with_next(least_of_3, (3, 6, 9), lambda i, *four: F.least(*four))
-        places = F.transform(F.array_distinct(least_of_12), lambda p: p.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int"))
-        return F.transform(places, lambda at: F.struct(F.xxhash64(F.slice(hashes, at + 1, CHUNK)).alias("hash"), at.alias("at")))
+        # Windows that go on after the last word are left out here, once for all steps.
+        chosen = F.array_distinct(_without_last(least_of_12, PASSAGE - 1))
+        places = F.transform(chosen, lambda p: p.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int"))
+        return F.transform(
+            places,
+            lambda at: F.struct(F.xxhash64(*(F.get(hashes, at + i) for i in range(CHUNK))).alias("hash"), at.alias("at")),
+        )
 
     return bound(F.transform(_words(text), lambda w: F.xxhash64(w)), chosen)
 
@@ -70,7 +79,8 @@ def _shingles(text: Column) -> Column:
     """Hashes of the distinct shingles of a text, with A-Z lower-cased."""
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     hashes = F.transform(_words(lower), lambda w: F.xxhash64(w))
-    return F.array_distinct(_with_next(hashes, tuple(range(1, SHINGLE)), lambda i, *run: F.xxhash64(*run)))
+    runs = _with_next(hashes, tuple(range(1, SHINGLE)), lambda i, *run: F.xxhash64(*run))
+    return F.array_distinct(_without_last(runs, SHINGLE - 1))
 
 
 def _near_copies(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -141,7 +151,7 @@ def _equal_places(own: Column, passage: Column) -> Column:
 
 def _without(text: Column, passages: Column) -> Column:
     """The text without the words that equal those of the passages."""
-    pieces = F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), F.lit(0))
+    pieces = F.regexp_extract_all(text, F.lit(r"\S+\s*"), F.lit(0))
     gone = bound(_words(text), lambda own: F.flatten(F.transform(passages, lambda p: _equal_places(own, p))))
     kept = bound(
         pieces,
